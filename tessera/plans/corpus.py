@@ -23,7 +23,7 @@ from tessera.functions.paths import path_category, path_doc_no
 from tessera.operators import corpus as ops
 from tessera.sinks.text import write_key_value, write_sorted_key_value
 from tessera.sources.corpus import docs_from_table, table_lines
-from tessera.sources.matrix_text import read_fields
+from tessera.sources.matrix_text import read_fields, read_matrix_text
 from tessera.sources.tables import read_table
 from tessera.storage import output_path
 
@@ -132,6 +132,17 @@ def matrix_text_export(spark: SparkSession, root: str, out: str | None = None) -
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
+def matrix_text_import(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Exports the matrix as text and reads the lines back into typed cells.
+
+    A document path holding a blank splits into more than three fields, so
+    its lines are skipped by the reader, as any line of the wrong width is.
+    """
+    path = _out(spark, out, "matrix_text_import")
+    matrix_text_export(spark, root, path)
+    return read_matrix_text(spark, path)
+
+
 # ---------------------------------------------------------------- statistics
 
 
