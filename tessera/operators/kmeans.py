@@ -5,8 +5,9 @@ centers enter the plan as literals, every executor computes distances to all
 of them inside a generated-code projection (no join, no shuffle of points),
 and a partially aggregated group-by on the cluster id brings back k rows of
 sums. Only those k rows reach the driver, which compares them with the
-previous centers and decides whether to go on. The input is persisted for the
-loop; a lost executor recomputes its partitions from the source.
+previous centers and decides whether to go on. Numeric points, a filtered
+scan, are persisted for the loop and a lost executor rereads its part of the
+source; mixed records, the end of the TF-IDF chain, are checkpointed.
 
 Numeric points are ``(point_id, label, features ARRAY<DOUBLE>)``. Mixed records
 are TF-IDF cells ``(term, doc, category, doc_no, tfidf)``.
@@ -21,6 +22,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.storage import ensure_checkpoint_dir
+
 # Seed string prefix and defaults of the clustering jobs.
 DEFAULT_SEED = 42
 DEFAULT_TOL = 1e-9
@@ -291,8 +294,14 @@ def mixed_fit(records: DataFrame, k: int = 5, max_iter: int = 10, tol: float = D
 
     Categorical parts must be equal and the weight must move by at most ``tol``.
     With the inverted ``'match'`` distance the loop need not converge.
+
+    The records are usually the end of a long chain of shuffles, so they are
+    checkpointed to the session's shared checkpoint folder before the loop: a
+    lost executor then rereads its part of the checkpoint instead of rerunning
+    the chain, and every round plans against a short lineage.
     """
-    data = records.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(records.sparkSession)
+    data = records.checkpoint(eager=True)
     try:
         protos = mixed_seeds(data, k, seed)
         sizes = [0] * len(protos)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import trips as ops
 from tessera.sinks.text import write_partitioned_lines
+from tessera.sources.partitioned_text import read_partitioned_lines
 from tessera.sources.tables import read_table
 from tessera.storage import output_path
 
@@ -92,7 +93,7 @@ def surge_alert_lines(spark: SparkSession, root: str, out: str | None = None) ->
     path = out or output_path(spark, "surge_alert_lines")
     lines = ops.alert_lines(surge_alerts_batch(spark, root))
     write_partitioned_lines(lines, path, "window_start_ms")
-    back = spark.read.schema("value STRING, window_start_ms BIGINT").text(path)
+    back = read_partitioned_lines(spark, path, "window_start_ms")
     return back.select("window_start_ms", F.col("value").alias("line"))
 
 
@@ -118,7 +119,7 @@ def hourly_count_files(spark: SparkSession, root: str, out: str | None = None) -
         F.unix_millis("window_start").alias("window_start_ms"), F.col("n").cast("string").alias("line")
     )
     write_partitioned_lines(counts, path, "window_start_ms")
-    back = spark.read.schema("value STRING, window_start_ms BIGINT").text(path)
+    back = read_partitioned_lines(spark, path, "window_start_ms")
     return back.select("window_start_ms", F.col("value").cast("bigint").alias("n"))
 
 
@@ -132,7 +133,7 @@ def zone_hourly_report(spark: SparkSession, root: str, out: str | None = None) -
         "window_start_ms", F.format_string("%s: %d", F.col("e.zone"), F.col("e.n")).alias("line")
     )
     write_partitioned_lines(lines, path, "window_start_ms")
-    back = spark.read.schema("value STRING, window_start_ms BIGINT").text(path)
+    back = read_partitioned_lines(spark, path, "window_start_ms")
     parsed = back.select(
         F.timestamp_millis("window_start_ms").alias("window_start"),
         F.regexp_extract("value", r"^(.*): (-?\d+)$", 1).alias("zone"),

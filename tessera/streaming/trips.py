@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import trips as ops
 from tessera.sinks.text import write_partitioned_lines
+from tessera.sources.partitioned_text import read_partitioned_lines
 from tessera.storage import fresh_path
 
 HOUR = "1 hour"
@@ -165,7 +166,7 @@ def surge_alerts(spark: SparkSession, feed: str, zones: DataFrame, out: str, che
 def read_alert_lines(spark: SparkSession, path: str) -> DataFrame:
     """Parses ``(zone,(n,start_ms,prev_n))`` alert lines back into ``(zone, window_start, n, prev_n)``."""
     pattern = r"^\((.*),\((-?\d+),(-?\d+),(-?\d+)\)\)$"
-    lines = spark.read.schema("value STRING, window_start_ms BIGINT").text(path)
+    lines = read_partitioned_lines(spark, path, "window_start_ms")
     return lines.select(
         F.regexp_extract("value", pattern, 1).alias("zone"),
         F.timestamp_millis(F.regexp_extract("value", pattern, 3).cast("bigint")).alias("window_start"),
