@@ -14,8 +14,8 @@ aggregate, so the shuffle carries at most one row per distinct (term, doc) of a
 partition. Per-term and per-document statistics are aggregates joined back on
 their key, never windows over a term: a very common term then costs one
 partially aggregated row per partition, and adaptive execution splits the hot
-join partition or broadcasts a side that turns out small at run time. Only the
-one-row corpus size is broadcast, which has a proven bound.
+join partition or broadcasts a side that turns out small at run time. The
+one-row corpus size enters as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -51,8 +51,13 @@ def doc_terms(docs: DataFrame, stop: DataFrame | None = None, case_sensitive: bo
     small side input: Spark broadcasts it when its size estimate is under the
     broadcast threshold and shuffles otherwise.
     """
-    terms = docs.select("doc", F.explode(term_candidates("text", case_sensitive)).alias("term")).filter(
-        is_term("term")
+    # The explicit not-null test on ``doc`` is the one the optimizer infers on
+    # branches joined by document; stating it everywhere keeps the branches of
+    # the TF-IDF plan identical, so they share one tokenizing shuffle.
+    terms = (
+        docs.filter(F.col("doc").isNotNull())
+        .select("doc", F.explode(term_candidates("text", case_sensitive)).alias("term"))
+        .filter(is_term("term"))
     )
     if stop is not None:
         words = stop.select(F.col("word").alias("term")).filter(F.col("term").isNotNull())
@@ -119,12 +124,13 @@ def join_doc_frequency(cells: DataFrame, freqs: DataFrame | None = None) -> Data
 
 
 def join_corpus_size(cells: DataFrame, size: DataFrame) -> DataFrame:
-    """Attaches the one-row corpus size to every cell.
+    """Attaches the one-row corpus size to every cell as ``n_docs``.
 
-    The right side is a global aggregate, exactly one row, so broadcasting it
-    is bounded whatever the corpus size.
+    The size is a scalar subquery: Spark runs the global aggregate once and
+    puts its single value into the projection, so the cells are neither
+    joined nor shuffled for it.
     """
-    return cells.crossJoin(F.broadcast(size))
+    return cells.withColumn("n_docs", size.select("n_docs").scalar())
 
 
 def cell_statistics(cells: DataFrame) -> DataFrame:

@@ -245,31 +245,34 @@ def mixed_update(assigned: DataFrame, protos: list[Prototype]) -> list[tuple[int
 
     Per cluster: the modal term and the modal category (ties to the smallest),
     the integer part of the mean ``doc_no`` over members of that category, and
-    the mean weight over all members. Modes come from per-(cluster, value)
-    counts reduced by a min over ``struct(-count, value)``, so no task ever
-    holds a cluster's values, only its counts. An empty cluster keeps its
-    prototype.
+    the mean weight over all members. An empty cluster keeps its prototype.
+
+    One grouping-sets aggregation counts (cluster, term) and (cluster,
+    category) pairs in a single pass over the records, with a map-side partial
+    step; a second, small aggregation reduces each cluster's counts to its mode
+    by a min over ``struct(-count, value)``. No task ever holds a cluster's
+    records, only per-value counts, and at most 2k rows reach the driver.
     """
-    terms = assigned.groupBy("cluster", "term").agg(F.count(F.lit(1)).alias("cnt")).groupBy("cluster").agg(
-        F.min(F.struct((-F.col("cnt")).alias("neg"), F.col("term").alias("v"))).alias("t")
+    kind = F.grouping_id()  # 1 for the (cluster, term) set, 2 for (cluster, category)
+    counts = assigned.groupingSets([["cluster", "term"], ["cluster", "category"]], "cluster", "term", "category").agg(
+        kind.alias("g"), F.count(F.lit(1)).alias("cnt"), F.sum("doc_no").alias("s"), F.count("doc_no").alias("m"),
+        F.sum("tfidf").alias("w"),
     )
-    cats = (
-        assigned.groupBy("cluster", "category")
-        .agg(F.count(F.lit(1)).alias("cnt"), F.sum("doc_no").alias("s"), F.count("doc_no").alias("m"))
-        .groupBy("cluster")
-        .agg(F.min(F.struct((-F.col("cnt")).alias("neg"), F.col("category").alias("v"), "s", "m")).alias("c"))
+    value = F.when(F.col("g") == 1, F.col("term")).otherwise(F.col("category"))
+    modes = counts.groupBy("cluster", "g").agg(
+        F.min(F.struct((-F.col("cnt")).alias("neg"), value.alias("v"), "s", "m")).alias("mode"),
+        F.sum("cnt").alias("n"), F.sum("w").alias("w"),
     )
-    overall = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.avg("tfidf").alias("w"))
-    rows = {
-        r["cluster"]: r
-        for r in overall.join(terms, "cluster").join(cats, "cluster").select(
-            "cluster", "n", "w", F.col("t.v").alias("term"), F.col("c.v").alias("category"),
-            F.col("c.s").alias("s"), F.col("c.m").alias("m"),
-        ).collect()
-    }
+    found: dict[int, dict] = {}
+    for r in modes.collect():
+        entry = found.setdefault(r["cluster"], {})
+        if r["g"] == 1:
+            entry["term"] = r["mode"]["v"]
+        else:
+            entry.update(category=r["mode"]["v"], s=r["mode"]["s"], m=r["mode"]["m"], n=r["n"], w=r["w"])
     out = []
     for i, old in enumerate(protos, start=1):
-        r = rows.get(i)
+        r = found.get(i)
         if r is None:
             out.append((0, old))
             continue
@@ -277,7 +280,7 @@ def mixed_update(assigned: DataFrame, protos: list[Prototype]) -> list[tuple[int
         if r["m"]:
             whole = abs(r["s"]) // r["m"]
             doc_no = whole if r["s"] >= 0 else -whole
-        out.append((r["n"], Prototype(r["term"], r["category"], doc_no, r["w"])))
+        out.append((r["n"], Prototype(r["term"], r["category"], doc_no, r["w"] / r["n"])))
     return out
 
 
