@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import records as ops
 from tessera.sources.tables import read_table
@@ -83,3 +84,30 @@ def unknown_key_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Increments whose order is not in the ledger, unchanged and with repeats."""
     return ops.unknown_key_rows(read_table(spark, root, "ledger_deltas"), read_table(spark, root, "ledger"), "order_id")
 
+
+
+def ledger_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Money totals around a batch of increments, one row per measure: ``(measure, amount)``.
+
+    ``before`` and ``after`` are the ledger sums without and with the
+    increments, ``applied`` the non-null increments of known orders and
+    ``unapplied`` those of unknown orders. A correct batch has
+    ``after = before + applied``, and ``applied + unapplied`` is the sum of
+    all non-null increments. All four sums come from one aggregation over a
+    tagged union, so each input is scanned once per measure and nothing is
+    joined to a global aggregate.
+    """
+    ledger = read_table(spark, root, "ledger")
+    deltas = read_table(spark, root, "ledger_deltas")
+    known = deltas.join(ledger.select("order_id"), "order_id", "left_semi")
+    parts = [
+        ("before", ledger, "total"),
+        ("after", ops.apply_increments(ledger, deltas, "order_id", "total"), "total"),
+        ("applied", known, "delta"),
+        ("unapplied", ops.unknown_key_rows(deltas, ledger, "order_id"), "delta"),
+    ]
+    tagged = None
+    for measure, df, column in parts:
+        part = df.select(F.lit(measure).alias("measure"), F.col(column).cast("decimal(38,2)").alias("amount"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    return tagged.groupBy("measure").agg(F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(38,2)")).alias("amount"))

@@ -27,3 +27,12 @@ UNKNOWN_KEY_DELTAS_SQL = """
 SELECT order_id, delta, created_at FROM ledger_deltas
 WHERE order_id NOT IN (SELECT order_id FROM ledger)
 """
+
+LEDGER_AUDIT_SQL = f"""
+SELECT 'before' AS measure, sum(total)::DECIMAL(38,2) AS amount FROM ledger
+UNION ALL SELECT 'after', sum(total)::DECIMAL(38,2) FROM ({LEDGER_INCREMENTS_SQL})
+UNION ALL SELECT 'applied', coalesce(sum(delta), 0)::DECIMAL(38,2) FROM ledger_deltas
+  WHERE order_id IN (SELECT order_id FROM ledger)
+UNION ALL SELECT 'unapplied', coalesce(sum(delta), 0)::DECIMAL(38,2) FROM ledger_deltas
+  WHERE order_id NOT IN (SELECT order_id FROM ledger)
+"""

@@ -140,3 +140,8 @@ def zone_hourly_report(spark: SparkSession, root: str, out: str | None = None) -
         F.regexp_extract("value", r"^(.*): (-?\d+)$", 2).cast("bigint").alias("n"),
     )
     return ops.zone_hourly_report(parsed, names)
+
+
+def zone_peak_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone: total arrivals and the ten-minute window with the most, the earliest on ties."""
+    return ops.zone_summary(zone_counts(spark, root, TEN_MINUTES))

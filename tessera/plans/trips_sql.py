@@ -102,3 +102,7 @@ def zone_hourly_report_sql(zone_names: list[str]) -> str:
 STANDARD_ZONES = ["harbor_tower", "canal_tower", "central_hub", "east_market", "west_pier", "pier_annex"]
 
 ZONE_HOURLY_REPORT_SQL = zone_hourly_report_sql(STANDARD_ZONES)
+
+ZONE_PEAK_WINDOWS_SQL = f"""WITH {_TRIPS},{_TEN_MINUTE_ZONE_COUNTS}
+SELECT zone, sum(n)::BIGINT AS total, (array_agg(window_start ORDER BY n DESC, window_start))[1] AS peak_start, max(n) AS peak_n
+FROM counts GROUP BY zone"""

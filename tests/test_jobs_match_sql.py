@@ -47,6 +47,7 @@ JOBS = [
     (records.partitioned_age_lookup, records_sql.PARTITIONED_AGE_LOOKUP_SQL),
     (records.ledger_increments, records_sql.LEDGER_INCREMENTS_SQL),
     (records.unknown_key_deltas, records_sql.UNKNOWN_KEY_DELTAS_SQL),
+    (records.ledger_audit, records_sql.LEDGER_AUDIT_SQL),
     (trips.trip_csv_scan, trips_sql.TRIP_CSV_SCAN_SQL),
     (trips.zone_bounds, trips_sql.ZONE_BOUNDS_SQL),
     (trips.zone_tag, trips_sql.ZONE_TAG_SQL),
@@ -56,6 +57,7 @@ JOBS = [
     (trips.busiest_hour, trips_sql.BUSIEST_HOUR_SQL),
     (trips.zone_daily_summary, trips_sql.ZONE_DAILY_SUMMARY_SQL),
     (trips.hourly_count_files, trips_sql.HOURLY_COUNT_FILES_SQL),
+    (trips.zone_peak_windows, trips_sql.ZONE_PEAK_WINDOWS_SQL),
 ]
 
 SCALES = ["sf0.001", "odd"]

@@ -57,3 +57,12 @@ def test_labelled_points_reader(spark, tmp_path):
     got = sorted((tuple(r) for r in read_labelled_points(spark, str(tmp_path)).collect()), key=str)
     assert got == sorted([(1, 0.5, 2.0), (None, 1000.0, None), (2, None, 3.25), (3, 4.0, 5.0), (1, 0.5, 2.0)],
                          key=str)
+
+
+def test_ledger_audit_balances_on_dirty_tables(spark):
+    from tessera.plans.records import ledger_audit
+    from tests.compare import data_dir
+
+    for scale in ("sf0.001", "odd"):
+        sums = {r.measure: r.amount for r in ledger_audit(spark, data_dir(scale)).collect()}
+        assert sums["after"] == sums["before"] + sums["applied"]
