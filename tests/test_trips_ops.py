@@ -46,7 +46,7 @@ def test_normalize_trips_never_fails_on_bad_values(spark):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     rows = ops.normalize_trips(ops.raw_fields(_lines(spark), keep=("line_no",)), keep=("line_no",)).orderBy("line_no")
     got = [(r.kind, r.ts, r.lon, r.lat) for r in rows.collect()]
-    t = lambda s: dt.datetime.fromisoformat(s)
+    t = dt.datetime.fromisoformat
     assert got == [
         ("yellow", t("2023-03-15 10:05:00"), -73.95, 40.75),
         ("green", t("2023-03-15 10:59:59"), -73.95, 40.75),
