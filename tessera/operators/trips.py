@@ -72,6 +72,17 @@ def normalize_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def bbox_filter(trips: DataFrame, lon_min: float, lon_max: float, lat_min: float, lat_max: float) -> DataFrame:
+    """Trips whose drop-off lies in one box, inclusive on all four sides; trips without a position drop out.
+
+    A plain filter: on a Parquet table with position columns it reaches the
+    reader as pushed range predicates.
+    """
+    return trips.filter(
+        F.col("lon").between(F.lit(lon_min), F.lit(lon_max)) & F.col("lat").between(F.lit(lat_min), F.lit(lat_max))
+    )
+
+
 def zone_bounds(vertices: DataFrame) -> DataFrame:
     """Reduces each zone's polygon corners to its bounding box; repeated corners change nothing."""
     return vertices.groupBy("zone").agg(

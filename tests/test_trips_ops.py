@@ -78,6 +78,13 @@ def test_zone_tag_matches_brute_force(spark):
     assert got == want
 
 
+def test_bbox_filter_is_inclusive(spark):
+    points = [(1, -74.0, 40.7), (2, -73.9, 40.8), (3, -73.95, 40.75), (4, -73.89, 40.75), (5, None, 40.75)]
+    df = spark.createDataFrame(points, "id INT, lon DOUBLE, lat DOUBLE")
+    got = sorted(r.id for r in ops.bbox_filter(df, -74.0, -73.9, 40.7, 40.8).collect())
+    assert got == [1, 2, 3]
+
+
 def test_surge_alerts_need_double_and_ten(spark):
     base = dt.datetime(2023, 3, 15, 10, 0)
     counts = [("z", base + dt.timedelta(minutes=10 * i), n) for i, n in enumerate([12, 24, 10, 20, 19, 5, 10])]
