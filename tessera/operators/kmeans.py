@@ -39,7 +39,7 @@ def first_distinct(df: DataFrame, key: Column, value_cols: list[str], k: int, ex
     """The first ``k`` rows in ``key`` order whose values differ from all rows taken before.
 
     Rows are read in growing prefixes of the key order (a take-ordered top-m
-    per partition, merged on the driver), doubling m until k distinct value
+    per partition, merged on the driver), widening m fourfold until k distinct value
     tuples are found or the input is exhausted, so the answer is exact and at
     most m rows ever reach the driver.
     """
