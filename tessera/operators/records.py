@@ -97,10 +97,10 @@ def with_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
-    """Replaces ``path`` with ``df`` laid out in one folder per value of ``column``.
+    """Writes ``df`` to the new folder ``path``, laid out in one folder per value of ``column``.
 
     Rows are first shuffled on ``column`` so each value's folder is written by
     few tasks instead of one small file per task; nulls get Hive's default
     partition folder. A hot value is split by adaptive execution.
     """
-    df.repartition(column).write.mode("overwrite").partitionBy(column).parquet(path)
+    df.repartition(column).write.partitionBy(column).parquet(path)

@@ -2,8 +2,8 @@
 
 Each job takes a session and the folder of Parquet tables holding
 ``corpus_files (path, text)`` and ``stop_words (word)``. Jobs with a text
-output write it to ``out`` (by default a folder under the session's work root,
-see ``tessera.storage``), replacing what was there, and return the stored
+output write it to ``out`` (by default a new folder under the session's work
+root, see ``tessera.storage``; an existing folder is refused), and return the stored
 result read back as typed columns; the returned DataFrame is therefore exactly
 what a downstream job reading the files sees, and the chain is computed once.
 
@@ -120,7 +120,7 @@ def top_terms(spark: SparkSession, root: str, k: int = 10, out: str | None = Non
     best = ops.top_terms(ops.term_totals(corpus_cells(spark, root)), k)
     # At most k rows: one ordered file keeps the rank order on disk.
     line = F.concat("term", F.lit("\t"), F.col("total").cast("string")).alias("value")
-    best.repartition(1).sortWithinPartitions("rank").select(line).write.mode("overwrite").text(path)
+    best.repartition(1).sortWithinPartitions("rank").select(line).write.text(path)
     back = read_fields(spark, path, [("term", "string"), ("total", "bigint")], last_sep="\t")
     return ops.top_terms(back, k)
 

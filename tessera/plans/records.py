@@ -31,14 +31,16 @@ def members_of(spark: SparkSession, root: str) -> DataFrame:
 def member_table_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Loads customers into a table keyed by id; every row of a repeated id goes to quarantine.
 
-    The key is checked before anything is written. The target table is then
-    replaced as a whole (dropped and recreated), and the quarantine output next
-    to it holds the rows that were kept out, so nothing is silently lost.
+    The key is checked before anything is written. Each run then creates the
+    target table from nothing in a new folder (``base/table``, with the
+    declared schema) rather than appending to an existing one, and the
+    quarantine output next to it holds the rows that were kept out, so nothing
+    is silently lost. An existing ``out`` is refused, never deleted.
     """
     base = out or output_path(spark, "member_table")
     clean, quarantine = ops.split_by_key_uniqueness(members_of(spark, root), MEMBER_KEY)
-    quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
-    clean.write.mode("overwrite").parquet(f"{base}/table")
+    quarantine.write.parquet(f"{base}/quarantine")
+    clean.write.parquet(f"{base}/table")
     return spark.read.schema(ops.MEMBER_SCHEMA).parquet(f"{base}/table")
 
 

@@ -1,8 +1,9 @@
 """Writers for the plain-text layouts the batch jobs exchange.
 
-Every writer replaces its output folder and writes with Spark's text source,
-so the work is spread over the executors; an ordered export keeps the order of
-its range-partitioned part files.
+Every writer creates its output folder, failing rather than removing anything
+if it already exists, and writes with Spark's text source, so the work is
+spread over the executors; an ordered export keeps the order of its
+range-partitioned part files.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ def plain(col: str):
 
 
 def write_lines(lines: DataFrame, path: str, line_col: str = "line") -> None:
-    """Writes one text line per row, replacing ``path``."""
-    lines.select(F.col(line_col).alias("value")).write.mode("overwrite").text(path)
+    """Writes one text line per row into the new folder ``path``."""
+    lines.select(F.col(line_col).alias("value")).write.text(path)
 
 
 def write_key_value(df: DataFrame, path: str, keys: list[str], value: str, value_sep: str = " ") -> None:
@@ -41,14 +42,14 @@ def write_sorted_key_value(df: DataFrame, path: str, keys: list[str], value: str
     key = F.concat_ws(" ", *[plain(k) for k in keys])
     line = F.concat(key, F.lit(value_sep), plain(value))
     ordered = df.orderBy(*[F.col(k).asc() for k in keys]).select(line.alias("value"))
-    ordered.write.mode("overwrite").text(path)
+    ordered.write.text(path)
 
 
 def write_partitioned_lines(df: DataFrame, path: str, partition_col: str, line_col: str = "line") -> None:
-    """Writes lines into one sub-folder per value of ``partition_col``, replacing ``path``.
+    """Writes lines into one sub-folder per value of ``partition_col`` under the new folder ``path``.
 
     Rows are first clustered by the partition value so each folder is written
     by one task as one file instead of one file per input partition.
     """
     out = df.select(F.col(partition_col), F.col(line_col).alias("value"))
-    out.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).text(path)
+    out.repartition(partition_col).write.partitionBy(partition_col).text(path)

@@ -54,8 +54,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def output_path(spark: SparkSession, name: str) -> str:
-    """The default output folder of a job; a rerun replaces it."""
-    return f"{work_root(spark)}/output/{name}"
+    """A new default output folder for one run of a job.
+
+    Every run gets its own folder, so no job ever removes or replaces an
+    earlier run's output.
+    """
+    return f"{work_root(spark)}/output/{name}-{uuid.uuid4().hex}"
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:

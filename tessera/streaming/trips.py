@@ -21,6 +21,7 @@ windows, not with trips.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,14 +83,15 @@ def _run(counts: DataFrame, name: str, checkpoint: str, on_batch: Callable[[Data
 def publish_snapshots(out: str, view: str) -> Callable[[DataFrame, int], None]:
     """A micro-batch callback that stores the full current result and republishes the view.
 
-    Every batch writes a new folder ``out/batch=<id>`` and only then points the
-    global temporary view at it, so readers never see a half-written snapshot.
-    A rerun of the same batch id after a failure rewrites its own folder.
+    Every batch writes a new folder ``out/batch=<id>/run=<random>`` and only
+    then points the global temporary view at it, so readers never see a
+    half-written snapshot. A batch retried after a failure writes a new run
+    folder next to the failed one instead of removing it.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        target = f"{out}/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(target)
+        target = f"{out}/batch={batch_id}/run={uuid.uuid4().hex}"
+        batch.write.parquet(target)
         batch.sparkSession.read.parquet(target).createOrReplaceGlobalTempView(view)
 
     return on_batch
@@ -109,14 +111,23 @@ def run_counts(spark: SparkSession, counts: DataFrame, name: str, checkpoint: st
     return _final(spark, out)
 
 
-def _final(spark: SparkSession, out: str) -> DataFrame:
-    """The snapshot of the highest batch id under ``out``."""
+def latest_snapshot_path(spark: SparkSession, out: str) -> str:
+    """The folder of the complete snapshot with the highest batch id under ``out``."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(path)
-           if s.isDirectory() and s.getPath().getName().startswith("batch=")]
-    return spark.read.parquet(f"{out}/batch={max(ids)}")
+    hadoop = jvm.org.apache.hadoop.fs
+    root = hadoop.Path(out)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def children(path, prefix):
+        return [s.getPath() for s in fs.listStatus(path) if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+
+    latest = max(children(root, "batch="), key=lambda p: int(p.getName().split("=", 1)[1]))
+    done = [p for p in children(latest, "run=") if fs.exists(hadoop.Path(p, "_SUCCESS"))]
+    return done[0].toString()
+
+
+def _final(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(latest_snapshot_path(spark, out))
 
 
 def hourly_arrivals(spark: SparkSession, feed: str, checkpoint: str | None = None, out: str | None = None,
@@ -142,14 +153,16 @@ def zone_window_counts(spark: SparkSession, feed: str, zones: DataFrame, width:
 def surge_alerts(spark: SparkSession, feed: str, zones: DataFrame, out: str, checkpoint: str | None = None,
                  width: str = TEN_MINUTES, min_count: int = 10, factor: int = 2,
                  files_per_batch: int | None = None) -> DataFrame:
-    """Surge alerts over the feed stream, rewritten after every micro-batch.
+    """Surge alerts over the feed stream, a new alert snapshot after every micro-batch.
 
     The stream keeps complete-mode counts per zone and window. Window functions
     are not allowed on a stream, so each micro-batch compares every window with
-    the zone's previous non-empty one on the batch's full aggregate and then
-    replaces the whole alert output, one folder per window start, with
-    ``(zone,(n,start_ms,prev_n))`` lines. Late data that lowers a ratio
-    therefore retracts its alert. Returns the final alerts.
+    the zone's previous non-empty one on the batch's full aggregate and writes
+    the whole alert set as a new snapshot ``out/batch=<id>/run=<random>``, one
+    folder per window start holding ``(zone,(n,start_ms,prev_n))`` lines. The
+    latest snapshot replaces the earlier ones for readers, so late data that
+    lowers a ratio retracts its alert, and nothing is ever deleted. Returns
+    the final alerts.
     """
     checkpoint = checkpoint or fresh_path(spark, "surge_alerts-checkpoint")
     tagged = ops.zone_tag(trip_stream(spark, feed, files_per_batch), zones)
@@ -157,10 +170,11 @@ def surge_alerts(spark: SparkSession, feed: str, zones: DataFrame, out: str, che
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         alerts = ops.surge_alerts(batch, "zone", min_count, factor)
-        write_partitioned_lines(ops.alert_lines(alerts), out, "window_start_ms")
+        target = f"{out}/batch={batch_id}/run={uuid.uuid4().hex}"
+        write_partitioned_lines(ops.alert_lines(alerts), target, "window_start_ms")
 
     _run(counts, "surge_alerts", checkpoint, on_batch)
-    return read_alert_lines(spark, out)
+    return read_alert_lines(spark, latest_snapshot_path(spark, out))
 
 
 def read_alert_lines(spark: SparkSession, path: str) -> DataFrame:
