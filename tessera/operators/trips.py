@@ -114,6 +114,8 @@ def zone_tag(trips: DataFrame, zones: DataFrame, cell: float = DEFAULT_CELL_DEGR
     table; Spark's size estimate broadcasts it, so trips are not shuffled.
     Division and floor are monotonic, so a point inside a box always falls in
     one of the box's cells, borders included. Trips without a position drop out.
+    A zone lists (width / cell + 1) x (height / cell + 1) cells, so ``cell``
+    should be near the size of a typical zone: the default suits city blocks.
     """
     zone_cells = (
         zones.withColumn("cx", F.explode(F.sequence(_cell(F.col("lon_min"), cell), _cell(F.col("lon_max"), cell))))
