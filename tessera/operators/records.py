@@ -104,3 +104,16 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     partition folder. A hot value is split by adaptive execution.
     """
     df.repartition(column).write.partitionBy(column).parquet(path)
+
+
+def write_sorted(df: DataFrame, path: str, column: str) -> None:
+    """Writes ``df`` to the new folder ``path`` range-partitioned and sorted on ``column``.
+
+    The layout for a key with too many values for one folder each (an id, a
+    phone number): each file and row group then covers a narrow range of the
+    key, and Parquet's min/max statistics let an equality lookup skip every
+    row group whose range cannot hold the value. Range partitioning samples
+    the key, so a value held by many rows spreads over several files instead of
+    piling into one task.
+    """
+    df.repartitionByRange(column).sortWithinPartitions(column).write.parquet(path)

@@ -66,3 +66,13 @@ def test_ledger_audit_balances_on_dirty_tables(spark):
     for scale in ("sf0.001", "odd"):
         sums = {r.measure: r.amount for r in ledger_audit(spark, data_dir(scale)).collect()}
         assert sums["after"] == sums["before"] + sums["applied"]
+
+
+def test_sorted_layout_lookup_returns_same_rows(spark, tmp_path):
+    rows = [(i, f"n{i % 7}", 20 + i % 61, None, "x") for i in range(500)] + [(3, "n3", 23, None, "x")]
+    df = spark.createDataFrame(rows, "member_id BIGINT, name STRING, age INT, phone STRING, address STRING")
+    path = str(tmp_path / "sorted")
+    ops.write_sorted(df, path, "member_id")
+    back = ops.equality_lookup(spark.read.parquet(path), "member_id", 3)
+    assert sorted(tuple(r) for r in back.collect()) == [(3, "n3", 23, None, "x")] * 2
+    assert "PushedFilters: [IsNotNull(member_id), EqualTo(member_id,3)]" in back._jdf.queryExecution().executedPlan().toString()
