@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.sets import clusters, components, key_lists, mix, search_clusters, set_hash
+from tessera.llm.sets import as_lists, clusters, components, key_lists, mix, search_clusters, set_hash
 from tessera.sources.tables import read_table
 from tessera.storage import ensure_checkpoint_dir
 
@@ -97,7 +97,7 @@ def copy_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
                 rows = batch.iloc[at:at + BATCH]
                 tokens, sizes = gram_sets(rows["text"].tolist(), n)
                 yield pd.DataFrame({"doc_id": rows["doc_id"], "text_hash": rows["text_hash"], "n_shingles": sizes,
-                                    "node": set_hash(tokens, sizes), "keys": pd.Series(key_lists(tokens, sizes, percent), rows.index)}).astype({"doc_id": "Int64"})
+                                    "node": set_hash(tokens, sizes), "keys": key_lists(tokens, sizes, percent).set_axis(rows.index)}).astype({"doc_id": "Int64"})
 
     described = docs.mapInPandas(describe, "doc_id long, text_hash long, n_shingles long, node long, keys array<long>").checkpoint()
     distinct = described.where("n_shingles > 0").groupBy("node").agg(
@@ -111,7 +111,7 @@ def copy_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
             for at in range(0, len(batch), BATCH):
                 tokens, sizes = gram_sets(batch["text"].iloc[at:at + BATCH].tolist(), n)
                 yield pd.DataFrame({"cluster": batch["cluster"].iloc[at:at + BATCH].to_numpy(), "node": set_hash(tokens, sizes),
-                                    "tokens": np.split(tokens.view(np.int64), np.cumsum(sizes)[:-1])})
+                                    "tokens": as_lists(tokens.view(np.int64), sizes)})
 
     sets = texts.mapInPandas(tokens_of, "cluster long, node long, tokens array<long>")
     linked = components(search_clusters(sets, lambda group: linked_sets(group, percent), "a long, b long"))

@@ -70,11 +70,16 @@ def class_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.
     return np.concatenate(found_sets), np.concatenate(found_keys)
 
 
-def key_lists(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> list[np.ndarray]:
+def as_lists(values: np.ndarray, sizes: np.ndarray) -> pd.Series:
+    """``values`` cut into consecutive arrays of the given sizes."""
+    ends = np.cumsum(sizes)
+    return pd.Series([values[end - size:end] for size, end in zip(sizes, ends)], dtype=object)
+
+
+def key_lists(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> pd.Series:
     """The keys of each set as one array of signed 64-bit integers."""
     owner, keys = class_keys(tokens, sizes, percent)
-    order = np.argsort(owner, kind="stable")
-    return np.split(keys[order].view(np.int64), np.cumsum(np.bincount(owner, minlength=len(sizes)))[:-1]) if len(sizes) else []
+    return as_lists(keys[np.argsort(owner, kind="stable")].view(np.int64), np.bincount(owner, minlength=len(sizes)))
 
 
 def set_hash(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
