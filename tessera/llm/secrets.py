@@ -146,5 +146,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets per document: counts and a digest of the pattern matches, and the spans of every find."""
     found = find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     base = F.filter("secrets", lambda s: s["kind"] != "named")
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kinds, k)) for k in BASE_KINDS]
+    counts = [(F.size(kinds) - others).cast("long").alias(f"n_{k}") for k, others in zip(BASE_KINDS, counts)]
     return found.select("doc_id", *counts, F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("secrets")).alias("spans"))

@@ -1,12 +1,13 @@
 """Secret scans. Every credential here is made up for the tests."""
 
 import hashlib
+import os
 import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tessera.llm.secrets import find_secrets, named_literals, secret_spans
+from tessera.llm.secrets import document_secrets, find_secrets, named_literals, secret_spans
 
 
 def plain_base(text):
@@ -45,4 +46,14 @@ def test_odd_rows(spark):
     out = {r.doc_id: [tuple(s) for s in r.secrets] for r in find_secrets(df).collect()}
     assert out == {1: [], 2: [], 3: [("assign", 1_000_000, 1_000_018)]}
     assert find_secrets(df.limit(0)).count() == 0
-    assert hashlib.sha256(b"").hexdigest().startswith("e3b0")
+
+
+def test_document_digests(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    found = document_secrets(spark, folder).collect()
+    assert len(found) == len(texts) and sum(r.n_assign for r in found) > 0
+    for r in found:
+        base = plain_base(texts[r.doc_id] or "")
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(s[0] == k for s in base) for k in ("assign", "access", "hex"))
+        assert r.base_sha256 == hashlib.sha256(",".join(f"{k}:{s}:{e}" for k, s, e in base).encode()).hexdigest()
