@@ -136,9 +136,9 @@ def join_corpus_size(cells: DataFrame, size: DataFrame) -> DataFrame:
 def cell_statistics(cells: DataFrame) -> DataFrame:
     """Cells with ``doc_len``, ``doc_freq`` and ``n_docs`` attached."""
     lengths = doc_length(cells)
-    with_len = join_doc_length(cells, lengths)
-    with_freq = join_doc_frequency(with_len, doc_frequency(cells))
-    return join_corpus_size(with_freq, lengths.agg(F.count(F.lit(1)).alias("n_docs")))
+    with_freq = join_doc_frequency(cells, doc_frequency(cells))
+    with_len = with_freq.join(lengths, "doc").select("term", "doc", "freq", "doc_len", "doc_freq")
+    return join_corpus_size(with_len, lengths.agg(F.count(F.lit(1)).alias("n_docs")))
 
 
 def tfidf_expression(mode: str = "truncated"):
@@ -184,7 +184,7 @@ def category_avg_tfidf(scores: DataFrame, sizes: DataFrame) -> DataFrame:
         .groupBy("category", "term")
         .agg(F.sum("micro").alias("micro_sum"))
     )
-    joined = sums.join(sizes, "category", "inner")
+    joined = sums.join(sizes, "category", "left")
     # Round half up of micro_sum / category_docs in integers; scores are never negative.
     avg = F.expr("(2 * micro_sum + category_docs) div (2 * category_docs)")
     return joined.select("category", "term", (avg / F.lit(float(MICRO))).alias("avg_tfidf"))

@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,26 +40,18 @@ def seed_key(seed: int, *parts: Column) -> Column:
 def first_distinct(df: DataFrame, key: Column, value_cols: list[str], k: int, extra: list[str] = ()) -> list[dict]:
     """The first ``k`` rows in ``key`` order whose values differ from all rows taken before.
 
-    Rows are read in growing prefixes of the key order (a take-ordered top-m
-    per partition, merged on the driver), widening m fourfold until k distinct value
-    tuples are found or the input is exhausted, so the answer is exact and at
-    most m rows ever reach the driver.
+    Each of the ``k`` passes skips the values taken so far and brings one row, the
+    next in key order, to the driver.
     """
-    ordered = df.withColumn("_key", key)
-    m = max(4 * k, 16)
-    while True:
-        rows = ordered.orderBy("_key", *extra).limit(m).collect()
-        taken, seen = [], set()
-        for r in rows:
-            v = tuple(tuple(r[c]) if isinstance(r[c], list) else r[c] for c in value_cols)
-            if v not in seen:
-                seen.add(v)
-                taken.append(r.asDict())
-                if len(taken) == k:
-                    return taken
-        if len(rows) < m:
-            return taken
-        m *= 4
+    ordered, taken = df.withColumn("_key", key), []
+    while len(taken) < k:
+        row = ordered.orderBy("_key", *extra).limit(1).collect()
+        if not row:
+            break
+        taken.append(row[0].asDict())
+        same = [F.col(c).eqNullSafe(F.lit(row[0][c])) for c in value_cols]
+        ordered = ordered.filter(~reduce(and_, same))
+    return taken
 
 
 # ---------------------------------------------------------------- numeric
@@ -97,9 +91,14 @@ def squared_distance(features: Column, center: list[float]) -> Column:
     return total
 
 
+def least_of(columns: list[Column]) -> Column:
+    """The smallest of one or more columns, nulls aside."""
+    return F.least(*columns) if len(columns) > 1 else columns[0]
+
+
 def nearest(distances: list[Column]) -> Column:
     """``struct(distance, cluster)`` of the smallest distance; the lowest cluster wins ties."""
-    return F.least(*[F.struct(d.alias("d"), F.lit(i + 1).alias("c")) for i, d in enumerate(distances)])
+    return least_of([F.struct(d.alias("d"), F.lit(i + 1).alias("c")) for i, d in enumerate(distances)])
 
 
 def kmeans_assign(points: DataFrame, centers: list[list[float]]) -> DataFrame:
@@ -190,7 +189,7 @@ def cosine_assign(points: DataFrame, centers: list[list[float]]) -> DataFrame:
         sims.append(F.when((norm == 0) | F.lit(c_norm == 0.0), F.lit(None).cast("double")).otherwise(
             dot / (norm * F.lit(c_norm))))
     # Highest similarity first, then lowest cluster: order by (-similarity, cluster).
-    best = F.least(*[F.when(s.isNotNull(), F.struct((-s).alias("s"), F.lit(i + 1).alias("c"))) for i, s in enumerate(sims)])
+    best = least_of([F.when(s.isNotNull(), F.struct((-s).alias("s"), F.lit(i + 1).alias("c"))) for i, s in enumerate(sims)])
     return points.withColumn("_best", best).withColumns(
         {"cluster": F.col("_best.c").cast("int"), "similarity": -F.col("_best.s")}
     ).drop("_best")
@@ -255,7 +254,7 @@ def mixed_update(assigned: DataFrame, protos: list[Prototype]) -> list[tuple[int
     """
     kind = F.grouping_id()  # 1 for the (cluster, term) set, 2 for (cluster, category)
     counts = assigned.groupingSets([["cluster", "term"], ["cluster", "category"]], "cluster", "term", "category").agg(
-        kind.alias("g"), F.count(F.lit(1)).alias("cnt"), F.sum("doc_no").alias("s"), F.count("doc_no").alias("m"),
+        kind.alias("g"), F.count(F.lit(1)).alias("cnt"), F.sum(F.col("doc_no").cast("decimal(38,0)")).alias("s"), F.count("doc_no").alias("m"),
         F.sum("tfidf").alias("w"),
     )
     value = F.when(F.col("g") == 1, F.col("term")).otherwise(F.col("category"))
@@ -278,7 +277,7 @@ def mixed_update(assigned: DataFrame, protos: list[Prototype]) -> list[tuple[int
             continue
         doc_no = None
         if r["m"]:
-            whole = abs(r["s"]) // r["m"]
+            whole = int(abs(r["s"])) // r["m"]
             doc_no = whole if r["s"] >= 0 else -whole
         out.append((r["n"], Prototype(r["term"], r["category"], doc_no, r["w"] / r["n"])))
     return out

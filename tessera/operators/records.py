@@ -99,11 +99,11 @@ def with_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     """Writes ``df`` to the new folder ``path``, laid out in one folder per value of ``column``.
 
-    Rows are first shuffled on ``column`` so each value's folder is written by
-    few tasks instead of one small file per task; nulls get Hive's default
-    partition folder. A hot value is split by adaptive execution.
+    Rows are first rebalanced on ``column``, so each value's folder is written by
+    few tasks and adaptive execution splits a value held by many rows over
+    several; nulls get Hive's default partition folder.
     """
-    df.repartition(column).write.partitionBy(column).parquet(path)
+    df.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(path)
 
 
 def write_sorted(df: DataFrame, path: str, column: str) -> None:
@@ -112,8 +112,8 @@ def write_sorted(df: DataFrame, path: str, column: str) -> None:
     The layout for a key with too many values for one folder each (an id, a
     phone number): each file and row group then covers a narrow range of the
     key, and Parquet's min/max statistics let an equality lookup skip every
-    row group whose range cannot hold the value. Range partitioning samples
-    the key, so a value held by many rows spreads over several files instead of
+    row group whose range cannot hold the value. A hash of the row
+    breaks ties, so a value held by many rows spreads over several files instead of
     piling into one task.
     """
-    df.repartitionByRange(column).sortWithinPartitions(column).write.parquet(path)
+    df.repartitionByRange(F.col(column), F.xxhash64(*df.columns)).sortWithinPartitions(column).write.parquet(path)

@@ -99,10 +99,6 @@ def zone_order(vertices: DataFrame) -> DataFrame:
     return seen.groupBy("zone").agg(F.min("row_id").alias("first_seen"))
 
 
-def _cell(v: Column, cell: float) -> Column:
-    return F.floor(v / F.lit(cell))
-
-
 def zone_tag(trips: DataFrame, zones: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
     """One row per (trip, containing zone); bounds are inclusive on all four sides.
 
@@ -114,21 +110,26 @@ def zone_tag(trips: DataFrame, zones: DataFrame, cell: float = DEFAULT_CELL_DEGR
     table; Spark's size estimate broadcasts it, so trips are not shuffled.
     Division and floor are monotonic, so a point inside a box always falls in
     one of the box's cells, borders included. Trips without a position drop out.
-    A zone lists (width / cell + 1) x (height / cell + 1) cells, so ``cell``
-    should be near the size of a typical zone: the default suits city blocks.
+    Cells double in size from ``cell`` up to the zone's own extent, so a zone of any
+    size lists at most four; a trip has one cell for each size that occurs.
     """
+    extent = F.greatest(F.col("lon_max") - F.col("lon_min"), F.col("lat_max") - F.col("lat_min"))
+    zones = zones.withColumn("level", F.greatest(F.ceil(F.log2(extent / cell)), F.lit(0)).cast("int")).fillna(0, ["level"])
+    levels = sorted(r["level"] for r in zones.select("level").distinct().collect())
+    size = F.lit(cell) * F.pow(F.lit(2.0), F.col("level"))
     zone_cells = (
-        zones.withColumn("cx", F.explode(F.sequence(_cell(F.col("lon_min"), cell), _cell(F.col("lon_max"), cell))))
-        .withColumn("cy", F.explode(F.sequence(_cell(F.col("lat_min"), cell), _cell(F.col("lat_max"), cell))))
+        zones.withColumn("cx", F.explode(F.sequence(F.floor(F.col("lon_min") / size), F.floor(F.col("lon_max") / size))))
+        .withColumn("cy", F.explode(F.sequence(F.floor(F.col("lat_min") / size), F.floor(F.col("lat_max") / size))))
     )
-    located = trips.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull()).withColumns(
-        {"cx": _cell(F.col("lon"), cell), "cy": _cell(F.col("lat"), cell)}
+    located = trips.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    located = located.withColumn("level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>"))).withColumns(
+        {"cx": F.floor(F.col("lon") / size), "cy": F.floor(F.col("lat") / size)}
     )
-    joined = located.join(zone_cells, ["cx", "cy"], "inner").filter(
+    joined = located.join(zone_cells, ["level", "cx", "cy"], "inner").filter(
         F.col("lon").between(F.col("lon_min"), F.col("lon_max"))
         & F.col("lat").between(F.col("lat_min"), F.col("lat_max"))
     )
-    return joined.drop("cx", "cy", "lon_min", "lon_max", "lat_min", "lat_max")
+    return joined.drop("level", "cx", "cy", "lon_min", "lon_max", "lat_min", "lat_max")
 
 
 def window_counts(trips: DataFrame, width: str, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -171,6 +172,11 @@ def alert_lines(alerts: DataFrame, key: str = "zone") -> DataFrame:
     return alerts.select(ms.alias("window_start_ms"), line.alias("line"))
 
 
+def quoted(name: str) -> str:
+    """A column name that is read as it stands, dots included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def zone_hourly_report(counts: DataFrame, zone_names: list[str]) -> DataFrame:
     """One row per window with one count column per zone, 0 where the zone had none.
 
@@ -178,7 +184,7 @@ def zone_hourly_report(counts: DataFrame, zone_names: list[str]) -> DataFrame:
     names given so Spark needs no extra pass to find them.
     """
     wide = counts.groupBy("window_start").pivot("zone", zone_names).agg(F.sum("n"))
-    return wide.select("window_start", *[F.coalesce(F.col(z), F.lit(0)).cast("bigint").alias(z) for z in zone_names])
+    return wide.select("window_start", *[F.coalesce(F.col(quoted(z)), F.lit(0)).cast("bigint").alias(z) for z in zone_names])
 
 
 def busiest_window(counts: DataFrame) -> DataFrame:

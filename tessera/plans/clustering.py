@@ -23,7 +23,7 @@ from tessera.sinks.clusters import (
     write_clusters,
 )
 from tessera.sources.tables import read_table
-from tessera.storage import output_path
+from tessera.storage import ensure_checkpoint_dir, output_path
 
 K_NUMERIC = 3
 K_MIXED = 5
@@ -102,7 +102,7 @@ def kmeans_label_crosstab(spark: SparkSession, root: str) -> DataFrame:
 def kmeans_cost(spark: SparkSession, root: str) -> DataFrame:
     """Number of points and within-cluster sum of squared distances of the final solution."""
     points, model = fit_numeric(spark, root)
-    nearest_sq = F.least(*[km.squared_distance(F.col("features"), c) for c in model.centers])
+    nearest_sq = km.least_of([km.squared_distance(F.col("features"), c) for c in model.centers])
     return points.agg(F.count(F.lit(1)).alias("n_points"), F.sum(nearest_sq).alias("cost"))
 
 
@@ -116,10 +116,14 @@ def cosine_assign(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed_records(spark: SparkSession, root: str) -> DataFrame:
-    """Scored cells with the category and file number of their document."""
+    """Scored cells with the category and file number of their document.
+
+    Seeds, rounds and members all read them, so they are checkpointed once.
+    """
+    ensure_checkpoint_dir(spark)
     scores = corpus_scores(spark, root)
     return scores.select("term", "doc", path_category("doc").alias("category"), path_doc_no("doc").alias("doc_no"),
-                         "tfidf")
+                         "tfidf").checkpoint()
 
 
 def mixed_assign(spark: SparkSession, root: str) -> DataFrame:

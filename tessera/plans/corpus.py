@@ -24,13 +24,13 @@ from tessera.operators import corpus as ops
 from tessera.sinks.text import write_key_value, write_sorted_key_value
 from tessera.sources.corpus import docs_from_table, table_lines
 from tessera.sources.matrix_text import read_fields, read_matrix_text
-from tessera.sources.tables import read_table, spread_narrow_scan
+from tessera.sources.tables import read_table
 from tessera.storage import output_path
 
 
 def corpus_docs(spark: SparkSession, root: str) -> DataFrame:
-    """The ``docs`` relation of the ``corpus_files`` table, spread over all cores for tokenizing."""
-    return spread_narrow_scan(docs_from_table(read_table(spark, root, "corpus_files")))
+    """The ``docs`` relation of the ``corpus_files`` table."""
+    return docs_from_table(read_table(spark, root, "corpus_files"))
 
 
 def stop_words(spark: SparkSession, root: str) -> DataFrame:
@@ -63,14 +63,14 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
 def word_count(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Whitespace-token counts over all corpus text, written as ``word<TAB>n`` lines."""
     path = _out(spark, out, "word_count")
-    counts = ops.word_count(spread_narrow_scan(read_table(spark, root, "corpus_files")))
+    counts = ops.word_count(read_table(spark, root, "corpus_files"))
     write_key_value(counts, path, ["word"], "n", "\t")
     return read_fields(spark, path, [("word", "string"), ("n", "bigint")], free="word", last_sep="\t")
 
 
 def corpus_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every corpus file as lines: ``(path, line_no, line)``."""
-    return table_lines(spread_narrow_scan(read_table(spark, root, "corpus_files")))
+    return table_lines(read_table(spark, root, "corpus_files"))
 
 
 def doc_path_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -217,7 +217,8 @@ def category_avg_tfidf(spark: SparkSession, root: str, out: str | None = None) -
     """Category averages, written as ``term category avg`` lines."""
     path = _out(spark, out, "category_avg_tfidf")
     write_key_value(category_averages(spark, root), path, ["term", "category"], "avg_tfidf")
-    back = read_fields(spark, path, [("term", "string"), ("category", "string"), ("avg_tfidf", "double")])
+    back = read_fields(spark, path, [("term", "string"), ("category", "string"), ("avg_tfidf", "double")],
+                       free="category")
     return back.select("category", "term", "avg_tfidf")
 
 
@@ -228,7 +229,7 @@ def category_top_terms(spark: SparkSession, root: str, k: int = 5, mode: str = "
     best = ops.category_top_terms(category_averages(spark, root, mode), k)
     write_key_value(best, path, ["category", "term"], "avg_tfidf", "\t")
     back = read_fields(spark, path, [("category", "string"), ("term", "string"), ("avg_tfidf", "double")],
-                       last_sep="\t")
+                       free="category", last_sep="\t")
     w = Window.partitionBy("category").orderBy(F.col("avg_tfidf").desc(), F.col("term").asc())
     return back.select("category", F.row_number().over(w).cast("int").alias("rank"), "term", "avg_tfidf")
 

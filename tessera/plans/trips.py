@@ -128,7 +128,7 @@ def zone_hourly_report(spark: SparkSession, root: str, out: str | None = None) -
     path = out or output_path(spark, "zone_hourly_report")
     names = zone_names(spark, root)
     report = ops.zone_hourly_report(zone_counts(spark, root, HOUR), names)
-    entries = F.explode(F.array(*[F.struct(F.lit(z).alias("zone"), F.col(z).alias("n")) for z in names]))
+    entries = F.explode(F.array(*[F.struct(F.lit(z).alias("zone"), F.col(ops.quoted(z)).alias("n")) for z in names]))
     lines = report.select(F.unix_millis("window_start").alias("window_start_ms"), entries.alias("e")).select(
         "window_start_ms", F.format_string("%s: %d", F.col("e.zone"), F.col("e.n")).alias("line")
     )

@@ -38,7 +38,7 @@ def read_fields(spark: SparkSession, path: str, fields: list[tuple[str, str]], f
     ``fields`` lists ``(name, spark_type)`` in line order. Fields are separated
     by single spaces except the last, which follows ``last_sep``. The one field
     named ``free`` may itself contain blanks (a document path such as
-    ``health/17 (copy).txt``); all others may not.
+    ``health/17 (copy).txt``); all others may not. Every line gives a row.
     """
     parts = []
     for i, (name, _) in enumerate(fields):
@@ -54,7 +54,7 @@ def read_fields(spark: SparkSession, path: str, fields: list[tuple[str, str]], f
         value = F.regexp_extract(line, pattern, i + 1)
         cols.append(value if kind == "string" else value.try_cast(kind))
         cols[-1] = cols[-1].alias(name)
-    return spark.read.text(path).filter(line.rlike(pattern)).select(*cols)
+    return spark.read.text(path).select(*cols)
 
 
 def _escape(sep: str) -> str:

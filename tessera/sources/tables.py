@@ -12,19 +12,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     a job that needs two columns reads only those two.
     """
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """``df`` spread over all cores when its scan yields fewer splits than there are cores.
-
-    A Parquet file splits only at row-group borders, so a table stored as one
-    large row group is read by one task, and every row-wise step after it (a
-    tokenizer, say) runs on one core. Such a scan is redistributed round-robin
-    before the heavy step. A large table already has at least one split per
-    core and is returned unchanged, so no shuffle is added where the scan is
-    parallel, which is the case at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

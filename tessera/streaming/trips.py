@@ -35,9 +35,6 @@ from tessera.storage import fresh_path
 HOUR = "1 hour"
 TEN_MINUTES = "10 minutes"
 
-# Paths per listing below which Spark lists on the driver instead of in a job.
-LISTING_JOB_THRESHOLD = 10_000
-
 
 def trip_file_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of raw trip fields ``_c0`` .. ``_c21`` from the files of ``path``.
@@ -45,9 +42,6 @@ def trip_file_stream(spark: SparkSession, path: str, files_per_batch: int | None
     ``files_per_batch`` bounds how many new files one micro-batch reads; None
     reads all files available at each trigger.
     """
-    # A micro-batch names its files already; statting them on the driver is
-    # cheaper than a distributed listing job for every batch.
-    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", str(LISTING_JOB_THRESHOLD))
     reader = (
         spark.readStream.schema(ops.RAW_TRIP_SCHEMA)
         .option("lineSep", "\n")
@@ -98,26 +92,35 @@ def publish_snapshots(out: str, view: str) -> Callable[[DataFrame, int], None]:
 
 
 def latest_snapshot(spark: SparkSession, view: str) -> DataFrame:
-    """The last published snapshot of a stream's result."""
-    return spark.table(f"global_temp.{view}")
+    """The last published snapshot of a stream's result, in time order; usable while the stream runs."""
+    return spark.table(f"global_temp.{view}").orderBy("window_start")
+
 
+def run_counts(spark: SparkSession, counts: DataFrame, name: str, checkpoint: str | None, out: str | None,
+               view: str | None = None) -> DataFrame:
+    """Runs a complete-mode count stream to the end of its input; returns its final snapshot.
 
-def run_counts(spark: SparkSession, counts: DataFrame, name: str, checkpoint: str | None, out: str | None) -> DataFrame:
-    """Runs a complete-mode count stream to the end of its input; returns its final snapshot."""
+    ``view`` names the global temporary view that holds the latest snapshot after
+    every micro-batch. A feed without files gives no row.
+    """
     checkpoint = checkpoint or fresh_path(spark, f"{name}-checkpoint")
     out = out or f"{checkpoint}-snapshots"
-    view = f"{name}_{abs(hash(out)) % 10**8}"
+    view = view or f"{name}_{abs(hash(out)) % 10**8}"
     _run(counts, name, checkpoint, publish_snapshots(out, view))
-    return _final(spark, out)
+    path = latest_snapshot_path(spark, out)
+    return spark.read.parquet(path) if path else spark.createDataFrame([], counts.schema)
 
 
-def latest_snapshot_path(spark: SparkSession, out: str) -> str:
-    """The folder of the complete snapshot with the highest batch id under ``out``."""
+def latest_snapshot_path(spark: SparkSession, out: str) -> str | None:
+    """The folder of the complete snapshot with the highest batch id under ``out``; None if there is none."""
     jvm = spark.sparkContext._jvm
     hadoop = jvm.org.apache.hadoop.fs
     root = hadoop.Path(out)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    if not fs.exists(root):
+        return None
+
     def children(path, prefix):
         return [s.getPath() for s in fs.listStatus(path) if s.isDirectory() and s.getPath().getName().startswith(prefix)]
 
@@ -126,15 +129,14 @@ def latest_snapshot_path(spark: SparkSession, out: str) -> str:
     return done[0].toString()
 
 
-def _final(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(latest_snapshot_path(spark, out))
-
-
 def hourly_arrivals(spark: SparkSession, feed: str, checkpoint: str | None = None, out: str | None = None,
-                    files_per_batch: int | None = None) -> DataFrame:
-    """Arrivals per hour over the feed stream: ``(window_start, n)``, any kind or position."""
+                    files_per_batch: int | None = None, view: str | None = None) -> DataFrame:
+    """Arrivals per hour over the feed stream: ``(window_start, n)``, any kind or position.
+
+    With ``view`` set, ``latest_snapshot(spark, view)`` gives the counts so far.
+    """
     counts = ops.window_counts(trip_stream(spark, feed, files_per_batch), HOUR)
-    return run_counts(spark, counts, "hourly_arrivals", checkpoint, out)
+    return run_counts(spark, counts, "hourly_arrivals", checkpoint, out, view)
 
 
 def zone_window_counts(spark: SparkSession, feed: str, zones: DataFrame, width: str, keys: tuple[str, ...],
@@ -174,7 +176,10 @@ def surge_alerts(spark: SparkSession, feed: str, zones: DataFrame, out: str, che
         write_partitioned_lines(ops.alert_lines(alerts), target, "window_start_ms")
 
     _run(counts, "surge_alerts", checkpoint, on_batch)
-    return read_alert_lines(spark, latest_snapshot_path(spark, out))
+    path = latest_snapshot_path(spark, out)
+    if path is None:
+        return spark.createDataFrame([], "zone string, window_start timestamp, n long, prev_n long")
+    return read_alert_lines(spark, path)
 
 
 def read_alert_lines(spark: SparkSession, path: str) -> DataFrame:
