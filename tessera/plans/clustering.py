@@ -99,6 +99,15 @@ def kmeans_label_crosstab(spark: SparkSession, root: str) -> DataFrame:
     return members.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n"))
 
 
+def kmeans_members_by_label(spark: SparkSession, root: str) -> DataFrame:
+    """Every point's given label and final cluster, with the share of the cluster that has its most frequent label."""
+    points, model = fit_numeric(spark, root)
+    members = km.kmeans_assign(points, model.centers)
+    counts = members.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n"))
+    purity = counts.groupBy("cluster").agg((F.max("n") / F.sum("n")).alias("purity"))
+    return members.join(purity, "cluster").select("point_id", "label", "cluster", "purity")
+
+
 def kmeans_cost(spark: SparkSession, root: str) -> DataFrame:
     """Number of points and within-cluster sum of squared distances of the final solution."""
     points, model = fit_numeric(spark, root)

@@ -153,6 +153,18 @@ def doc_lengths(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return read_fields(spark, path, [("doc", "string"), ("doc_len", "bigint")], free="doc")
 
 
+def doc_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Documents per length bucket, to size partitions: 0 alone, then buckets that start at powers of two.
+
+    Returns ``(bucket_start, n_docs, n_terms)``; documents without a counted term have length 0.
+    """
+    lengths = corpus_docs(spark, root).select("doc").join(ops.doc_length(filtered_cells(spark, root)), "doc", "left")
+    length = F.coalesce("doc_len", F.lit(0)).cast("bigint")
+    power = F.pow(F.lit(2), F.length(F.bin(length)) - 1).cast("bigint")
+    buckets = lengths.select(F.when(length > 0, power).otherwise(0).cast("bigint").alias("bucket_start"), length.alias("n"))
+    return buckets.groupBy("bucket_start").agg(F.count("*").alias("n_docs"), F.sum("n").alias("n_terms"))
+
+
 def cells_with_doc_length(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Filtered cells with their document's length: ``term doc freq doc_len`` lines."""
     path = _out(spark, out, "cells_with_doc_length")

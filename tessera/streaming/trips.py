@@ -107,10 +107,22 @@ def run_counts(spark: SparkSession, counts: DataFrame, name: str, checkpoint: st
     out = out or f"{checkpoint}-snapshots"
     view = view or f"{name}_{abs(hash(out)) % 10**8}"
     _run(counts, name, checkpoint, publish_snapshots(out, view))
-    path = latest_snapshot_path(spark, out)
+    path = _snapshot_of(spark, out, checkpoint)
     return spark.read.parquet(path) if path else spark.createDataFrame([], counts.schema)
 
 
+def _snapshot_of(spark: SparkSession, out: str, checkpoint: str) -> str | None:
+    """The latest snapshot, or None for a feed that never had a file.
+
+    A checkpoint whose earlier results lie elsewhere would leave them out, so it is refused.
+    """
+    path = latest_snapshot_path(spark, out)
+    commits = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(checkpoint, "commits/0")
+    if path is None and commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(commits):
+        raise ValueError(f"{checkpoint} belongs to results in another folder than {out}")
+    return path
+
+
 def latest_snapshot_path(spark: SparkSession, out: str) -> str | None:
     """The folder of the complete snapshot with the highest batch id under ``out``; None if there is none."""
     jvm = spark.sparkContext._jvm
@@ -176,7 +188,7 @@ def surge_alerts(spark: SparkSession, feed: str, zones: DataFrame, out: str, che
         write_partitioned_lines(ops.alert_lines(alerts), target, "window_start_ms")
 
     _run(counts, "surge_alerts", checkpoint, on_batch)
-    path = latest_snapshot_path(spark, out)
+    path = _snapshot_of(spark, out, checkpoint)
     if path is None:
         return spark.createDataFrame([], "zone string, window_start timestamp, n long, prev_n long")
     return read_alert_lines(spark, path)

@@ -2,6 +2,7 @@
 
 import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import kmeans, records, trips
@@ -25,6 +26,7 @@ def test_categories_with_blanks_are_reported(spark, tmp_path):
     assert best["world news", "moon"] == 0.25 and best["world news", "sun"] == 0.25
     averages = {(r.category, r.term): r.avg_tfidf for r in corpus.category_avg_tfidf(spark, root).collect()}
     assert averages == {k: v for k, v in best.items()} and len(best) == 5
+    assert sorted(map(tuple, corpus.doc_length_distribution(spark, root).collect())) == [(2, 9, 27), (4, 1, 6)]
     assert {r.category for r in corpus.category_top_terms_exact(spark, root).collect()} == {"world news", "art"}
 
 
@@ -36,6 +38,17 @@ def test_one_distinct_point(spark, tmp_path):
     assert {r.cluster for r in clustering.cosine_assign(spark, root).collect()} == {1}
 
 
+def test_purity_of_clusters(spark, tmp_path):
+    near = [(i, 1 + (i == 0), 0.0, float(i % 3)) for i in range(10)]
+    far = [(10 + i, 3, 500.0 + 500 * i, 500.0) for i in range(2)]
+    root = tables(spark, tmp_path, points=spark.createDataFrame([*near, *far, (99, None, 1.0, 1.0)], "point_id long, label int, x1 double, x2 double"))
+    rows = clustering.kmeans_members_by_label(spark, root).collect()
+    assert {r.point_id: r.label for r in rows} == {p[0]: p[1] for p in near + far}
+    for cluster in {r.cluster for r in rows}:
+        labels = [r.label for r in rows if r.cluster == cluster]
+        assert {r.purity for r in rows if r.cluster == cluster} == {max(map(labels.count, labels)) / len(labels)}
+
+
 def test_hot_age_is_split_and_still_pruned(spark, tmp_path):
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     try:
@@ -66,3 +79,5 @@ def test_snapshots_by_name_and_an_empty_feed(spark, tmp_path):
         (tmp_path / "feed" / f"trips-{hour}.csv").write_text(line + "\n")
         streams.hourly_arrivals(spark, feed, checkpoint=f"{tmp_path}/c", out=f"{tmp_path}/o", view="arrivals")
     assert [(r.window_start.hour, r.n) for r in streams.latest_snapshot(spark, "arrivals").collect()] == [(3, 1), (5, 1)]
+    with pytest.raises(ValueError):
+        streams.hourly_arrivals(spark, feed, checkpoint=f"{tmp_path}/c", out=f"{tmp_path}/elsewhere")
