@@ -14,11 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.sets import as_lists, clusters, components, key_lists, mix, search_clusters, set_hash
+from tessera.llm.sets import as_lists, clusters, components, key_lists, mix, search_clusters, set_hash, word_hashes
 from tessera.sources.tables import read_table
 from tessera.storage import ensure_checkpoint_dir
 
@@ -34,12 +33,11 @@ def gram_sets(texts: list[str | None], n: int) -> tuple[np.ndarray, np.ndarray]:
     """
     found = []
     for text in texts:
-        words = (text or "").encode().lower().split()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        words, _ = word_hashes(text)
         size = min(n, len(words))
-        grams = np.full(max(0, len(words) - size + 1) if size else 0, np.uint64(size))
+        grams = np.full(len(words) - size + 1 if size else 0, np.uint64(size))
         for i in range(size):
-            grams = mix(grams + hashes[i:i + len(grams)])
+            grams = mix(grams + words[i:i + len(grams)])
         found.append(np.unique(grams))
     return np.concatenate(found) if found else np.zeros(0, np.uint64), np.array([len(f) for f in found], np.int64)
 

@@ -14,11 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.sets import as_lists, clusters, key_lists, search_clusters, set_hash
+from tessera.llm.sets import as_lists, clusters, key_lists, search_clusters, set_hash, word_hashes
 from tessera.sources.tables import read_table
 from tessera.storage import ensure_checkpoint_dir
 
@@ -27,31 +26,46 @@ LEAST_WORDS = 5
 PERCENT = 90
 #: Texts whose lines are hashed together.
 BATCH = 256
+#: Earlier lines with the same rare word that a line is held against before all others.
+FIRST_TRIES = 4
+#: Pairs that are filtered at once, and words of pairs that are counted at once.
+PAIRS = 500_000
+PAIR_TOKENS = 2_000_000
 
 
 def line_sets(texts: list[str | None], wanted: list | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct word hashes of the lines of LEAST_WORDS words or more, their numbers, and each line's text and number.
 
-    ``wanted`` may list the line numbers to take from each text. Words stand
-    between blanks, A to Z in lower case.
+    ``wanted`` may list the line numbers to take from each text; lines come in their
+    order in the text.
     """
-    words, sizes, owners, numbers = [], [], [], []
+    found = []
     for owner, text in enumerate(texts):
-        lines = (text or "").encode().lower().split(b"\n")
-        for number in range(len(lines)) if wanted is None else wanted[owner]:
-            line = lines[number].split()
-            if len(line) >= LEAST_WORDS:
-                words += line
-                sizes.append(len(line))
-                owners.append(owner)
-                numbers.append(number)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        words, line = word_hashes(text)
+        sizes = np.bincount(line)
+        kept = sizes >= LEAST_WORDS
+        if wanted is not None:
+            kept &= np.isin(np.arange(len(sizes)), wanted[owner])
+        numbers = np.flatnonzero(kept)
+        found.append((words[kept[line]], sizes[kept], np.full(len(numbers), owner), numbers))
+    hashes, sizes, owners, numbers = map(np.concatenate, zip(*found))
     line = np.repeat(np.arange(len(sizes)), sizes)
     order = np.lexsort((hashes, line))
     hashes, line = hashes[order], line[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
-    return hashes[new], np.bincount(line[new], minlength=len(sizes)), np.array(owners, np.int64), np.array(numbers, np.int32)
+    return hashes[new], np.bincount(line[new], minlength=len(sizes)), owners, numbers.astype(np.int32)
+
+
+def _runs(costs: np.ndarray, most: int) -> list[slice]:
+    """Consecutive slices whose costs add up to about ``most``."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(costs) // most)) + 1
+    return [slice(i, j) for i, j in zip([0, *cuts], [*cuts, len(costs)]) if i < j]
+
+
+def _up_to(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts`` consecutive numbers from each start."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
 def later_matches(sets: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -63,36 +77,33 @@ def later_matches(sets: pd.DataFrame, percent: int) -> pd.DataFrame:
     # Words are renumbered so that rare ones come first, in every set alike.
     rarity = np.argsort(np.argsort(np.bincount(number), kind="stable"), kind="stable")
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.lexsort((rarity[number], owner))
-    tokens, position = rarity[number][order], np.arange(len(order)) - bounds[owner]
-    prefix = position <= sizes[owner] - -(-percent * sizes[owner] // 100)
+    held = np.sort(owner * len(words) + rarity[number])
+    tokens, position = held - owner * len(words), np.arange(len(held)) - bounds[owner]
     # The index holds the prefixes only: for each word the sets with it, in order, and where it stands in them.
-    index = np.flatnonzero(prefix)
+    index = np.flatnonzero(position <= sizes[owner] - -(-percent * sizes[owner] // 100))
     index = index[np.argsort(tokens[index], kind="stable")]
-    ends = np.cumsum(np.bincount(tokens[index], minlength=len(words)))
-    starts, holder, place = np.concatenate(([0], ends[:-1])), owner[index], position[index]
-    found, marked = [], np.zeros(len(words), bool)
-    for i in range(1, len(sizes)):
-        own = tokens[bounds[i]:bounds[i + 1]]
-        near = []
-        for at, word in enumerate(own[:sizes[i] + percent * -sizes[i] // 100 + 1]):
-            stop = starts[word] + np.searchsorted(holder[starts[word]:ends[word]], i)
-            other, there = holder[starts[word]:stop], place[starts[word]:stop]
-            needed = -(-percent * (sizes[other] + sizes[i]) // (100 + percent))
-            # Words rarer than a pair's first shared one are not shared, so the rest must suffice; later shared words pass on their pair's first.
-            near.append(other[np.minimum(sizes[other] - there, sizes[i] - at) + np.minimum(there, at) >= needed])
-        candidates = np.unique(np.concatenate(near))
-        candidates = candidates[(100 * sizes[candidates] >= percent * sizes[i]) & (100 * sizes[i] >= percent * sizes[candidates])]
-        if not len(candidates):
-            continue
-        marked[own] = True
-        lengths = sizes[candidates]
-        offsets = np.cumsum(lengths) - lengths
-        common = np.add.reduceat(marked[tokens[np.repeat(bounds[candidates] - offsets, lengths) + np.arange(lengths.sum())]].astype(np.int64), offsets)
-        marked[own] = False
-        if ((100 + percent) * common >= percent * (lengths + sizes[i])).any():
-            found.append(sets["node"].iloc[i])
-    return pd.DataFrame({"node": np.array(found, np.int64)})
+    holder, place, word = owner[index], position[index], tokens[index]
+    first = np.searchsorted(word, word)
+    earlier, similar = np.arange(len(index)) - first, np.zeros(len(sizes), bool)
+    # Most repeats are similar to one of the first sets with their rare words, so only the rest is held against all others.
+    for begin, end in ((0, FIRST_TRIES), (FIRST_TRIES, len(index))):
+        entries = np.flatnonzero((earlier > begin) & ~similar[holder])
+        counts = np.minimum(earlier[entries], end) - begin
+        for run in _runs(counts, PAIRS):
+            own, other = np.repeat(entries[run], counts[run]), _up_to(first[entries[run]] + begin, counts[run])
+            a, b = holder[own], holder[other]
+            needed = -(-percent * (sizes[a] + sizes[b]) // (100 + percent))
+            # Words rarer than a pair's first shared one are not shared, so what follows it must suffice.
+            near = (np.minimum(sizes[a] - place[own], sizes[b] - place[other]) >= needed) & ~similar[a]
+            near &= (100 * sizes[a] >= percent * sizes[b]) & (100 * sizes[b] >= percent * sizes[a])
+            a, b = np.divmod(np.unique(a[near] * len(sizes) + b[near]), len(sizes))
+            for part in _runs(sizes[b], PAIR_TOKENS):
+                one, lengths = a[part], sizes[b[part]]
+                wanted = tokens[_up_to(bounds[b[part]], lengths)] + np.repeat(one * len(words), lengths)
+                shared = held[np.minimum(np.searchsorted(held, wanted), len(held) - 1)] == wanted
+                common = np.add.reduceat(shared.astype(np.int64), np.cumsum(lengths) - lengths)
+                similar[one[(100 + percent) * common >= percent * (lengths + sizes[one])]] = True
+    return sets.loc[similar, ["node"]]
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -117,7 +128,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     firsts = lines.groupBy("node").agg(F.min(place).alias("first"), F.first("keys").alias("keys"))
     together = clusters(firsts.where(F.size("keys") > 0).select("node", "keys"))
     wanted = firsts.select("node", "first").join(together, "node").select("first.doc_id", "first.text_hash", F.struct("first.line", "cluster").alias("item"))
-    wanted = wanted.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_list("item").alias("items"))
+    wanted = wanted.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.array_sort(F.collect_list("item")).alias("items"))
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
     texts = texts.select("doc_id", "text_hash", "text", F.col("items.line").alias("lines"), F.col("items.cluster").alias("clusters"))
 

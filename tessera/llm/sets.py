@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Tokens of a cluster that are searched together, 8 bytes each; larger clusters are split into blocks, and each pair of blocks is searched.
 BLOCK_TOKENS = 4_000_000
+#: Tokens from which on no further cluster joins a common search.
+RUN_TOKENS = 200_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -28,6 +30,29 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(29)
 
 
+#: A 64-bit number for each byte, from which words are hashed.
+BYTES = mix(mix(np.arange(1, 257, dtype=np.uint64)))
+IN_WORDS = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
+
+def word_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash and the line number, from 0, of each word of a text.
+
+    Words stand between blanks, A to Z in lower case. Each byte is hashed with its
+    place in the word, and the word's hash is made of their sum.
+    """
+    data = np.frombuffer(b" %b " % (text or "").encode().lower(), np.uint8)
+    inside = IN_WORDS[data]
+    borders = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, lengths = borders[::2], borders[1::2] - borders[::2]
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum(), dtype=np.uint64) - np.repeat(first, lengths).astype(np.uint64)
+    letters = mix(BYTES[data[inside]] + place * np.uint64(0x9E3779B97F4A7C15))
+    return mix(np.add.reduceat(letters, first)), np.searchsorted(np.flatnonzero(data == 10), starts, side="right")
+
+
 def size_levels(percent: int) -> np.ndarray:
     """Bounds of size levels such that two similar sets lie in the same level or in neighbouring ones."""
     bounds = [1]
@@ -130,11 +155,29 @@ def search_clusters(sets: DataFrame, search: Callable[[pd.DataFrame], pd.DataFra
 
     A cluster above BLOCK_TOKENS is dealt into blocks and searched block pair by
     block pair, so that every two sets still meet and no task holds more than two
-    blocks. ``search`` gets each set once and its results may repeat.
+    blocks at a time. Small clusters are searched together, up to RUN_TOKENS.
+    ``search`` gets each set once and its results may repeat.
     """
     blocks = sets.groupBy("cluster").agg(F.ceil(F.sum(F.size("tokens")) / BLOCK_TOKENS).cast("int").alias("blocks"))
     rows = sets.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1)))
-    pair = F.struct(F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    return rows.withColumn("pair", pair).drop("blocks", "block", "other").groupBy("cluster", "pair").applyInPandas(
-        lambda group: search(group.drop_duplicates("node").reset_index(drop=True)), schema)
+    pair = F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other"))
+    rows = rows.withColumn("pair", pair).drop("cluster", "blocks", "block", "other")
+
+    def search_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, tokens = [], 0
+        for batch in batches:
+            sizes = np.cumsum(batch["tokens"].map(len).to_numpy())
+            pairs, start = batch["pair"].to_numpy(), 0
+            # A run may end wherever a new pair begins, at the batch's first row too.
+            new = np.flatnonzero(np.append(not held or held[-1]["pair"].iloc[-1] != pairs[0], pairs[1:] != pairs[:-1]))
+            for at in new:
+                if tokens + (sizes[at - 1] if at else 0) - (sizes[start - 1] if start else 0) >= RUN_TOKENS:
+                    yield search(pd.concat([*held, batch.iloc[start:at]]).drop_duplicates("node").reset_index(drop=True))
+                    held, tokens, start = [], 0, at
+            held.append(batch.iloc[start:])
+            tokens += sizes[-1] - (sizes[start - 1] if start else 0)
+        if held:
+            yield search(pd.concat(held).drop_duplicates("node").reset_index(drop=True))
+
+    return rows.repartition("pair").sortWithinPartitions("pair").mapInPandas(search_runs, schema)
