@@ -94,13 +94,13 @@ def copy_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
             for at in range(0, len(batch), BATCH):
                 rows = batch.iloc[at:at + BATCH]
                 tokens, sizes = gram_sets(rows["text"].tolist(), n)
+                nodes = set_hash(tokens, sizes)
                 yield pd.DataFrame({"doc_id": rows["doc_id"], "text_hash": rows["text_hash"], "n_shingles": sizes,
-                                    "node": set_hash(tokens, sizes), "keys": key_lists(tokens, sizes, percent).set_axis(rows.index)}).astype({"doc_id": "Int64"})
+                                    "node": nodes, "keys": key_lists(nodes, tokens, sizes, percent).set_axis(rows.index)}).astype({"doc_id": "Int64"})
 
     described = docs.mapInPandas(describe, "doc_id long, text_hash long, n_shingles long, node long, keys array<long>").checkpoint()
-    distinct = described.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("keys").alias("keys")).where(F.size("keys") > 0)
-    together = clusters(distinct.select("node", "keys"))
+    distinct = described.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    together = clusters(described.select("node", "keys"))
     wanted = distinct.select("node", "first").join(together, "node").select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"), "cluster")
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))).select("cluster", "text")
 

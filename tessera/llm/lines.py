@@ -120,13 +120,14 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             for at in range(0, len(batch), BATCH):
                 rows = batch.iloc[at:at + BATCH]
                 tokens, sizes, owners, numbers = line_sets(rows["text"].tolist())
+                nodes = set_hash(tokens, sizes)
                 yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64").array[owners], "text_hash": rows["text_hash"].to_numpy()[owners], "line": numbers,
-                                    "node": set_hash(tokens, sizes), "keys": key_lists(tokens, sizes, percent)})
+                                    "node": nodes, "keys": key_lists(nodes, tokens, sizes, percent)})
 
     lines = docs.mapInPandas(describe, "doc_id long, text_hash long, line int, node long, keys array<long>").checkpoint()
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "line")
-    firsts = lines.groupBy("node").agg(F.min(place).alias("first"), F.first("keys").alias("keys"))
-    together = clusters(firsts.where(F.size("keys") > 0).select("node", "keys"))
+    firsts = lines.groupBy("node").agg(F.min(place).alias("first"))
+    together = clusters(lines.select("node", "keys"))
     wanted = firsts.select("node", "first").join(together, "node").select("first.doc_id", "first.text_hash", F.struct("first.line", "cluster").alias("item"))
     wanted = wanted.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.array_sort(F.collect_list("item")).alias("items"))
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))

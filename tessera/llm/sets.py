@@ -30,6 +30,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(29)
 
 
+#: Width of a size level, in steps from a set to the largest that can be similar to it.
+LEVEL_STEPS = 3
 #: A 64-bit number for each byte, from which words are hashed.
 BYTES = mix(mix(np.arange(1, 257, dtype=np.uint64)))
 IN_WORDS = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -54,15 +56,20 @@ def word_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def size_levels(percent: int) -> np.ndarray:
-    """Bounds of size levels such that two similar sets lie in the same level or in neighbouring ones."""
+    """Bounds of size levels such that two similar sets lie in the same level or in neighbouring ones.
+
+    Wide levels mean more keys in each, narrow ones more sets with keys in two; LEVEL_STEPS is about the best for both.
+    """
     bounds = [1]
     while bounds[-1] < 1 << 40:
-        bounds.append(max(bounds[-1] + 1, -(-bounds[-1] * 100 // percent)))
+        bounds.append(max(bounds[-1] + 1, -(-bounds[-1] * 100**LEVEL_STEPS // percent**LEVEL_STEPS)))
     return np.array(bounds, np.int64)
 
 
-def class_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(set number, key)`` for sets given one after the other in ``tokens``, each without repeats.
+def class_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int, wanted: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """``(set number, key)`` for the ``wanted`` sets, given one after the other in ``tokens``, each without repeats.
+
+    A set gets keys in its own size level, and in the next one if similar sets can be that large.
 
     With at most ``d`` differing tokens and ``d + s`` classes, two similar sets
     agree in ``s`` classes at least. The strongest of those, by number of tokens, is
@@ -75,7 +82,8 @@ def class_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.
         level = own_level + step
         differing = (100 - percent) * 2 * (bounds[level + 1] - 1) // (100 + percent)
         spare = 2 + differing // 8
-        classes = np.where((differing > 0) & (sizes > 0), differing + spare, 0)
+        reached = wanted & (sizes > 0) & (100 * sizes >= percent * bounds[level] * step)
+        classes = np.where((differing > 0) & reached, differing + spare, 0)
         first = np.cumsum(classes) - classes
         used = classes[owners] > 0
         token, owner = mix(tokens[used] + np.uint64(0x9E3779B97F4A7C15)), owners[used]
@@ -101,9 +109,11 @@ def as_lists(values: np.ndarray, sizes: np.ndarray) -> pd.Series:
     return pd.Series([values[end - size:end] for size, end in zip(sizes, ends)], dtype=object)
 
 
-def key_lists(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> pd.Series:
-    """The keys of each set as one array of signed 64-bit integers."""
-    owner, keys = class_keys(tokens, sizes, percent)
+def key_lists(nodes: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, percent: int) -> pd.Series:
+    """The keys of each set as one array of signed 64-bit integers; none for a set whose node came before."""
+    new = np.zeros(len(sizes), bool)
+    new[np.unique(nodes, return_index=True)[1]] = True
+    owner, keys = class_keys(tokens, sizes, percent, new)
     return as_lists(keys[np.argsort(owner, kind="stable")].view(np.int64), np.bincount(owner, minlength=len(sizes)))
 
 
@@ -143,7 +153,10 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def clusters(keyed: DataFrame) -> DataFrame:
-    """``node`` and ``cluster`` for sets, given as ``node`` and an array of ``keys``, that share a key with another set."""
+    """``node`` and ``cluster`` for sets, given as ``node`` and an array of ``keys``, that share a key with another set.
+
+    Rows may repeat a node, with or without its keys.
+    """
     keys = keyed.select("node", F.explode("keys").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").select("key", "hub")
     edges = keys.join(hubs, "key").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
