@@ -113,7 +113,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     repeat an id and text count as one document.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    docs = docs.select("doc_id", "text")
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -124,14 +124,15 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64").array[owners], "text_hash": rows["text_hash"].to_numpy()[owners], "line": numbers,
                                     "node": nodes, "keys": key_lists(nodes, tokens, sizes, percent)})
 
-    lines = docs.mapInPandas(describe, "doc_id long, text_hash long, line int, node long, keys array<long>").checkpoint()
+    lines = docs.withColumn("text_hash", F.xxhash64("text")).mapInPandas(describe, "doc_id long, text_hash long, line int, node long, keys array<long>").checkpoint()
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "line")
     firsts = lines.groupBy("node").agg(F.min(place).alias("first"))
     together = clusters(lines.select("node", "keys"))
     wanted = firsts.select("node", "first").join(together, "node").select("first.doc_id", "first.text_hash", F.struct("first.line", "cluster").alias("item"))
     wanted = wanted.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.array_sort(F.collect_list("item")).alias("items"))
-    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
-    texts = texts.select("doc_id", "text_hash", "text", F.col("items.line").alias("lines"), F.col("items.cluster").alias("clusters"))
+    # The same join keys as in drop_repeated_lines, so that a table without more columns is shuffled once for both.
+    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
+    texts = texts.select("doc_id", F.col("_hash").alias("text_hash"), "text", F.col("items.line").alias("lines"), F.col("items.cluster").alias("clusters"))
 
     def tokens_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
