@@ -3,8 +3,8 @@
 Two searches run over every text. Fixed patterns find assignments to a few
 telling names, access keys and long hexadecimal strings. An assignment-aware
 lexer then reads ``name = literal`` pairs in the syntaxes that configuration and
-source files share (``=``, ``:``, ``:=``, ``=>``, quoted or bare names), follows
-constants that a later assignment refers to, and scores each literal by the name
+source files share (``=``, ``:``, ``:=``, ``=>``, quoted or bare names, subscripts,
+typed declarations), follows constants that a later assignment refers to, and scores each literal by the name
 it ends up under. That finds ``db_credentials: "..."`` or ``password = DEFAULT``,
 which no single pattern does.
 
@@ -36,6 +36,8 @@ NAME = re.compile(r"[\w.$-]+")
 TERM = re.compile(r"""\s*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([\w.$/+-]+))""")
 PLUS = re.compile(r"[ \t]*\+[ \t]*(?=[\"'\w$])")
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
+#: What stands between ``name:`` and ``=`` in a typed declaration, text in brackets left out.
+TYPE = re.compile(r"""[ \t]*(?:&[ \t]*(?:'\w+[ \t]+)?(?:mut[ \t]+)?)?["']?[\w.:]*["']?\??(?:[ \t]*\|[ \t]*["']?[\w.:]+["']?)*[ \t]*""")
 PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|changeme|example|placeholder|none|null|true|false|undefined|your.*|\$.*|<.*>)$")
 
 # How strongly one part of a name says that its value is a credential.
@@ -61,12 +63,33 @@ def literal_score(value: str) -> float:
     return min(1.0, 0.4 + 0.2 * kinds) if len(set(value)) >= 5 else 0.0
 
 
-def _target(text: str, at: int) -> str:
-    """The name that ends before position ``at``, blanks and a quote aside, or an empty string."""
-    end = at
+def _before_blanks(text: str, end: int) -> int:
     while end and text[end - 1] in " \t":
         end -= 1
-    if end and text[end - 1] in "\"'":
+    return end
+
+
+def _target(text: str, at: int) -> str:
+    """The name that ends before position ``at``, or an empty string.
+
+    Blanks, a quote and the mark of an optional field aside, it is a word. Of a
+    subscript it is the quoted key, or else the word before the brackets.
+    """
+    end = _before_blanks(text, at)
+    if end and text[end - 1] == "?":
+        end -= 1
+    if end and text[end - 1] == "]":
+        end = _before_blanks(text, end - 1)
+        if end and text[end - 1] in "\"'`":
+            start = text.rfind(text[end - 1], 0, end - 1) + 1
+            bracket = _before_blanks(text, start - 1) if start else 0
+            return text[start:end - 1] if bracket and text[bracket - 1] == "[" and "\n" not in text[start:end] else ""
+        while end and (text[end - 1].isalnum() or text[end - 1] == "_"):
+            end -= 1
+        if not end or text[end - 1] != "[":
+            return ""
+        end -= 1
+    elif end and text[end - 1] in "\"'":
         end -= 1
     start = end
     while start and (text[start - 1].isalnum() or text[start - 1] in "_.$-"):
@@ -74,6 +97,17 @@ def _target(text: str, at: int) -> str:
     return text[start:end]
 
 
+def _is_type(part: str) -> bool:
+    """Whether ``part`` can be a type annotation, such as ``str | None``, ``Map<string, string>`` or ``&'static str``."""
+    depth, outside = 0, []
+    for c in part:
+        depth -= c in ")]>"
+        if not depth and c not in "()[]<>":
+            outside.append(c)
+        depth += c in "([<"
+    return not depth and TYPE.fullmatch("".join(outside)) is not None
+
+
 def named_literals(text: str) -> list[tuple[str, str, list[tuple[int, int]]]]:
     """``(name, value, spans)`` of every assignment, references to earlier constants resolved.
 
@@ -81,9 +115,15 @@ def named_literals(text: str) -> list[tuple[str, str, list[tuple[int, int]]]]:
     those of the literals it was written as, wherever they stand.
     """
     constants: dict[str, tuple[str, list[tuple[int, int]]]] = {}
-    found = []
+    found, before = [], None
     for separator in SEPARATOR.finditer(text):
         name = _target(text, separator.start())
+        if separator[0] == "=" and before and before[0] == ":" and _is_type(text[before.end():separator.start()]):
+            # "note: password = ..." looks like a typed declaration too, so the more telling name counts.
+            declared = _target(text, before.start())
+            if declared and name_score(declared) >= name_score(name):
+                name = declared
+        before = separator
         if not name or name[0].isdigit():
             continue
         at, value, spans = separator.end(), "", []

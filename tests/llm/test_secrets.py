@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -39,6 +40,22 @@ def test_names_and_constants():
     assert secret_spans("credentials = 'changeme'") == []
 
 
+@pytest.mark.parametrize("target", [
+    'config["password"]', "os.environ['DB_PASSWORD']", 'config["db"][ "password" ]', "password[]", "password: str", "password: Optional[str]",
+    "private password?: string", "val password: String?", "const PASSWORD: &'static str", "password: str | None", "let password: Map<string, string>",
+    'config["password"]: str', "note: password"])
+def test_subscripts_and_typed_names(target):
+    text = f'{target} = "hunter2-Zq91x!"'
+    start = text.index("hunter2")
+    assert any(s <= start and e >= start + 13 for _, s, e in secret_spans(text))
+    assert secret_spans(text.replace("password", "colour").replace("PASSWORD", "COLOUR")) == []
+
+
+def test_types_are_no_constants():
+    assert secret_spans("colour: str = 'hunter3-Zq91x'\npassphrase: str\n") == []
+    assert secret_spans("f(password: str, colour='hunter3-Zq91x')") == []
+
+
 def test_odd_rows(spark):
     long = "word " * 200_000 + "token = abcdefgh12"
     rows = [(1, None, "x"), (2, "", "x"), (3, long, None), (3, long, None)]
