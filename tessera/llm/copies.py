@@ -78,11 +78,12 @@ def linked_sets(sets: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 
 def copy_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id`` of every document.
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``component`` of every document.
 
     Two documents are linked when their sets' Jaccard similarity is ``percent`` or
-    more; ``component_id`` is the smallest id reachable by links. A null or empty text has
-    an empty set and is linked with nothing. Repeated rows are linked like any
+    more; ``component_id`` is the smallest id reachable by links, and ``component`` tells groups
+    apart whatever their ids. A null or empty text has an empty set, is linked with
+    nothing and has no ``component``. Repeated rows are linked like any
     equal texts, a null id never names a group unless all of it have none, an empty
     table stays empty, and other columns are left out.
     """
@@ -116,10 +117,10 @@ def copy_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     ids = described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
     named = ids.join(linked, "node", "left").select("node", "least", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    names = named.join(least, "component").select("node", "component_id")
+    names = named.join(least, "component").select("node", "component", "component_id")
     rows = described.drop("keys").join(names, "node", "left")
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return rows.select("doc_id", "text_hash", "n_shingles", own.alias("component_id"))
+    return rows.select("doc_id", "text_hash", "n_shingles", own.alias("component_id"), "component")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,11 +129,18 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of every group of near copies: the one with the smallest id.
+    """``docs`` with one document of every group of near copies: the one with the smallest id, nulls last, then text hash.
 
-    Rows that repeat that id and text stay with it. Documents without words all stay.
+    Of rows that repeat its id and text one stays. Documents without words all stay.
     """
-    groups = copy_groups(docs, n, percent).where((F.col("n_shingles") > 0) & ~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    gone = groups.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    left = docs.join(gone, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left_anti")
-    return left
+    groups = copy_groups(docs, n, percent).where("component is not null").groupBy("component", "doc_id", "text_hash").count().checkpoint()
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    firsts = groups.groupBy("component").agg(F.min(place).alias("first"))
+    judged = groups.join(firsts, "component").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "count", (place == F.col("first")).alias("stays"))
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
+    gone = judged.where("not stays")
+    repeated = judged.where("stays and count > 1").select("_id", "_hash").checkpoint()
+    if repeated.isEmpty():
+        return docs.join(gone, same, "left_anti")
+    once = docs.join(repeated, same).dropDuplicates(["_id", "_hash"]).select(*(docs[c] for c in docs.columns))
+    return docs.join(gone.select("_id", "_hash").unionByName(repeated), same, "left_anti").unionByName(once)
