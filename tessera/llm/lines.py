@@ -1,6 +1,7 @@
 """Removing lines that repeat an earlier one, exactly or nearly, across a corpus.
 
-A line is the set of its words. Equal sets are merged first, and shared keys
+A line is the set of its words, a short one that of its words with their places, so
+that it repeats only lines with the same words in the same order. Equal sets are merged first, and shared keys
 bring together the sets that can be similar. Within such a group the join orders
 each set's words by rarity and compares only lines that share one of their
 rarest words (prefix filter), whose sizes allow the similarity (length filter)
@@ -17,11 +18,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.sets import as_lists, clusters, key_lists, search_clusters, set_hash, word_hashes
+from tessera.llm.sets import as_lists, clusters, key_lists, mix, search_clusters, set_hash, word_hashes
 from tessera.sources.tables import read_table
 from tessera.storage import ensure_checkpoint_dir
 
-#: Shorter lines, such as headings and list signs, are never removed.
+#: Shorter lines must agree in the order of their words too.
 LEAST_WORDS = 5
 PERCENT = 90
 #: Texts whose lines are hashed together.
@@ -34,7 +35,7 @@ PAIR_TOKENS = 2_000_000
 
 
 def line_sets(texts: list[str | None], wanted: list | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct word hashes of the lines of LEAST_WORDS words or more, their numbers, and each line's text and number.
+    """Distinct word hashes of the lines with text, their numbers, and each line's text and number.
 
     ``wanted`` may list the line numbers to take from each text; lines come in their
     order in the text.
@@ -43,7 +44,9 @@ def line_sets(texts: list[str | None], wanted: list | None = None) -> tuple[np.n
     for owner, text in enumerate(texts):
         words, line = word_hashes(text)
         sizes = np.bincount(line)
-        kept = sizes >= LEAST_WORDS
+        place = np.arange(len(line)) - (np.cumsum(sizes) - sizes)[line]
+        words = np.where(sizes[line] < LEAST_WORDS, mix(words + place.astype(np.uint64) + np.uint64(1)), words)
+        kept = sizes > 0
         if wanted is not None:
             kept &= np.isin(np.arange(len(sizes)), wanted[owner])
         numbers = np.flatnonzero(kept)
@@ -153,7 +156,7 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, output: str = "removed_lines") -> DataFrame:
     """``docs`` without their repeated lines, and the number of lines that went, null texts as they are.
 
-    A text that loses all lines is empty. Lines below LEAST_WORDS words stay, an
+    A text that loses all lines is empty. Lines without words stay, an
     empty table stays empty, and a column already named ``output`` is replaced.
     """
     gone = repeated_lines(docs, percent).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("lines").alias("_lines"))

@@ -13,11 +13,11 @@ def plain(rows, percent=90):
     for doc, text in sorted(rows):
         kept = []
         for line in text.split("\n"):
-            words = set(line.lower().split())
-            compared = len(line.split()) >= 5
-            if not compared or not any(100 * len(words & s) >= percent * len(words | s) for s in seen):
+            words = line.lower().split()
+            words = set(words if len(words) >= 5 else enumerate(words))
+            if not words or not any(100 * len(words & s) >= percent * len(words | s) for s in seen):
                 kept.append(line)
-            if compared:
+            if words:
                 seen.append(words)
         out[doc] = "\n".join(kept)
     return out
@@ -49,3 +49,10 @@ def test_odd_rows(spark):
     rows = [(2, line), (1, line), (1, line), (None, line + "\nshort"), (None, None), (3, ""), (4, long), (5, long + " x\n\n")]
     found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.text or "") for r in found) == sorted([(2, ""), (1, line), (1, line), (0, "short"), (0, ""), (3, ""), (4, long), (5, "\n")])
+
+
+def test_short_lines_and_lines_without_blanks(spark):
+    chinese = "本网站的所有内容均受版权保护，未经许可不得转载。"
+    rows = [(1, f"All rights reserved.\n{chinese}\ndog bites man\n\n"), (2, f"{chinese}\nman bites dog\nall rights  reserved.\n\nnew")]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in found} == {1: (rows[0][1], 0), 2: ("man bites dog\n\nnew", 2)}
