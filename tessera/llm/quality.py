@@ -38,8 +38,11 @@ LEAST_ROWS = 100
 LIMIT = 36.0
 #: Fitted groups are broadcast up to this number, about 200 bytes each, and joined by a shuffle beyond.
 BROADCAST_GROUPS = 50_000
-#: Spread that each transformed statistic is granted in any group, so that uniform groups don't reject small changes.
-GRANTED = (0.1, 0.5, 0.2, 0.2)
+#: Least spread of each transformed statistic, so that uniform groups don't reject small changes. For the roots of the two shares of
+#: repeats it is small enough that half the lines, or two fifths of the words, are too many by themselves.
+GRANTED = (0.1, 0.5, 0.1, 0.09)
+#: The nearest CORE of normal data in 4 dimensions has this part of the whole's variance.
+CORE_VARIANCE = 0.673
 
 
 def text_statistics(text: str | None) -> tuple[int, ...]:
@@ -84,7 +87,7 @@ def _inverse(moments: pd.Series) -> pd.Series:
     def one(values) -> np.ndarray:
         count, sums, products = values[0], np.array(values[1:1 + p]), np.array(values[1 + p:]).reshape(p, p)
         mean = sums / count
-        return np.linalg.inv(products / count - np.outer(mean, mean) + np.diag(np.square(GRANTED))).ravel()
+        return np.linalg.inv((products / count - np.outer(mean, mean)) / CORE_VARIANCE + np.diag(np.square(GRANTED))).ravel()
 
     return moments.map(one)
 

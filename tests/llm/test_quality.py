@@ -36,3 +36,21 @@ def test_outliers_go_and_odd_rows_stay_defined(spark):
     assert {i for i, r in out.items() if not r.quality.kept} == {900, 901, 902, 905}
     assert not out[900].quality.base_failed and out[902].quality.base_failed and out[903].quality.distance is None
     assert judge_quality(df.limit(0)).count() == 0
+
+
+def test_each_statistic_rejects_alone(spark):
+    rng = random.Random(2)
+    words = lambda n, letters=5: ["".join(rng.choices("abcdefghijklmnop", k=letters)) for _ in range(n)]
+    lines = lambda n, letters=5: [" ".join(words(10, letters)) for _ in range(n)]
+    phrase = words(22)
+    poor = {
+        900: "\n".join(lines(10, 15)),
+        901: "\n".join(lines(10)).replace("a", "#"),
+        902: "\n".join(f"yes\n{line}" for line in lines(10)),
+        903: "\n".join([" ".join(phrase + words(5) + phrase), *lines(5)]),
+    }
+    one_line = lines(10)
+    rows = [*((i, "\n".join(lines(10))) for i in range(300)), *poor.items(), (904, "\n".join([*one_line, one_line[0]]))]
+    out = {r.doc_id: r.quality for r in judge_quality(spark.createDataFrame([(*r, "en", "web") for r in rows], "doc_id long, text string, lang string, source string")).collect()}
+    assert not any(q.base_failed for q in out.values())
+    assert {i for i, q in out.items() if not q.kept} == set(poor)
