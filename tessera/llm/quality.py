@@ -32,7 +32,7 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 #: Share of a group's rows that the estimate rests on.
 CORE = 0.75
 STEPS = 3
-#: Groups with fewer rows are judged with their language's other small groups; below it even then, nothing is rejected.
+#: Groups with fewer rows are judged by all rows of their language, and small languages by all rows; below it even then, nothing is rejected.
 LEAST_ROWS = 100
 #: Squared distance beyond which a text goes: 4 statistics, chance below one in a million for normal data.
 LIMIT = 36.0
@@ -124,7 +124,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``text``, ``lang`` and ``source``. A null or empty text has
     no words and fails; null languages and sources form groups of their own; a
-    text whose group is too small to judge has a null distance and stays.
+    text has a null distance and stays if there are too few rows in all to judge it.
     Repeated rows are judged alike, an empty table stays empty, and a column
     already named ``quality`` is replaced.
     """
@@ -133,9 +133,14 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     own = F.to_json(F.array("lang", "source"))
     narrow = docs.select(_statistics("text").alias("s"), own.alias("own"), F.to_json(F.array("lang")).alias("shared"))
     narrow = narrow.where(~failed).select("own", "shared", "s.*").select("own", "shared", F.array(*_features()).alias("x")).checkpoint()
-    sizes = narrow.groupBy("own", "shared").count()
-    cells = sizes.select("own", F.when(F.col("count") >= LEAST_ROWS, F.col("own")).otherwise(F.col("shared")).alias("cell")).checkpoint()
-    fits = cells.join(fit_groups(narrow.join(cells, "own").select("cell", "x")), "cell").select("own", "centre", "inverse").checkpoint()
+    sizes = narrow.groupBy("own", "shared").count().checkpoint()
+    languages = sizes.groupBy("shared").agg(F.sum("count").alias("in_language"))
+    everything = F.lit("[]")
+    cell = F.when(F.col("count") >= LEAST_ROWS, F.col("own")).when(F.col("in_language") >= LEAST_ROWS, F.col("shared")).otherwise(everything)
+    cells = sizes.join(languages, "shared").select("own", cell.alias("cell")).checkpoint()
+    # A group's rows count for its own estimate and for the wider ones that small groups need.
+    serves = sizes.select("own", F.explode(F.array("own", "shared", everything)).alias("cell")).join(cells.select("cell").distinct(), "cell").checkpoint()
+    fits = cells.join(fit_groups(narrow.join(serves, "own").select("cell", "x")), "cell").select("own", "centre", "inverse").checkpoint()
     if fits.count() <= BROADCAST_GROUPS:
         fits = F.broadcast(fits)
     # The rows travel as one struct, so that no column of theirs can clash with the names used here.

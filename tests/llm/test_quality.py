@@ -34,10 +34,21 @@ def test_outliers_go_and_odd_rows_stay_defined(spark):
     out = {r.doc_id: r for r in judge_quality(df).collect()}
     assert len(out) == len(rows) and out[0].own == 1
     assert {i for i, r in out.items() if not r.quality.kept} == {900, 901, 902, 905}
-    assert not out[900].quality.base_failed and out[902].quality.base_failed and out[903].quality.distance is None
+    assert not out[900].quality.base_failed and out[902].quality.base_failed and out[903].quality.distance is not None
+    few = judge_quality(df.where("doc_id in (0, 1, 900)")).collect()
+    assert all(r.quality.kept and r.quality.distance is None for r in few)
     assert judge_quality(df.limit(0)).count() == 0
 
 
+def test_small_groups_are_judged_by_wider_ones(spark):
+    rng = random.Random(3)
+    text = lambda sign="": " ".join("".join(rng.choices("abcdefghijklmnop", k=5)) + sign for _ in range(80))
+    rows = [(i, text(), "en", "web") for i in range(200)]
+    rows += [(900, text("###"), "en", "rare"), (901, text(), "en", "rare"), (902, text("###"), "is", "web"), (903, text(), "is", "web")]
+    out = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in out if not r.quality.kept} == {900, 902}
+
+
 def test_each_statistic_rejects_alone(spark):
     rng = random.Random(2)
     words = lambda n, letters=5: ["".join(rng.choices("abcdefghijklmnop", k=letters)) for _ in range(n)]
