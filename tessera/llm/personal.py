@@ -205,9 +205,13 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _of_kind(spans: str, kind: str) -> Column:
+    return F.filter(spans, lambda s: s["kind"] == kind)
+
+
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data per document: counts and a digest of the fixed forms, and the spans of every find."""
     found = find_personal_data(read_table(spark, tables_dir, "documents"))
     base = F.filter("spans", lambda s: ~s["kind"].startswith("likely_"))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    counts = [F.size(_of_kind("spans", kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import time
 
-from tessera.llm.personal import find_personal_data, fixed_spans, passes_luhn, score_patterns
+from tessera.llm.personal import document_personal_data, find_personal_data, fixed_spans, passes_luhn, score_patterns
+from tests.compare import data_dir
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -94,3 +96,17 @@ def test_scores_match_plain_rounds(spark):
     expected = {pk: s for pk, s in scores.items() if s > 0}
     assert set(found) == set(expected)
     assert all(abs(found[pk] - s) < 1e-6 for pk, s in expected.items())
+
+
+def test_document_report_counts_and_digests_fixed_forms(spark):
+    root = data_dir("odd")
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
+    found = document_personal_data(spark, root).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        spans = plain_spans(texts[r.doc_id] or "")
+        kinds = [kind for kind, _, _ in spans]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [kinds.count(kind) for kind in PLAIN]
+        joined = ",".join(f"{k}:{s}:{e}" for k, s, e in spans)
+        assert r.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+        assert ",".join(s for s in r.spans.split(",") if not s.startswith("likely")) == joined
