@@ -28,6 +28,18 @@ def whole_number(text: Column | str) -> Column:
     return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
 
 
+def signed_int(text: Column | str) -> Column:
+    """A string of ASCII digits with an optional sign as an int, else null (overflow included)."""
+    t = _col(text)
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+
+
+def money(text: Column | str) -> Column:
+    """A decimal string rounded half up to cents, exactly; null if it is no finite number or too large."""
+    t = _col(text)
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(18,2)"))
+
+
 def trip_time(text: Column | str) -> Column:
     """A ``yyyy-MM-dd HH:mm:ss`` string as a timestamp; null if missing or invalid."""
     return F.try_to_timestamp(_col(text), F.lit(TRIP_TIME_FORMAT))

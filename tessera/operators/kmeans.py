@@ -7,7 +7,7 @@ and a partially aggregated group-by on the cluster id brings back k rows of
 sums. Only those k rows reach the driver, which compares them with the
 previous centers and decides whether to go on. Numeric points, a filtered
 scan, are persisted for the loop and a lost executor rereads its part of the
-source; mixed records, the end of the TF-IDF chain, are checkpointed.
+source; mixed records, the end of the TF-IDF chain, come checkpointed.
 
 Numeric points are ``(point_id, label, features ARRAY<DOUBLE>)``. Mixed records
 are TF-IDF cells ``(term, doc, category, doc_no, tfidf)``.
@@ -24,8 +24,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.storage import ensure_checkpoint_dir
-
 # Seed string prefix and defaults of the clustering jobs.
 DEFAULT_SEED = 42
 DEFAULT_TOL = 1e-9
@@ -92,7 +90,9 @@ def squared_distance(features: Column, center: list[float]) -> Column:
 
 
 def least_of(columns: list[Column]) -> Column:
-    """The smallest of one or more columns, nulls aside."""
+    """The smallest of the columns, nulls aside; null without any."""
+    if not columns:
+        return F.lit(None).cast("double")
     return F.least(*columns) if len(columns) > 1 else columns[0]
 
 
@@ -101,8 +101,15 @@ def nearest(distances: list[Column]) -> Column:
     return least_of([F.struct(d.alias("d"), F.lit(i + 1).alias("c")) for i, d in enumerate(distances)])
 
 
+def unassigned(df: DataFrame, measure: str) -> DataFrame:
+    """``df`` when there are no centers, which only an empty table has: a null cluster and ``measure``."""
+    return df.withColumns({"cluster": F.lit(None).cast("int"), measure: F.lit(None).cast("double")})
+
+
 def kmeans_assign(points: DataFrame, centers: list[list[float]]) -> DataFrame:
     """Adds ``cluster`` (1-based) and ``distance`` to the nearest center, Euclidean."""
+    if not centers:
+        return unassigned(points, "distance")
     best = nearest([F.sqrt(squared_distance(F.col("features"), c)) for c in centers])
     return points.withColumn("_best", best).withColumns(
         {"cluster": F.col("_best.c").cast("int"), "distance": F.col("_best.d")}
@@ -121,6 +128,8 @@ def kmeans_update(assigned: DataFrame, centers: list[list[float]], truncate_dims
     A center is its members' mean; dimensions in ``truncate_dims`` keep only
     the integer part of the mean; a cluster without members keeps its center.
     """
+    if not centers:
+        return []
     dims = len(centers[0])
     rows = {r["cluster"]: r for r in cluster_means(assigned, dims).collect()}
     out = []
@@ -154,7 +163,7 @@ def kmeans_fit(points: DataFrame, k: int = 3, max_iter: int = 20, tol: float = D
             updated = kmeans_update(kmeans_assign(data, centers), centers, truncate_dims)
             new = [c for _, c in updated]
             sizes = [n for n, _ in updated]
-            shift = max(abs(a - b) for old, cur in zip(centers, new) for a, b in zip(old, cur))
+            shift = max((abs(a - b) for old, cur in zip(centers, new) for a, b in zip(old, cur)), default=0.0)
             centers = new
             if shift <= tol:
                 break
@@ -179,6 +188,8 @@ def cosine_assign(points: DataFrame, centers: list[list[float]]) -> DataFrame:
     The similarity is null when either vector has zero norm; the best non-null
     similarity wins, ties to the lowest cluster; both are null when all are null.
     """
+    if not centers:
+        return unassigned(points, "similarity")
     f = F.col("features")
     dims = len(centers[0])
     norm = F.sqrt(sum((F.pow(f[i], F.lit(2.0)) for i in range(1, dims)), F.pow(f[0], F.lit(2.0))))
@@ -233,6 +244,8 @@ def mixed_distance(protos: list[Prototype], penalize: str = "match") -> list[Col
 
 def mixed_assign(records: DataFrame, protos: list[Prototype], penalize: str = "match") -> DataFrame:
     """Adds ``cluster`` and ``distance`` of the nearest prototype, ties to the lowest number."""
+    if not protos:
+        return unassigned(records, "distance")
     best = nearest(mixed_distance(protos, penalize))
     return records.withColumn("_best", best).withColumns(
         {"cluster": F.col("_best.c").cast("int"), "distance": F.col("_best.d")}
@@ -297,31 +310,24 @@ def mixed_fit(records: DataFrame, k: int = 5, max_iter: int = 10, tol: float = D
     Categorical parts must be equal and the weight must move by at most ``tol``.
     With the inverted ``'match'`` distance the loop need not converge.
 
-    The records are usually the end of a long chain of shuffles, so they are
-    checkpointed to the session's shared checkpoint folder before the loop: a
-    lost executor then rereads its part of the checkpoint instead of rerunning
-    the chain, and every round plans against a short lineage.
+    Every round reads all records, so pass stored ones: a table, or the
+    checkpointed end of a longer chain.
     """
-    ensure_checkpoint_dir(records.sparkSession)
-    data = records.checkpoint(eager=True)
-    try:
-        protos = mixed_seeds(data, k, seed)
-        sizes = [0] * len(protos)
-        rounds = 0
-        for rounds in range(1, max_iter + 1):
-            updated = mixed_update(mixed_assign(data, protos, penalize), protos)
-            new = [p for _, p in updated]
-            sizes = [n for n, _ in updated]
-            same = all(
-                a.term == b.term and a.category == b.category and a.doc_no == b.doc_no and abs(a.tfidf - b.tfidf) <= tol
-                for a, b in zip(protos, new)
-            )
-            protos = new
-            if same:
-                break
-        return MixedModel(protos, sizes, rounds)
-    finally:
-        data.unpersist()
+    protos = mixed_seeds(records, k, seed)
+    sizes = [0] * len(protos)
+    rounds = 0
+    for rounds in range(1, max_iter + 1):
+        updated = mixed_update(mixed_assign(records, protos, penalize), protos)
+        new = [p for _, p in updated]
+        sizes = [n for n, _ in updated]
+        same = all(
+            a.term == b.term and a.category == b.category and a.doc_no == b.doc_no and abs(a.tfidf - b.tfidf) <= tol
+            for a, b in zip(protos, new)
+        )
+        protos = new
+        if same:
+            break
+    return MixedModel(protos, sizes, rounds)
 
 
 def prototypes_frame(spark: SparkSession, protos: list[Prototype], sizes: list[int] | None = None) -> DataFrame:

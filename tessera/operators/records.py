@@ -14,7 +14,7 @@ once, and adaptive execution splits a skewed partition of the raw side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,6 +86,28 @@ def apply_increments(table: DataFrame, deltas: DataFrame, key: str, column: str,
     return joined.select(*[updated.alias(c) if c == column else F.col(c) for c in table.columns])
 
 
+def running_balances(table: DataFrame, deltas: DataFrame, key: str, column: str, time: str, delta: str = "delta",
+                     part: str = "hour") -> DataFrame:
+    """Every booking with the balance after it: ``(key, time, change, balance)``.
+
+    A key's increments at one time are one booking, summed first with a map-side
+    partial step. A balance is the table's value plus a prefix sum. One key may hold a
+    large share of all bookings, so its prefix sums are formed in two steps: over
+    the totals of its ``part``s of time, few rows however busy it is, and within
+    each part, which are separate groups. All sums are exact decimals.
+    """
+    changes = deltas.filter(F.col(delta).isNotNull()).groupBy(key, time).agg(F.sum(delta).alias("change"))
+    changes = changes.withColumn("_part", F.date_trunc(part, time))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = changes.groupBy(key, "_part").agg(F.sum("change").alias("_total"))
+    starts = totals.withColumn("_start", F.coalesce(F.sum("_total").over(before), F.lit(0))).join(table.select(key, column), key)
+    within = Window.partitionBy(key, "_part").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    running = changes.withColumn("_running", F.sum("change").over(within)).join(starts, [key, "_part"])
+    kind = table.schema[column].dataType
+    balance = F.col(column) + F.col("_start") + F.col("_running")
+    return running.select(key, time, F.col("change").cast(kind).alias("change"), balance.cast(kind).alias("balance"))
+
+
 def unknown_key_rows(deltas: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Rows of ``deltas`` whose key matches no row of ``table``, all columns unchanged."""
     return deltas.join(table.select(key), key, "left_anti")
@@ -114,6 +136,9 @@ def write_sorted(df: DataFrame, path: str, column: str) -> None:
     key, and Parquet's min/max statistics let an equality lookup skip every
     row group whose range cannot hold the value. A hash of the row
     breaks ties, so a value held by many rows spreads over several files instead of
-    piling into one task.
+    piling into one task. Bloom filters tell values that lie within a row group's
+    range but not in it. Pages are kept short, since within a row group that does
+    hold the value only the pages with it are decoded.
     """
-    df.repartitionByRange(F.col(column), F.xxhash64(*df.columns)).sortWithinPartitions(column).write.parquet(path)
+    ordered = df.repartitionByRange(F.col(column), F.xxhash64(*df.columns)).sortWithinPartitions(column)
+    ordered.write.option(f"parquet.bloom.filter.enabled#{column}", "true").option("parquet.page.row.count.limit", "1000").parquet(path)

@@ -16,11 +16,13 @@ Relations:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.numbers import finite_double, trip_time
+from tessera.functions.numbers import finite_double, money, signed_int, trip_time
 
 # Number of text fields a feed line is declared with: the wider, green layout.
 TRIP_FIELDS = 22
@@ -33,6 +35,27 @@ YELLOW_POSITION = (10, 11)
 GREEN_POSITION = (8, 9)
 DROPOFF_TIME_FIELD = 3
 
+PICKUP_TIME_FIELD = 2
+PICKUP_POSITION = (6, 7)
+TOTAL_FIELD = 19
+
+
+@dataclass(frozen=True)
+class TripLayout:
+    """Number of fields of a trip kind and where those fields are (0-based) that other kinds have elsewhere."""
+
+    n_fields: int
+    dropoff: tuple[int, int]
+    passengers: int
+    distance: int
+    payment_type: int
+
+
+TRIP_LAYOUTS = {
+    "yellow": TripLayout(20, YELLOW_POSITION, passengers=4, distance=5, payment_type=12),
+    "green": TripLayout(22, GREEN_POSITION, passengers=10, distance=11, payment_type=20),
+}
+
 # Side of the square grid cells used to turn the box test into an equi-join.
 DEFAULT_CELL_DEGREES = 0.01
 
@@ -72,6 +95,69 @@ def normalize_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def _by_layout(field) -> Column:
+    """The text field that ``field`` picks from the layout of a row's own kind; null for other kinds."""
+    value = F.lit(None).cast("string")
+    for kind, layout in TRIP_LAYOUTS.items():
+        value = F.when(F.col("kind") == kind, F.get("fields", F.lit(field(layout)))).otherwise(value)
+    return value
+
+
+def typed_trips(lines: DataFrame) -> DataFrame:
+    """Every feed line ``(file_name, line_no, line)`` with typed columns for both layouts and a ``reason``.
+
+    The reason says why a line is no complete trip and is null for accepted ones:
+    an unknown kind, a wrong number of fields, a time or a position that can't be
+    read, the first that applies. One trailing carriage return is dropped from
+    ``line``. A number that can't be read is null, so nothing fails on a malformed line.
+    """
+    line = F.regexp_replace("line", r"\r\z", "")
+    rows = lines.select("file_name", "line_no", line.alias("line")).withColumn("fields", F.split("line", ",", -1))
+    rows = rows.withColumn("kind", F.get("fields", F.lit(0)))
+    fixed = lambda i: F.get("fields", F.lit(i))
+    rows = rows.select(
+        "file_name", "line_no", "line", "kind", F.size("fields").alias("n_fields"),
+        trip_time(fixed(PICKUP_TIME_FIELD)).alias("pickup_time"), trip_time(fixed(DROPOFF_TIME_FIELD)).alias("dropoff_time"),
+        finite_double(fixed(PICKUP_POSITION[0])).alias("pickup_lon"), finite_double(fixed(PICKUP_POSITION[1])).alias("pickup_lat"),
+        finite_double(_by_layout(lambda x: x.dropoff[0])).alias("dropoff_lon"),
+        finite_double(_by_layout(lambda x: x.dropoff[1])).alias("dropoff_lat"),
+        signed_int(_by_layout(lambda x: x.passengers)).alias("passengers"),
+        finite_double(_by_layout(lambda x: x.distance)).alias("distance"),
+        signed_int(_by_layout(lambda x: x.payment_type)).alias("payment_type"),
+        money(fixed(TOTAL_FIELD)).alias("total"),
+    )
+    known = [F.when(F.col("kind") == kind, F.lit(layout.n_fields)) for kind, layout in TRIP_LAYOUTS.items()]
+    missing = lambda *names: F.greatest(*[F.col(n).isNull() for n in names])
+    reason = (F.when(F.coalesce(*known).isNull(), "unknown kind").when(F.col("n_fields") != F.coalesce(*known), "wrong number of fields")
+              .when(missing("pickup_time", "dropoff_time"), "invalid time")
+              .when(missing("pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat"), "invalid position"))
+    return rows.withColumn("reason", reason)
+
+
+def first_deliveries(lines: DataFrame) -> DataFrame:
+    """The first place of each different ``line`` and how often it came: ``(line, file_name, line_no, n)``.
+
+    A feed sends lines again under new numbers. The minimum has a map-side partial
+    step, so a line sent very often costs one row per partition in the shuffle.
+    """
+    firsts = lines.groupBy("line").agg(F.min(F.struct("file_name", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"))
+    return firsts.select("line", "first.*", "n")
+
+
+def takings(trips: DataFrame) -> DataFrame:
+    """Trips, revenue and median total of typed trips by kind, payment type and hour, with all subtotals.
+
+    ``level`` counts the columns that a row is grouped by, 0 for all trips together.
+    Revenue is an exact decimal sum; the median comes from counts per amount, so no
+    task holds a group's trips.
+    """
+    hours = trips.withColumn("hour", F.date_trunc("hour", "dropoff_time"))
+    grouped = hours.rollup("kind", "payment_type", "hour").agg(
+        (3 - F.bit_count(F.grouping_id())).cast("int").alias("level"), F.count(F.lit(1)).alias("trips"),
+        F.sum("total").alias("revenue"), F.median("total").alias("median_total"))
+    return grouped.select("level", "kind", "payment_type", "hour", "trips", "revenue", "median_total")
+
+
 def bbox_filter(trips: DataFrame, lon_min: float, lon_max: float, lat_min: float, lat_max: float) -> DataFrame:
     """Trips whose drop-off lies in one box, inclusive on all four sides; trips without a position drop out.
 
@@ -99,6 +185,63 @@ def zone_order(vertices: DataFrame) -> DataFrame:
     return seen.groupBy("zone").agg(F.min("row_id").alias("first_seen"))
 
 
+def zones_at(trips: DataFrame, zones: DataFrame, lon: str, lat: str, output: str, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+    """``trips`` with an array of the zones that hold a position, bounds inclusive; empty outside all zones.
+
+    Unlike ``zone_tag`` this keeps one row per trip, so a trip can be tagged at
+    several positions in turn. Zones are keyed by grid cells of about their own
+    size, at most four each, and every cell has one row with all its zones. Each
+    size that occurs is one left join on the cell, against a small table that Spark
+    broadcasts after its size check.
+    """
+    zone_cells, levels = _zone_cells(zones, cell)
+    boxes = F.collect_list(F.struct("zone", "lon_min", "lon_max", "lat_min", "lat_max"))
+    by_cell = zone_cells.groupBy("level", "cx", "cy").agg(boxes.alias("_boxes"))
+    x, y = F.col(quoted(lon)), F.col(quoted(lat))
+    trips = trips.withColumn(output, F.array().cast("array<string>"))
+    for level in levels:
+        size = cell * 2.0 ** level
+        keyed = trips.withColumns({"_cx": F.floor(x / size), "_cy": F.floor(y / size)})
+        boxes = by_cell.filter(F.col("level") == level).select(F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), "_boxes")
+        inside = F.filter(F.coalesce("_boxes", F.array()), lambda b: x.between(b["lon_min"], b["lon_max"]) & y.between(b["lat_min"], b["lat_max"]))
+        trips = keyed.join(boxes, ["_cx", "_cy"], "left").withColumn(
+            output, F.concat(output, F.transform(inside, lambda b: b["zone"]))).drop("_cx", "_cy", "_boxes")
+    return trips
+
+
+def zone_flows(trips: DataFrame, zones: DataFrame, elsewhere: str = "elsewhere") -> DataFrame:
+    """Trips between zones: ``(from_zone, to_zone, n, avg_minutes)``.
+
+    A position in several zones counts in each, one in none as ``elsewhere``.
+    ``avg_minutes`` leaves out trips without both times and is null if none has them.
+    """
+    seconds = F.unix_timestamp("dropoff_time") - F.unix_timestamp("pickup_time")
+    rows = trips.select("pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat", seconds.alias("seconds"))
+    rows = zones_at(rows, zones, "pickup_lon", "pickup_lat", "from_zones")
+    rows = zones_at(rows, zones, "dropoff_lon", "dropoff_lat", "to_zones")
+    named = lambda c: F.explode(F.when(F.size(c) > 0, F.col(c)).otherwise(F.array(F.lit(elsewhere))))
+    pairs = rows.select(named("from_zones").alias("from_zone"), "to_zones", "seconds").select("from_zone", named("to_zones").alias("to_zone"), "seconds")
+    return pairs.groupBy("from_zone", "to_zone").agg(
+        F.count(F.lit(1)).alias("n"), (F.sum("seconds") / F.count("seconds") / 60).alias("avg_minutes"))
+
+
+def _zone_cells(zones: DataFrame, cell: float) -> tuple[DataFrame, list[int]]:
+    """Zones by the grid cells that they touch ``(level, cx, cy, zone, box...)``, and the levels that occur.
+
+    Cells double in size with each level, from ``cell`` up to the zone's own extent,
+    so a zone of any size lists at most four.
+    """
+    extent = F.greatest(F.col("lon_max") - F.col("lon_min"), F.col("lat_max") - F.col("lat_min"))
+    zones = zones.withColumn("level", F.greatest(F.ceil(F.log2(extent / cell)), F.lit(0)).cast("int")).fillna(0, ["level"])
+    levels = sorted(r["level"] for r in zones.select("level").distinct().collect())
+    size = F.lit(cell) * F.pow(F.lit(2.0), F.col("level"))
+    zone_cells = (
+        zones.withColumn("cx", F.explode(F.sequence(F.floor(F.col("lon_min") / size), F.floor(F.col("lon_max") / size))))
+        .withColumn("cy", F.explode(F.sequence(F.floor(F.col("lat_min") / size), F.floor(F.col("lat_max") / size))))
+    )
+    return zone_cells, levels
+
+
 def zone_tag(trips: DataFrame, zones: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
     """One row per (trip, containing zone); bounds are inclusive on all four sides.
 
@@ -110,17 +253,10 @@ def zone_tag(trips: DataFrame, zones: DataFrame, cell: float = DEFAULT_CELL_DEGR
     table; Spark's size estimate broadcasts it, so trips are not shuffled.
     Division and floor are monotonic, so a point inside a box always falls in
     one of the box's cells, borders included. Trips without a position drop out.
-    Cells double in size from ``cell`` up to the zone's own extent, so a zone of any
-    size lists at most four; a trip has one cell for each size that occurs.
+    A trip has one cell for each cell size that occurs.
     """
-    extent = F.greatest(F.col("lon_max") - F.col("lon_min"), F.col("lat_max") - F.col("lat_min"))
-    zones = zones.withColumn("level", F.greatest(F.ceil(F.log2(extent / cell)), F.lit(0)).cast("int")).fillna(0, ["level"])
-    levels = sorted(r["level"] for r in zones.select("level").distinct().collect())
+    zone_cells, levels = _zone_cells(zones, cell)
     size = F.lit(cell) * F.pow(F.lit(2.0), F.col("level"))
-    zone_cells = (
-        zones.withColumn("cx", F.explode(F.sequence(F.floor(F.col("lon_min") / size), F.floor(F.col("lon_max") / size))))
-        .withColumn("cy", F.explode(F.sequence(F.floor(F.col("lat_min") / size), F.floor(F.col("lat_max") / size))))
-    )
     located = trips.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
     located = located.withColumn("level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>"))).withColumns(
         {"cx": F.floor(F.col("lon") / size), "cy": F.floor(F.col("lat") / size)}

@@ -23,7 +23,7 @@ from tessera.sinks.clusters import (
     write_clusters,
 )
 from tessera.sources.tables import read_table
-from tessera.storage import ensure_checkpoint_dir, output_path
+from tessera.storage import ensure_checkpoint_dir, latest_version, new_version, output_path
 
 K_NUMERIC = 3
 K_MIXED = 5
@@ -75,8 +75,8 @@ def numeric_kmeans_centers(spark: SparkSession, root: str, out: str | None = Non
     members = km.kmeans_assign(points, model.centers).select(
         "cluster", "label", F.col("features")[1].alias("x1"), F.col("features")[2].alias("x2")
     )
-    write_clusters(numeric_center_lines(centers), numeric_member_lines(members),
-                   out or output_path(spark, "numeric_kmeans"))
+    with new_version(spark, out, "numeric_kmeans") as path:
+        write_clusters(numeric_center_lines(centers), numeric_member_lines(members), path)
     return centers
 
 
@@ -156,8 +156,8 @@ def mixed_kmeans(spark: SparkSession, root: str, penalize: str = "match", out: s
     model = km.mixed_fit(records, K_MIXED, MIXED_MAX_ITER, penalize=penalize)
     protos = km.prototypes_frame(spark, model.protos, model.sizes)
     members = km.mixed_assign(records, model.protos, penalize)
-    write_clusters(mixed_center_lines(protos), mixed_member_lines(members),
-                   out or output_path(spark, f"mixed_kmeans_{penalize}"))
+    with new_version(spark, out, f"mixed_kmeans_{penalize}") as path:
+        write_clusters(mixed_center_lines(protos), mixed_member_lines(members), path)
     return protos.withColumn("rounds", F.lit(model.rounds))
 
 
@@ -179,7 +179,7 @@ def cluster_output_lines(spark: SparkSession, root: str, out: str | None = None)
     parts = []
     for name in ("numeric", "mixed"):
         for kind in ("centers", "members"):
-            lines = spark.read.text(f"{base}/{name}/{kind}")
+            lines = spark.read.text(f"{latest_version(spark, f'{base}/{name}')}/{kind}")
             parts.append(lines.select(F.lit(f"{name}_{kind}").alias("output"), F.col("value").alias("line")))
     result = parts[0]
     for p in parts[1:]:

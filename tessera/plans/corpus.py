@@ -2,10 +2,10 @@
 
 Each job takes a session and the folder of Parquet tables holding
 ``corpus_files (path, text)`` and ``stop_words (word)``. Jobs with a text
-output write it to ``out`` (by default a new folder under the session's work
-root, see ``tessera.storage``; an existing folder is refused), and return the stored
-result read back as typed columns; the returned DataFrame is therefore exactly
-what a downstream job reading the files sees, and the chain is computed once.
+output write it to ``out`` as a new version that replaces earlier ones (see
+``tessera.storage``), and return the stored result read back as typed columns; the
+returned DataFrame is therefore exactly what a downstream job reading the files
+sees, and the chain is computed once.
 
 The chain, as one lazy plan per job::
 
@@ -25,7 +25,7 @@ from tessera.sinks.text import write_key_value, write_sorted_key_value
 from tessera.sources.corpus import docs_from_table, table_lines
 from tessera.sources.matrix_text import read_fields, read_matrix_text
 from tessera.sources.tables import read_table
-from tessera.storage import output_path
+from tessera.storage import latest_version, new_version, output_path
 
 
 def corpus_docs(spark: SparkSession, root: str) -> DataFrame:
@@ -53,18 +53,14 @@ def corpus_scores(spark: SparkSession, root: str, mode: str = "truncated") -> Da
     return ops.tfidf(filtered_cells(spark, root), mode)
 
 
-def _out(spark: SparkSession, out: str | None, name: str) -> str:
-    return out or output_path(spark, name)
-
-
 # ---------------------------------------------------------------- word counts
 
 
 def word_count(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Whitespace-token counts over all corpus text, written as ``word<TAB>n`` lines."""
-    path = _out(spark, out, "word_count")
-    counts = ops.word_count(read_table(spark, root, "corpus_files"))
-    write_key_value(counts, path, ["word"], "n", "\t")
+    with new_version(spark, out, "word_count") as path:
+        counts = ops.word_count(read_table(spark, root, "corpus_files"))
+        write_key_value(counts, path, ["word"], "n", "\t")
     return read_fields(spark, path, [("word", "string"), ("n", "bigint")], free="word", last_sep="\t")
 
 
@@ -87,8 +83,8 @@ _CELL_FIELDS = [("term", "string"), ("doc", "string"), ("freq", "bigint")]
 
 def term_doc_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The term-document matrix with stop words removed, written as ``term doc freq`` lines."""
-    path = _out(spark, out, "term_doc_counts")
-    write_key_value(corpus_cells(spark, root), path, ["term", "doc"], "freq")
+    with new_version(spark, out, "term_doc_counts") as path:
+        write_key_value(corpus_cells(spark, root), path, ["term", "doc"], "freq")
     return read_fields(spark, path, _CELL_FIELDS, free="doc")
 
 
@@ -104,8 +100,8 @@ def term_doc_counts_all_terms(spark: SparkSession, root: str) -> DataFrame:
 
 def filtered_term_doc_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cells counted at least three times, written as ``term doc freq`` lines."""
-    path = _out(spark, out, "filtered_term_doc_counts")
-    write_key_value(filtered_cells(spark, root), path, ["term", "doc"], "freq")
+    with new_version(spark, out, "filtered_term_doc_counts") as path:
+        write_key_value(filtered_cells(spark, root), path, ["term", "doc"], "freq")
     return read_fields(spark, path, _CELL_FIELDS, free="doc")
 
 
@@ -116,19 +112,19 @@ def term_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def top_terms(spark: SparkSession, root: str, k: int = 10, out: str | None = None) -> DataFrame:
     """The ``k`` most frequent terms, written as ``term<TAB>total`` lines in rank order."""
-    path = _out(spark, out, "top_terms")
-    best = ops.top_terms(ops.term_totals(corpus_cells(spark, root)), k)
-    # At most k rows: one ordered file keeps the rank order on disk.
-    line = F.concat("term", F.lit("\t"), F.col("total").cast("string")).alias("value")
-    best.repartition(1).sortWithinPartitions("rank").select(line).write.text(path)
+    with new_version(spark, out, "top_terms") as path:
+        best = ops.top_terms(ops.term_totals(corpus_cells(spark, root)), k)
+        # At most k rows: one ordered file keeps the rank order on disk.
+        line = F.concat("term", F.lit("\t"), F.col("total").cast("string")).alias("value")
+        best.repartition(1).sortWithinPartitions("rank").select(line).write.text(path)
     back = read_fields(spark, path, [("term", "string"), ("total", "bigint")], last_sep="\t")
     return ops.top_terms(back, k)
 
 
 def matrix_text_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The matrix as ``term doc freq`` lines stored in ascending (term, doc) order."""
-    path = _out(spark, out, "matrix_text_export")
-    write_sorted_key_value(corpus_cells(spark, root), path, ["term", "doc"], "freq")
+    with new_version(spark, out, "matrix_text_export") as path:
+        write_sorted_key_value(corpus_cells(spark, root), path, ["term", "doc"], "freq")
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
@@ -138,9 +134,9 @@ def matrix_text_import(spark: SparkSession, root: str, out: str | None = None) -
     A document path holding a blank splits into more than three fields, so
     its lines are skipped by the reader, as any line of the wrong width is.
     """
-    path = _out(spark, out, "matrix_text_import")
-    matrix_text_export(spark, root, path)
-    return read_matrix_text(spark, path)
+    out = out or output_path(spark, "matrix_text_import")
+    matrix_text_export(spark, root, out)
+    return read_matrix_text(spark, latest_version(spark, out))
 
 
 # ---------------------------------------------------------------- statistics
@@ -148,8 +144,8 @@ def matrix_text_import(spark: SparkSession, root: str, out: str | None = None) -
 
 def doc_lengths(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Length of every document that keeps a cell, written as ``doc doc_len`` lines."""
-    path = _out(spark, out, "doc_lengths")
-    write_key_value(ops.doc_length(filtered_cells(spark, root)), path, ["doc"], "doc_len")
+    with new_version(spark, out, "doc_lengths") as path:
+        write_key_value(ops.doc_length(filtered_cells(spark, root)), path, ["doc"], "doc_len")
     return read_fields(spark, path, [("doc", "string"), ("doc_len", "bigint")], free="doc")
 
 
@@ -167,40 +163,40 @@ def doc_length_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def cells_with_doc_length(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Filtered cells with their document's length: ``term doc freq doc_len`` lines."""
-    path = _out(spark, out, "cells_with_doc_length")
-    cells = ops.join_doc_length(filtered_cells(spark, root))
-    write_key_value(cells, path, ["term", "doc", "freq"], "doc_len")
+    with new_version(spark, out, "cells_with_doc_length") as path:
+        cells = ops.join_doc_length(filtered_cells(spark, root))
+        write_key_value(cells, path, ["term", "doc", "freq"], "doc_len")
     return read_fields(spark, path, _CELL_FIELDS + [("doc_len", "bigint")], free="doc")
 
 
 def doc_frequencies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Documents per term after the cut, written as ``term doc_freq`` lines."""
-    path = _out(spark, out, "doc_frequencies")
-    write_key_value(ops.doc_frequency(filtered_cells(spark, root)), path, ["term"], "doc_freq")
+    with new_version(spark, out, "doc_frequencies") as path:
+        write_key_value(ops.doc_frequency(filtered_cells(spark, root)), path, ["term"], "doc_freq")
     return read_fields(spark, path, [("term", "string"), ("doc_freq", "bigint")])
 
 
 def cells_with_doc_frequency(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Filtered cells with length and document frequency: ``term doc freq doc_len doc_freq`` lines."""
-    path = _out(spark, out, "cells_with_doc_frequency")
-    cells = filtered_cells(spark, root)
-    stats = ops.join_doc_frequency(ops.join_doc_length(cells))
-    write_key_value(stats, path, ["term", "doc", "freq", "doc_len"], "doc_freq")
+    with new_version(spark, out, "cells_with_doc_frequency") as path:
+        cells = filtered_cells(spark, root)
+        stats = ops.join_doc_frequency(ops.join_doc_length(cells))
+        write_key_value(stats, path, ["term", "doc", "freq", "doc_len"], "doc_freq")
     return read_fields(spark, path, _CELL_FIELDS + [("doc_len", "bigint"), ("doc_freq", "bigint")], free="doc")
 
 
 def corpus_size(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Number of documents after the cut, written as one ``file n_docs`` line."""
-    path = _out(spark, out, "corpus_size")
-    size = ops.corpus_size(filtered_cells(spark, root)).withColumn("key", F.lit("file"))
-    write_key_value(size.coalesce(1), path, ["key"], "n_docs")
+    with new_version(spark, out, "corpus_size") as path:
+        size = ops.corpus_size(filtered_cells(spark, root)).withColumn("key", F.lit("file"))
+        write_key_value(size.coalesce(1), path, ["key"], "n_docs")
     return read_fields(spark, path, [("key", "string"), ("n_docs", "bigint")]).select("n_docs")
 
 
 def tfidf_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Truncated TF-IDF of every filtered cell, written as ``term doc tfidf`` lines."""
-    path = _out(spark, out, "tfidf_scores")
-    write_key_value(corpus_scores(spark, root), path, ["term", "doc"], "tfidf")
+    with new_version(spark, out, "tfidf_scores") as path:
+        write_key_value(corpus_scores(spark, root), path, ["term", "doc"], "tfidf")
     return read_fields(spark, path, [("term", "string"), ("doc", "string"), ("tfidf", "double")], free="doc")
 
 
@@ -214,8 +210,8 @@ def tfidf_scores_exact(spark: SparkSession, root: str) -> DataFrame:
 
 def category_sizes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Files per category folder, written as ``category category_docs`` lines."""
-    path = _out(spark, out, "category_sizes")
-    write_key_value(ops.category_sizes(corpus_docs(spark, root)), path, ["category"], "category_docs")
+    with new_version(spark, out, "category_sizes") as path:
+        write_key_value(ops.category_sizes(corpus_docs(spark, root)), path, ["category"], "category_docs")
     return read_fields(spark, path, [("category", "string"), ("category_docs", "bigint")], free="category")
 
 
@@ -227,8 +223,8 @@ def category_averages(spark: SparkSession, root: str, mode: str = "truncated") -
 
 def category_avg_tfidf(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Category averages, written as ``term category avg`` lines."""
-    path = _out(spark, out, "category_avg_tfidf")
-    write_key_value(category_averages(spark, root), path, ["term", "category"], "avg_tfidf")
+    with new_version(spark, out, "category_avg_tfidf") as path:
+        write_key_value(category_averages(spark, root), path, ["term", "category"], "avg_tfidf")
     back = read_fields(spark, path, [("term", "string"), ("category", "string"), ("avg_tfidf", "double")],
                        free="category")
     return back.select("category", "term", "avg_tfidf")
@@ -237,9 +233,9 @@ def category_avg_tfidf(spark: SparkSession, root: str, out: str | None = None) -
 def category_top_terms(spark: SparkSession, root: str, k: int = 5, mode: str = "truncated",
                        out: str | None = None) -> DataFrame:
     """The ``k`` best terms per category, from raw files to a ``category term<TAB>avg`` report."""
-    path = _out(spark, out, "category_top_terms" if mode == "truncated" else f"category_top_terms_{mode}")
-    best = ops.category_top_terms(category_averages(spark, root, mode), k)
-    write_key_value(best, path, ["category", "term"], "avg_tfidf", "\t")
+    with new_version(spark, out, "category_top_terms" if mode == "truncated" else f"category_top_terms_{mode}") as path:
+        best = ops.category_top_terms(category_averages(spark, root, mode), k)
+        write_key_value(best, path, ["category", "term"], "avg_tfidf", "\t")
     back = read_fields(spark, path, [("category", "string"), ("term", "string"), ("avg_tfidf", "double")],
                        free="category", last_sep="\t")
     w = Window.partitionBy("category").orderBy(F.col("avg_tfidf").desc(), F.col("term").asc())

@@ -10,17 +10,16 @@ result is what a later reader of the table sees.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import records as ops
 from tessera.sources.tables import read_table
-from tessera.storage import output_path
+from tessera.storage import new_version
 
 MEMBER_KEY = ["member_id"]
 LOOKUP_AGE = 30
+LOOKUP_ID = 1
 
 
 def members_of(spark: SparkSession, root: str) -> DataFrame:
@@ -32,15 +31,14 @@ def member_table_load(spark: SparkSession, root: str, out: str | None = None) ->
     """Loads customers into a table keyed by id; every row of a repeated id goes to quarantine.
 
     The key is checked before anything is written. Each run then creates the
-    target table from nothing in a new folder (``base/table``, with the
-    declared schema) rather than appending to an existing one, and the
-    quarantine output next to it holds the rows that were kept out, so nothing
-    is silently lost. An existing ``out`` is refused, never deleted.
+    target table from nothing as a new version of ``out`` that replaces the
+    earlier table, with the declared schema. The quarantine output next to it
+    holds the rows that were kept out, so nothing is silently lost.
     """
-    base = out or output_path(spark, "member_table")
     clean, quarantine = ops.split_by_key_uniqueness(members_of(spark, root), MEMBER_KEY)
-    quarantine.write.parquet(f"{base}/quarantine")
-    clean.write.parquet(f"{base}/table")
+    with new_version(spark, out, "member_table") as base:
+        quarantine.write.parquet(f"{base}/quarantine")
+        clean.write.parquet(f"{base}/table")
     return spark.read.schema(ops.MEMBER_SCHEMA).parquet(f"{base}/table")
 
 
@@ -60,26 +58,38 @@ def partitioned_age_lookup(spark: SparkSession, root: str, age: int = LOOKUP_AGE
     Null ages get a folder of their own. The lookup is a partition filter, so
     the scan lists and reads only ``age=<age>``.
     """
-    path = out or output_path(spark, "members_by_age")
-    ops.write_partitioned(members_of(spark, root), path, "age")
+    with new_version(spark, out, "members_by_age") as path:
+        ops.write_partitioned(members_of(spark, root), path, "age")
     table = spark.read.schema(ops.MEMBER_SCHEMA).parquet(path)
     return ops.equality_lookup(table, "age", age).select(*ops.MEMBER_SCHEMA.fieldNames())
 
 
+def member_id_lookup(spark: SparkSession, root: str, member_id: int = LOOKUP_ID, out: str | None = None) -> DataFrame:
+    """All records of one customer id, from a stored copy of the table sorted for lookups by any id."""
+    with new_version(spark, out, "members_by_id") as path:
+        ops.write_sorted(members_of(spark, root), path, "member_id")
+    return ops.equality_lookup(spark.read.schema(ops.MEMBER_SCHEMA).parquet(path), "member_id", member_id)
+
+
+def ledger_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Every booking on every order with the balance after it; bookings on unknown orders are left out."""
+    ledger, deltas = read_table(spark, root, "ledger"), read_table(spark, root, "ledger_deltas")
+    return ops.running_balances(ledger, deltas, "order_id", "total", "created_at")
+
+
 def ledger_increments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Applies all increments to the ledger as a new snapshot; unknown-order increments are set aside.
 
-    Each run writes ``snapshot-<id>`` with the ledger's own schema and an
-    ``unapplied-<id>`` folder of the increments whose order is missing; the
-    input ledger is never modified.
+    Each run writes a new version of ``out`` with a ``snapshot`` of the ledger's own
+    schema and the increments whose order is missing as ``unapplied``; the input
+    ledger is never modified.
     """
-    base = out or output_path(spark, "ledger")
-    run = uuid.uuid4().hex
     ledger = read_table(spark, root, "ledger")
     deltas = read_table(spark, root, "ledger_deltas")
-    ops.unknown_key_rows(deltas, ledger, "order_id").write.parquet(f"{base}/unapplied-{run}")
-    ops.apply_increments(ledger, deltas, "order_id", "total").write.parquet(f"{base}/snapshot-{run}")
-    return spark.read.schema(ledger.schema).parquet(f"{base}/snapshot-{run}")
+    with new_version(spark, out, "ledger") as base:
+        ops.unknown_key_rows(deltas, ledger, "order_id").write.parquet(f"{base}/unapplied")
+        ops.apply_increments(ledger, deltas, "order_id", "total").write.parquet(f"{base}/snapshot")
+    return spark.read.schema(ledger.schema).parquet(f"{base}/snapshot")
 
 
 def unknown_key_deltas(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,17 @@ LEFT JOIN (SELECT order_id, sum(delta) AS delta FROM ledger_deltas WHERE delta I
   ON l.order_id = s.order_id
 """
 
+LEDGER_STATEMENT_SQL = """
+WITH changes AS (
+  SELECT order_id, created_at, sum(delta) AS change FROM ledger_deltas WHERE delta IS NOT NULL GROUP BY 1, 2
+)
+SELECT c.order_id, c.created_at, c.change::DECIMAL(18,2) AS change,
+       (l.total + sum(c.change) OVER (PARTITION BY c.order_id ORDER BY c.created_at))::DECIMAL(18,2) AS balance
+FROM changes c JOIN ledger l USING (order_id)
+"""
+
+MEMBER_ID_LOOKUP_SQL = "SELECT member_id, name, age, phone, address FROM members WHERE member_id = 1"
+
 UNKNOWN_KEY_DELTAS_SQL = """
 SELECT order_id, delta, created_at FROM ledger_deltas
 WHERE order_id NOT IN (SELECT order_id FROM ledger)

@@ -16,11 +16,16 @@ from tessera.operators import trips as ops
 from tessera.sinks.text import write_partitioned_lines
 from tessera.sources.partitioned_text import read_partitioned_lines
 from tessera.sources.tables import read_table
-from tessera.storage import output_path
+from tessera.storage import new_version
 
 HOUR = "1 hour"
 TEN_MINUTES = "10 minutes"
 
+TRIP_TABLE_COLUMNS = [
+    "file_name", "line_no", "kind", "pickup_time", "dropoff_time", "pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat",
+    "passengers", "distance", "payment_type", "total",
+]
+
 
 def pin_utc(spark: SparkSession) -> None:
     """Reads and writes times in UTC for the rest of the session."""
@@ -90,9 +95,9 @@ def surge_alerts_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def surge_alert_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Alerts as ``(zone,(n,start_ms,prev_n))`` lines, one folder per window start."""
-    path = out or output_path(spark, "surge_alert_lines")
-    lines = ops.alert_lines(surge_alerts_batch(spark, root))
-    write_partitioned_lines(lines, path, "window_start_ms")
+    with new_version(spark, out, "surge_alert_lines") as path:
+        lines = ops.alert_lines(surge_alerts_batch(spark, root))
+        write_partitioned_lines(lines, path, "window_start_ms")
     back = read_partitioned_lines(spark, path, "window_start_ms")
     return back.select("window_start_ms", F.col("value").alias("line"))
 
@@ -114,25 +119,25 @@ def zone_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_count_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each hour's count in its own folder named by the hour's start in epoch milliseconds."""
-    path = out or output_path(spark, "hourly_count_files")
-    counts = hourly_counts(spark, root).select(
-        F.unix_millis("window_start").alias("window_start_ms"), F.col("n").cast("string").alias("line")
-    )
-    write_partitioned_lines(counts, path, "window_start_ms")
+    with new_version(spark, out, "hourly_count_files") as path:
+        counts = hourly_counts(spark, root).select(
+            F.unix_millis("window_start").alias("window_start_ms"), F.col("n").cast("string").alias("line")
+        )
+        write_partitioned_lines(counts, path, "window_start_ms")
     back = read_partitioned_lines(spark, path, "window_start_ms")
     return back.select("window_start_ms", F.col("value").cast("bigint").alias("n"))
 
 
 def zone_hourly_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Hourly counts of every zone side by side, written as ``zone: count`` lines per hour folder."""
-    path = out or output_path(spark, "zone_hourly_report")
-    names = zone_names(spark, root)
-    report = ops.zone_hourly_report(zone_counts(spark, root, HOUR), names)
-    entries = F.explode(F.array(*[F.struct(F.lit(z).alias("zone"), F.col(ops.quoted(z)).alias("n")) for z in names]))
-    lines = report.select(F.unix_millis("window_start").alias("window_start_ms"), entries.alias("e")).select(
-        "window_start_ms", F.format_string("%s: %d", F.col("e.zone"), F.col("e.n")).alias("line")
-    )
-    write_partitioned_lines(lines, path, "window_start_ms")
+    with new_version(spark, out, "zone_hourly_report") as path:
+        names = zone_names(spark, root)
+        report = ops.zone_hourly_report(zone_counts(spark, root, HOUR), names)
+        entries = F.explode(F.array(*[F.struct(F.lit(z).alias("zone"), F.col(ops.quoted(z)).alias("n")) for z in names]))
+        lines = report.select(F.unix_millis("window_start").alias("window_start_ms"), entries.alias("e")).select(
+            "window_start_ms", F.format_string("%s: %d", F.col("e.zone"), F.col("e.n")).alias("line")
+        )
+        write_partitioned_lines(lines, path, "window_start_ms")
     back = read_partitioned_lines(spark, path, "window_start_ms")
     parsed = back.select(
         F.timestamp_millis("window_start_ms").alias("window_start"),
@@ -142,6 +147,51 @@ def zone_hourly_report(spark: SparkSession, root: str, out: str | None = None) -
     return ops.zone_hourly_report(parsed, names)
 
 
+def _accepted(spark: SparkSession, root: str) -> DataFrame:
+    pin_utc(spark)
+    return ops.typed_trips(_lines(spark, root)).filter(F.col("reason").isNull())
+
+
+def _loaded_trips(firsts: DataFrame) -> DataFrame:
+    return ops.typed_trips(firsts).select(*TRIP_TABLE_COLUMNS)
+
+
+def trip_table_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Loads the feed into one typed table for both layouts, each trip once.
+
+    Three outputs account for every line: ``table``, ``quarantine`` with the lines
+    that are no complete trip and the reason, and ``repeats`` with the places at
+    which a trip was sent again. A new load replaces all three together.
+    """
+    pin_utc(spark)
+    rows = ops.typed_trips(_lines(spark, root)).select("file_name", "line_no", "line", "reason")
+    accepted = rows.filter(F.col("reason").isNull())
+    firsts = ops.first_deliveries(accepted)
+    resent = firsts.filter(F.col("n") > 1).select("line", F.struct("file_name", "line_no").alias("first"))
+    repeats = accepted.join(resent, "line").filter(F.struct("file_name", "line_no") != F.col("first"))
+    with new_version(spark, out, "trip_table") as path:
+        _loaded_trips(firsts).write.parquet(f"{path}/table")
+        rows.filter(F.col("reason").isNotNull()).write.parquet(f"{path}/quarantine")
+        repeats.select("file_name", "line_no", F.col("first.file_name").alias("first_file"),
+                       F.col("first.line_no").alias("first_line_no")).write.parquet(f"{path}/repeats")
+    return spark.read.parquet(f"{path}/table")
+
+
+def trip_takings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The takings of all trips by kind, payment type and hour, with subtotals; the report replaces an earlier one."""
+    report = ops.takings(_loaded_trips(ops.first_deliveries(_accepted(spark, root))))
+    with new_version(spark, out, "trip_takings") as path:
+        report.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def zone_trip_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Trips from zone to zone with their number and mean duration; positions outside all zones are ``elsewhere``."""
+    pin_utc(spark)
+    trips = ops.typed_trips(_lines(spark, root))
+    return ops.zone_flows(trips.dropna(subset=["pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat"]), zones_of(spark, root))
+
+
 def zone_peak_windows(spark: SparkSession, root: str) -> DataFrame:
     """Per zone: total arrivals and the ten-minute window with the most, the earliest on ties."""
     return ops.zone_summary(zone_counts(spark, root, TEN_MINUTES))

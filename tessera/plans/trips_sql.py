@@ -53,6 +53,64 @@ zone_hourly AS (
   FROM tagged WHERE ts IS NOT NULL GROUP BY 1, 2
 )"""
 
+_NUMBER = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
+
+
+def _number(text: str, kind: str = "DOUBLE") -> str:
+    return f"CASE WHEN regexp_full_match({text}, {_NUMBER}) THEN try_cast({text} AS {kind}) END"
+
+
+def _whole(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS INTEGER) END"
+
+
+# Both layouts as typed columns, before any line is left out.
+_TYPED = f"""
+split AS (
+  SELECT file_name, line_no, line, string_split(line, ',') AS f
+  FROM (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS line FROM trip_lines)
+),
+typed AS (
+  SELECT file_name, line_no, line, f[1] AS kind, len(f) AS n_fields,
+         try_strptime(f[3], '%Y-%m-%d %H:%M:%S') AS pickup_time, try_strptime(f[4], '%Y-%m-%d %H:%M:%S') AS dropoff_time,
+         {_number("f[7]")} AS pickup_lon, {_number("f[8]")} AS pickup_lat,
+         CASE f[1] WHEN 'yellow' THEN {_number("f[11]")} WHEN 'green' THEN {_number("f[9]")} END AS dropoff_lon,
+         CASE f[1] WHEN 'yellow' THEN {_number("f[12]")} WHEN 'green' THEN {_number("f[10]")} END AS dropoff_lat,
+         CASE f[1] WHEN 'yellow' THEN {_whole("f[5]")} WHEN 'green' THEN {_whole("f[11]")} END AS passengers,
+         CASE f[1] WHEN 'yellow' THEN {_number("f[6]")} WHEN 'green' THEN {_number("f[12]")} END AS distance,
+         CASE f[1] WHEN 'yellow' THEN {_whole("f[13]")} WHEN 'green' THEN {_whole("f[21]")} END AS payment_type,
+         {_number("f[20]", "DECIMAL(18,2)")} AS total
+  FROM split
+),
+located AS (
+  SELECT * FROM typed WHERE kind IN ('yellow', 'green')
+    AND pickup_lon IS NOT NULL AND pickup_lat IS NOT NULL AND dropoff_lon IS NOT NULL AND dropoff_lat IS NOT NULL
+),
+loaded AS (
+  SELECT * FROM located
+  WHERE n_fields = CASE kind WHEN 'yellow' THEN 20 ELSE 22 END AND pickup_time IS NOT NULL AND dropoff_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY line ORDER BY file_name, line_no) = 1
+)"""
+
+TRIP_TABLE_LOAD_SQL = f"""WITH {_TYPED}
+SELECT file_name, line_no, kind, pickup_time, dropoff_time, pickup_lon, pickup_lat, dropoff_lon, dropoff_lat,
+       passengers, distance, payment_type, total
+FROM loaded"""
+
+TRIP_TAKINGS_SQL = f"""WITH {_TYPED}
+SELECT (3 - bit_count(grouping(kind, payment_type, hour)))::INTEGER AS level, kind, payment_type, hour,
+       count(*)::BIGINT AS trips, sum(total)::DECIMAL(28,2) AS revenue, median(total::DOUBLE) AS median_total
+FROM (SELECT *, date_trunc('hour', dropoff_time) AS hour FROM loaded)
+GROUP BY ROLLUP (kind, payment_type, hour)"""
+
+ZONE_TRIP_FLOWS_SQL = f"""WITH {_TRIPS},{_TYPED}
+SELECT coalesce(a.zone, 'elsewhere') AS from_zone, coalesce(b.zone, 'elsewhere') AS to_zone, count(*)::BIGINT AS n,
+       avg(epoch(dropoff_time - pickup_time) / 60) AS avg_minutes
+FROM located
+LEFT JOIN zones a ON pickup_lon BETWEEN a.lon_min AND a.lon_max AND pickup_lat BETWEEN a.lat_min AND a.lat_max
+LEFT JOIN zones b ON dropoff_lon BETWEEN b.lon_min AND b.lon_max AND dropoff_lat BETWEEN b.lat_min AND b.lat_max
+GROUP BY 1, 2"""
+
 TRIP_CSV_SCAN_SQL = f"WITH {_TRIPS} SELECT file_name, line_no, kind, n_fields, ts, lon, lat FROM trips"
 
 ZONE_BOUNDS_SQL = f"WITH {_TRIPS} SELECT zone, lon_min, lon_max, lat_min, lat_max FROM zones"

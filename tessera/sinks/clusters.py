@@ -40,7 +40,17 @@ def mixed_member_lines(members: DataFrame) -> DataFrame:
     return members.select(F.concat(_tag("|"), record).alias("line"))
 
 
+def document_center_lines(centers: DataFrame) -> DataFrame:
+    """A line ``Cluster_<n>|<TAB>term weight`` per term of each center."""
+    return centers.select(F.concat(_tag("|"), F.concat_ws(" ", "term", F.col("weight").cast("string"))).alias("line"))
+
+
+def document_member_lines(members: DataFrame) -> DataFrame:
+    """A line ``Cluster_<n>|<TAB>doc similarity`` per document."""
+    return members.select(F.concat(_tag("|"), F.concat_ws(" ", "doc", F.col("similarity").cast("string"))).alias("line"))
+
+
 def write_clusters(center_lines: DataFrame, member_lines: DataFrame, path: str) -> None:
-    """Writes ``path/centers`` and ``path/members``, replacing earlier output."""
+    """Writes the new folders ``path/centers`` and ``path/members``."""
     write_lines(center_lines.coalesce(1), f"{path}/centers")
     write_lines(member_lines, f"{path}/members")

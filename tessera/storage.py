@@ -12,8 +12,11 @@ to one machine's disk.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,14 +57,58 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def output_path(spark: SparkSession, name: str) -> str:
-    """A new default output folder for one run of a job.
-
-    Every run gets its own folder, so no job ever removes or replaces an
-    earlier run's output.
-    """
+    """A new default output folder for a job that was given none."""
     return f"{work_root(spark)}/output/{name}-{uuid.uuid4().hex}"
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work root, for state that must not be shared between runs."""
     return f"{work_root(spark)}/runs/{name}-{uuid.uuid4().hex}"
+
+
+# A version's folder, as in ``version=12-3f9c``, and the empty file that marks it as complete.
+VERSION_PATTERN = re.compile(r"version=(\d+)-[0-9a-f]+")
+PUBLISHED = "_PUBLISHED"
+
+
+def _versions(spark: SparkSession, out: str) -> list[tuple[int, str]]:
+    """``(number, path)`` of all versions under ``out``, complete or not, in ascending order."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    paths = [status.getPath() for status in fs.listStatus(root)]
+    found = [(VERSION_PATTERN.fullmatch(path.getName()), path.toString()) for path in paths]
+    return sorted((int(match[1]), path) for match, path in found if match)
+
+
+def _marker(spark: SparkSession, version: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(version, PUBLISHED)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+@contextmanager
+def new_version(spark: SparkSession, out: str | None, name: str) -> Iterator[str]:
+    """A folder for the next version of the output ``out``, which replaces earlier ones for all readers.
+
+    The version is published when the block ends without an error, so a failed or
+    unfinished run never hides the last good result, and several outputs written
+    in one block appear together. Earlier versions stay until their owner deletes
+    them: jobs reading them go on undisturbed. Without ``out``, the output gets a
+    default folder named after the job.
+    """
+    out = (out or output_path(spark, name)).rstrip("/")
+    number = max((number for number, _ in _versions(spark, out)), default=0) + 1
+    version = f"{out}/version={number}-{uuid.uuid4().hex}"
+    yield version
+    fs, marker = _marker(spark, version)
+    fs.create(marker).close()
+
+
+def latest_version(spark: SparkSession, out: str) -> str:
+    """The folder of the latest published version of the output ``out``."""
+    for _, version in reversed(_versions(spark, out)):
+        fs, marker = _marker(spark, version)
+        if fs.exists(marker):
+            return version
+    raise FileNotFoundError(f"{out} holds no published output")
