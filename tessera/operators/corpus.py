@@ -70,6 +70,41 @@ def term_doc_counts(docs: DataFrame, stop: DataFrame | None = None, case_sensiti
     return doc_terms(docs, stop, case_sensitive).groupBy("term", "doc").agg(F.count(F.lit(1)).alias("freq"))
 
 
+def neighbour_pairs(docs: DataFrame) -> DataFrame:
+    """Occurrences of every two neighbouring tokens: ``(first_term, second_term, n)``.
+
+    Tokens are all letter, digit and underscore runs of the lower-cased text.
+    """
+    tokens = docs.select(term_candidates("text").alias("t")).filter(F.size("t") > 1)
+    pairs = F.arrays_zip(F.slice("t", F.lit(1), F.size("t") - 1).alias("a"), F.slice("t", F.lit(2), F.size("t") - 1).alias("b"))
+    pair = tokens.select(F.explode(pairs).alias("p")).select(F.col("p.a").alias("first_term"), F.col("p.b").alias("second_term"))
+    return pair.groupBy("first_term", "second_term").agg(F.count(F.lit(1)).alias("n"))
+
+
+def phrases(pairs: DataFrame, stop: DataFrame, min_count: int = 3, min_score: float = 10.83) -> DataFrame:
+    """Pairs of terms that stand together far more often than chance explains: ``(first_term, second_term, n, score)``.
+
+    The score is the log-likelihood ratio of the pair's two-by-two table: how often
+    the first token is followed by the second, by another, and how often
+    another is followed by each. ``min_score`` 10.83 is a chance of one in a thousand.
+    Rare pairs and those with stop words leave before the joins, after they were
+    counted in the sums.
+    """
+    firsts = pairs.groupBy("first_term").agg(F.sum("n").alias("row"))
+    seconds = pairs.groupBy("second_term").agg(F.sum("n").alias("col"))
+    words = stop.filter(F.col("word").isNotNull())
+    kept = pairs.filter((F.col("n") >= min_count) & is_term("first_term") & is_term("second_term"))
+    for term in ("first_term", "second_term"):
+        kept = kept.join(words.select(F.col("word").alias(term)), term, "left_anti")
+    total = pairs.agg(F.sum("n").alias("total")).scalar()
+    table = kept.join(firsts, "first_term").join(seconds, "second_term").withColumn("total", total)
+    n, row, col, total = (F.col(c).cast("double") for c in ("n", "row", "col", "total"))
+    cells = [(n, row, col), (row - n, row, total - col), (col - n, total - row, col), (total - row - col + n, total - row, total - col)]
+    score = sum((F.when(o > 0, o * F.log(o * total / (r * c))).otherwise(0.0) for o, r, c in cells), F.lit(0.0)) * 2
+    scored = table.withColumn("score", score).filter((n * total > row * col) & (F.col("score") >= min_score))
+    return scored.select("first_term", "second_term", "n", "score")
+
+
 def min_frequency_filter(cells: DataFrame, min_freq: int = DEFAULT_MIN_FREQ) -> DataFrame:
     """Keeps cells counted at least ``min_freq`` times; the test is per cell."""
     return cells.filter(F.col("freq") >= F.lit(min_freq))

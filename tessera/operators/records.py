@@ -14,6 +14,9 @@ once, and adaptive execution splits a skewed partition of the raw side.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,17 +46,13 @@ def unique_key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
 def split_by_key_uniqueness(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """``(clean, quarantine)``: rows whose key occurs once, and every row of a repeated key.
 
-    The clean side needs no join: a group-by keeps any one row per key next to
-    the key's count, and a key counted once has exactly that row. The
-    quarantine side is a semi join with the (usually small) set of repeated
-    keys, which adaptive execution broadcasts when it turns out small.
+    Only keys are counted, so no other column is shuffled for it. The repeated
+    keys are usually few; Spark then broadcasts them after its size check and
+    neither side of the table moves. Rows without a key count as one key's.
     """
-    others = [c for c in df.columns if c not in keys]
-    grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.any_value(F.struct(*others)).alias("_row"))
-    clean = grouped.filter(F.col("_n") == 1).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
-    repeated = grouped.filter(F.col("_n") > 1).select(*keys)
-    quarantine = df.join(repeated, keys, "left_semi")
-    return clean.select(*df.columns), quarantine
+    repeated = unique_key_violations(df, keys).select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return df.join(repeated, same, "left_anti"), df.join(repeated, same, "left_semi")
 
 
 def equality_lookup(df: DataFrame, column: str, value) -> DataFrame:

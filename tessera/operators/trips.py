@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.numbers import finite_double, money, signed_int, trip_time
+from tessera.operators.components import smallest_members
 
 # Number of text fields a feed line is declared with: the wider, green layout.
 TRIP_FIELDS = 22
@@ -209,6 +210,39 @@ def zones_at(trips: DataFrame, zones: DataFrame, lon: str, lat: str, output: str
     return trips
 
 
+def cell_counts(trips: DataFrame, cells_per_degree: int = 1000) -> DataFrame:
+    """Positions per grid cell with their extremes: ``(x, y, n, lon_min, lon_max, lat_min, lat_max)``.
+
+    A cell's number is the position times ``cells_per_degree``, rounded down in exact decimals.
+    """
+    number = lambda c: F.floor(F.col(c).cast("decimal(30,20)") * cells_per_degree).cast("bigint")
+    return trips.groupBy(number("lon").alias("x"), number("lat").alias("y")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("lon").alias("lon_min"), F.max("lon").alias("lon_max"),
+        F.min("lat").alias("lat_min"), F.max("lat").alias("lat_max"))
+
+
+def hotspots(cells: DataFrame, factor: int = 10) -> DataFrame:
+    """Groups of touching cells that each hold at least ``factor`` times the mean of all non-empty cells.
+
+    Cells touch at a side or corner. Returns the fullest cell of each group (ties to the
+    lowest x, then y), its number of cells and positions, and the box around the positions.
+    Only crowded cells, at most one in ``factor``, are linked to their eight neighbours.
+    """
+    mean = cells.agg((F.sum("n") / F.count("*")).alias("mean"))
+    crowded = cells.filter(F.col("n") >= factor * mean.scalar()).withColumn("cell", F.struct("x", "y")).checkpoint()
+    # Half of the neighbours suffice: the other half link back.
+    beside = F.array(*[F.struct((F.col("x") + dx).alias("x"), (F.col("y") + dy).alias("y")) for dx, dy in ((1, -1), (1, 0), (1, 1), (0, 1))])
+    links = crowded.select(F.col("cell").alias("a"), F.explode(beside).alias("b")).join(
+        crowded.select(F.col("cell").alias("b")), "b", "left_semi")
+    groups = crowded.join(smallest_members(links).withColumnRenamed("item", "cell"), "cell", "left")
+    peak = F.min(F.struct((-F.col("n")).alias("neg"), "x", "y"))
+    grouped = groups.groupBy(F.coalesce("smallest", "cell").alias("group")).agg(
+        peak.alias("peak"), F.count(F.lit(1)).alias("cells"), F.sum("n").alias("n"), F.min("lon_min").alias("lon_min"),
+        F.max("lon_max").alias("lon_max"), F.min("lat_min").alias("lat_min"), F.max("lat_max").alias("lat_max"))
+    return grouped.select(F.col("peak.x").alias("peak_x"), F.col("peak.y").alias("peak_y"), "cells", "n",
+                          "lon_min", "lon_max", "lat_min", "lat_max")
+
+
 def zone_flows(trips: DataFrame, zones: DataFrame, elsewhere: str = "elsewhere") -> DataFrame:
     """Trips between zones: ``(from_zone, to_zone, n, avg_minutes)``.
 

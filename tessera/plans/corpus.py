@@ -25,7 +25,7 @@ from tessera.sinks.text import write_key_value, write_sorted_key_value
 from tessera.sources.corpus import docs_from_table, table_lines
 from tessera.sources.matrix_text import read_fields, read_matrix_text
 from tessera.sources.tables import read_table
-from tessera.storage import latest_version, new_version, output_path
+from tessera.storage import ensure_checkpoint_dir, latest_version, new_version, output_path
 
 
 def corpus_docs(spark: SparkSession, root: str) -> DataFrame:
@@ -139,6 +139,15 @@ def matrix_text_import(spark: SparkSession, root: str, out: str | None = None) -
     return read_matrix_text(spark, latest_version(spark, out))
 
 
+def corpus_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Fixed two-word phrases of the corpus with how often they occur and how surely they are no accident.
+
+    The counted pairs feed the sums of first and second words as well, so they are checkpointed.
+    """
+    ensure_checkpoint_dir(spark)
+    return ops.phrases(ops.neighbour_pairs(corpus_docs(spark, root)).checkpoint(), stop_words(spark, root))
+
+
 # ---------------------------------------------------------------- statistics
 
 

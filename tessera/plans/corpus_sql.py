@@ -12,6 +12,31 @@ tokens AS (
   FROM corpus_files
 )"""
 
+CORPUS_PHRASES_SQL = r"""
+WITH texts AS (SELECT regexp_extract_all(lower(text), '[\p{L}\p{Nd}_]+') AS t FROM corpus_files),
+pairs AS (
+  SELECT a, b, count(*) AS n
+  FROM (SELECT unnest(t[:-2]) AS a, unnest(t[2:]) AS b FROM texts WHERE len(t) > 1) GROUP BY a, b
+),
+tables AS (
+  SELECT a, b, n::DOUBLE AS n, sum(n) OVER (PARTITION BY a)::DOUBLE AS r, sum(n) OVER (PARTITION BY b)::DOUBLE AS c,
+         sum(n) OVER ()::DOUBLE AS total
+  FROM pairs
+),
+scored AS (
+  SELECT *, 2 * (n * ln(n * total / (r * c))
+    + CASE WHEN r > n THEN (r - n) * ln((r - n) * total / (r * (total - c))) ELSE 0 END
+    + CASE WHEN c > n THEN (c - n) * ln((c - n) * total / ((total - r) * c)) ELSE 0 END
+    + CASE WHEN total - r - c + n > 0
+           THEN (total - r - c + n) * ln((total - r - c + n) * total / ((total - r) * (total - c))) ELSE 0 END) AS score
+  FROM tables
+)
+SELECT a AS first_term, b AS second_term, n::BIGINT AS n, score FROM scored
+WHERE n >= 3 AND n > r * c / total AND score >= 10.83
+  AND regexp_matches(a, '^[0-9a-z]') AND regexp_matches(b, '^[0-9a-z]')
+  AND a NOT IN (SELECT word FROM stop_words) AND b NOT IN (SELECT word FROM stop_words)
+"""
+
 _TOKENS_CASED = r"""
 tokens AS (
   SELECT path AS doc, unnest(regexp_extract_all(text, '[\p{L}\p{Nd}_]+')) AS term

@@ -16,7 +16,7 @@ from tessera.operators import trips as ops
 from tessera.sinks.text import write_partitioned_lines
 from tessera.sources.partitioned_text import read_partitioned_lines
 from tessera.sources.tables import read_table
-from tessera.storage import new_version
+from tessera.storage import ensure_checkpoint_dir, new_version
 
 HOUR = "1 hour"
 TEN_MINUTES = "10 minutes"
@@ -192,6 +192,13 @@ def zone_trip_flows(spark: SparkSession, root: str) -> DataFrame:
     return ops.zone_flows(trips.dropna(subset=["pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat"]), zones_of(spark, root))
 
 
+def dropoff_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Where drop-offs crowd, as boxes that can serve as new zones; positions off the globe and at 0,0 are errors."""
+    ensure_checkpoint_dir(spark)
+    trips = ops.bbox_filter(trips_of(spark, root), -180.0, 180.0, -90.0, 90.0)
+    return ops.hotspots(ops.cell_counts(trips.filter((F.col("lon") != 0) | (F.col("lat") != 0))))
+
+
 def zone_peak_windows(spark: SparkSession, root: str) -> DataFrame:
     """Per zone: total arrivals and the ten-minute window with the most, the earliest on ties."""
     return ops.zone_summary(zone_counts(spark, root, TEN_MINUTES))

@@ -60,14 +60,14 @@ def corpus_scan(spark: SparkSession, root: str) -> DataFrame:
 
     The document id is the last two path segments (``health/0123.txt``) and the
     category the folder. Files are read as bytes and decoded as UTF-8, so line
-    endings, blanks and case are kept exactly; empty files become rows with an
-    empty text.
+    endings, blanks and case are kept exactly; bytes that are no UTF-8 become
+    replacement characters and empty files rows with an empty text.
     """
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(root)
-        .select(F.col("path"), F.decode(F.col("content"), "UTF-8").alias("text"))
+        .select(F.col("path"), F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
     )
     empty = _empty_files(spark, root)
     if empty:

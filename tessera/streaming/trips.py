@@ -22,10 +22,12 @@ windows, not with trips.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tessera.operators import trips as ops
 from tessera.sinks.text import write_partitioned_lines
@@ -60,15 +62,17 @@ def trip_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
     return ops.normalize_trips(trip_file_stream(spark, path, files_per_batch))
 
 
-def _run(counts: DataFrame, name: str, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:
-    query = (
+def _writer(counts: DataFrame, name: str, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    return (
         counts.writeStream.queryName(f"{name}_{abs(hash(checkpoint)) % 10**8}")
         .outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
         .foreachBatch(on_batch)
-        .start()
     )
+
+
+def _run(counts: DataFrame, name: str, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:
+    query = _writer(counts, name, checkpoint, on_batch).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream {name} failed: {query.exception()}")
@@ -151,6 +155,40 @@ def hourly_arrivals(spark: SparkSession, feed: str, checkpoint: str | None = Non
     return run_counts(spark, counts, "hourly_arrivals", checkpoint, out, view)
 
 
+def follow_arrivals(spark: SparkSession, feed: str, view: str, checkpoint: str | None = None, out: str | None = None) -> StreamingQuery:
+    """Starts counting arrivals per hour as feed files come in and returns the running query.
+
+    ``latest_snapshot(spark, view)`` gives the counts so far at any time. Stop the
+    query to end it; with the same checkpoint it later goes on where it stopped.
+    """
+    checkpoint = checkpoint or fresh_path(spark, "follow_arrivals-checkpoint")
+    counts = ops.window_counts(trip_stream(spark, feed), HOUR)
+    return _writer(counts, "follow_arrivals", checkpoint, publish_snapshots(out or f"{checkpoint}-snapshots", view)).start()
+
+
+def record_hours(spark: SparkSession, feed: str, view: str, complete_hours: Iterable[datetime], out: str | None = None,
+                 checkpoint: str | None = None) -> DataFrame:
+    """What the running counts say after each hour of the feed: ``(feed_hour, seq, window_start, n)``.
+
+    ``complete_hours`` yields an hour (UTC) when its last file lies in ``feed`` and is asked
+    for the next one only after the snapshot named ``view`` was queried, so it can
+    wait for the feed or hold back later files. Each answer is one row per window so
+    far, in time order, added to the table ``out`` while the stream goes on.
+    """
+    out = out or fresh_path(spark, "arrival-snapshots")
+    order = Window.orderBy("window_start")  # one row per hour of the feed, never trips
+    query = follow_arrivals(spark, feed, view, checkpoint)
+    try:
+        for hour in complete_hours:
+            query.processAllAvailable()
+            label = F.lit(hour.replace(tzinfo=timezone.utc)).cast("timestamp").alias("feed_hour")
+            snapshot = latest_snapshot(spark, view).select(label, F.row_number().over(order).alias("seq"), "window_start", "n")
+            snapshot.write.mode("append").parquet(out)
+    finally:
+        query.stop()
+    return spark.read.schema("feed_hour timestamp, seq int, window_start timestamp, n bigint").parquet(out)
+
+
 def zone_window_counts(spark: SparkSession, feed: str, zones: DataFrame, width: str, keys: tuple[str, ...],
                        checkpoint: str | None = None, out: str | None = None,
                        files_per_batch: int | None = None) -> DataFrame:

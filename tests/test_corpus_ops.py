@@ -98,3 +98,10 @@ def test_corpus_tree_reader_keeps_exact_text(spark, tmp_path):
         target.write_bytes(text.encode("utf-8"))
     got = {r.doc: (r.category, r.text) for r in corpus_scan(spark, str(tmp_path / "tree")).collect()}
     assert got == {p: (p.split("/")[0], t) for p, t in DOCS}
+
+
+def test_tree_with_bytes_that_are_no_text(spark, tmp_path):
+    (tmp_path / "art").mkdir()
+    (tmp_path / "art" / "1.txt").write_bytes(b"caf\xe9 sea\r\n")
+    (tmp_path / "art" / "2.txt").write_bytes("café".encode())
+    assert {r.doc: r.text for r in corpus_scan(spark, str(tmp_path)).collect()} == {"art/1.txt": "caf� sea\r\n", "art/2.txt": "café"}

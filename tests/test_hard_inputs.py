@@ -81,3 +81,13 @@ def test_snapshots_by_name_and_an_empty_feed(spark, tmp_path):
     assert [(r.window_start.hour, r.n) for r in streams.latest_snapshot(spark, "arrivals").collect()] == [(3, 1), (5, 1)]
     with pytest.raises(ValueError):
         streams.hourly_arrivals(spark, feed, checkpoint=f"{tmp_path}/c", out=f"{tmp_path}/elsewhere")
+
+
+def test_clustering_of_empty_tables(spark, tmp_path):
+    root = tables(spark, tmp_path, points=spark.createDataFrame([(1, None, 2.0, 3.0)], "point_id long, label int, x1 double, x2 double"),
+                  corpus_files=spark.createDataFrame([], "path string, text string"), stop_words=spark.createDataFrame([], "word string"))
+    for job in (clustering.kmeans_seeds, clustering.kmeans_assign, clustering.kmeans_update, clustering.numeric_kmeans_centers,
+                clustering.numeric_kmeans_members, clustering.kmeans_label_crosstab, clustering.kmeans_members_by_label,
+                clustering.cosine_assign, clustering.mixed_assign, clustering.mixed_update, clustering.mixed_kmeans_match):
+        assert job(spark, root).collect() == []
+    assert [tuple(r) for r in clustering.kmeans_cost(spark, root).collect()] == [(0, None)]

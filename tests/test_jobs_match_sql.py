@@ -58,6 +58,7 @@ JOBS = [
     (trips.zone_daily_summary, trips_sql.ZONE_DAILY_SUMMARY_SQL),
     (trips.hourly_count_files, trips_sql.HOURLY_COUNT_FILES_SQL),
     (trips.zone_peak_windows, trips_sql.ZONE_PEAK_WINDOWS_SQL),
+    (corpus.corpus_phrases, corpus_sql.CORPUS_PHRASES_SQL),
     (trips.trip_table_load, trips_sql.TRIP_TABLE_LOAD_SQL),
     (trips.trip_takings, trips_sql.TRIP_TAKINGS_SQL),
     (trips.zone_trip_flows, trips_sql.ZONE_TRIP_FLOWS_SQL),

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 
 from tessera.operators import records as ops
 from tessera.plans.records import partitioned_age_lookup
 from tessera.sources.points import read_labelled_points
+from tessera.storage import latest_version
 
 LEDGER = [(1, Decimal("5.00")), (2, Decimal("0.00")), (3, Decimal("99.99"))]
 DELTAS = [
@@ -47,7 +49,7 @@ def test_partitioned_lookup_reads_one_folder(spark, tmp_path):
     assert sorted(tuple(r) for r in result.collect()) == [(1, "A", 30, "0123456789", "x")] * 2
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(age" in plan and "(age" in plan
-    assert sorted(p.name for p in (tmp_path / "by_age").iterdir() if p.is_dir()) == [
+    assert sorted(p.name for p in Path(latest_version(spark, out).removeprefix("file:")).iterdir() if p.is_dir()) == [
         "age=30", "age=31", "age=__HIVE_DEFAULT_PARTITION__"
     ]
 
