@@ -17,6 +17,8 @@ Relations:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,6 +63,21 @@ TRIP_LAYOUTS = {
 DEFAULT_CELL_DEGREES = 0.01
 
 
+def without_return(line: str) -> Column:
+    """A line without one trailing carriage return."""
+    return F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1)).otherwise(F.col(line))
+
+
+def split_lines(lines: DataFrame, line_col: str) -> DataFrame:
+    """``lines`` with an array ``fields`` of their comma-separated parts.
+
+    Exploding a one-element array makes the split a step of its own. As a plain
+    column it would be copied into every later expression and filter that reads a
+    field, and each line would be split dozens of times.
+    """
+    return lines.withColumn("fields", F.explode(F.array(F.split(F.col(line_col), ",", -1))))
+
+
 def raw_fields(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Splits raw feed lines at commas into the declared text fields.
 
@@ -68,9 +85,8 @@ def raw_fields(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] =
     return stays in the last field, so nothing fails on a malformed line.
     ``n_fields`` counts the comma-separated fields.
     """
-    parts = F.split(F.col(line_col), ",", -1)
-    fields = [F.get(parts, i).alias(f"_c{i}") for i in range(TRIP_FIELDS)]
-    return lines.select(*keep, F.size(parts).cast("int").alias("n_fields"), *fields)
+    fields = [F.get("fields", F.lit(i)).alias(f"_c{i}") for i in range(TRIP_FIELDS)]
+    return split_lines(lines, line_col).select(*keep, F.size("fields").cast("int").alias("n_fields"), *fields)
 
 
 def normalize_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -96,12 +112,12 @@ def normalize_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def _by_layout(field) -> Column:
-    """The text field that ``field`` picks from the layout of a row's own kind; null for other kinds."""
-    value = F.lit(None).cast("string")
-    for kind, layout in TRIP_LAYOUTS.items():
-        value = F.when(F.col("kind") == kind, F.get("fields", F.lit(field(layout)))).otherwise(value)
-    return value
+# The typed columns of a trip and how each is read; in this order the fields of both layouts are lined up.
+TRIP_COLUMNS = {
+    "pickup_time": trip_time, "dropoff_time": trip_time, "pickup_lon": finite_double, "pickup_lat": finite_double,
+    "dropoff_lon": finite_double, "dropoff_lat": finite_double, "passengers": signed_int, "distance": finite_double,
+    "payment_type": signed_int, "total": money,
+}
 
 
 def typed_trips(lines: DataFrame) -> DataFrame:
@@ -112,27 +128,36 @@ def typed_trips(lines: DataFrame) -> DataFrame:
     read, the first that applies. One trailing carriage return is dropped from
     ``line``. A number that can't be read is null, so nothing fails on a malformed line.
     """
-    line = F.regexp_replace("line", r"\r\z", "")
-    rows = lines.select("file_name", "line_no", line.alias("line")).withColumn("fields", F.split("line", ",", -1))
-    rows = rows.withColumn("kind", F.get("fields", F.lit(0)))
-    fixed = lambda i: F.get("fields", F.lit(i))
-    rows = rows.select(
-        "file_name", "line_no", "line", "kind", F.size("fields").alias("n_fields"),
-        trip_time(fixed(PICKUP_TIME_FIELD)).alias("pickup_time"), trip_time(fixed(DROPOFF_TIME_FIELD)).alias("dropoff_time"),
-        finite_double(fixed(PICKUP_POSITION[0])).alias("pickup_lon"), finite_double(fixed(PICKUP_POSITION[1])).alias("pickup_lat"),
-        finite_double(_by_layout(lambda x: x.dropoff[0])).alias("dropoff_lon"),
-        finite_double(_by_layout(lambda x: x.dropoff[1])).alias("dropoff_lat"),
-        signed_int(_by_layout(lambda x: x.passengers)).alias("passengers"),
-        finite_double(_by_layout(lambda x: x.distance)).alias("distance"),
-        signed_int(_by_layout(lambda x: x.payment_type)).alias("payment_type"),
-        money(fixed(TOTAL_FIELD)).alias("total"),
-    )
-    known = [F.when(F.col("kind") == kind, F.lit(layout.n_fields)) for kind, layout in TRIP_LAYOUTS.items()]
-    missing = lambda *names: F.greatest(*[F.col(n).isNull() for n in names])
-    reason = (F.when(F.coalesce(*known).isNull(), "unknown kind").when(F.col("n_fields") != F.coalesce(*known), "wrong number of fields")
+    rows = split_lines(lines.select("file_name", "line_no", without_return("line").alias("line")), "line")
+    kind, texts = F.get("fields", F.lit(0)), F.array().cast("array<string>")
+    n_fields = F.lit(None).cast("int")
+    for name, x in TRIP_LAYOUTS.items():
+        places = [PICKUP_TIME_FIELD, DROPOFF_TIME_FIELD, *PICKUP_POSITION, *x.dropoff, x.passengers, x.distance, x.payment_type, TOTAL_FIELD]
+        texts = F.when(kind == name, F.array(*[F.get("fields", F.lit(i)) for i in places])).otherwise(texts)
+        n_fields = F.when(kind == name, x.n_fields).otherwise(n_fields)
+    # Steps of their own again, so that the reason and later filters use the parsed values instead of parsing once more.
+    rows = rows.select("file_name", "line_no", "line", kind.alias("kind"), (F.size("fields") == n_fields).alias("complete"),
+                       F.explode(F.array(texts)).alias("texts"))
+    parsed = F.struct(*[read(F.get("texts", F.lit(i))).alias(column) for i, (column, read) in enumerate(TRIP_COLUMNS.items())])
+    rows = rows.select("file_name", "line_no", "line", "kind", "complete", F.inline(F.array(parsed)))
+    missing = lambda *names: reduce(or_, [F.col(n).isNull() for n in names])
+    reason = (F.when(F.col("complete").isNull(), "unknown kind").when(~F.col("complete"), "wrong number of fields")
               .when(missing("pickup_time", "dropoff_time"), "invalid time")
               .when(missing("pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat"), "invalid position"))
-    return rows.withColumn("reason", reason)
+    return rows.select("file_name", "line_no", "line", "kind", *TRIP_COLUMNS, reason.alias("reason"))
+
+
+def resent_lines(lines: DataFrame) -> DataFrame:
+    """Where accepted lines came again, and their first place: ``(file_name, line_no, first_file, first_line_no)``.
+
+    Few lines are sent twice, so lines are compared as text and only the repeated ones are parsed.
+    """
+    lines = lines.select("file_name", "line_no", without_return("line").alias("line"))
+    resent = first_deliveries(lines).filter(F.col("n") > 1)
+    accepted = typed_trips(resent).filter(F.col("reason").isNull())
+    firsts = accepted.select("line", F.col("file_name").alias("first_file"), F.col("line_no").alias("first_line_no"))
+    again = (F.col("file_name") != F.col("first_file")) | (F.col("line_no") != F.col("first_line_no"))
+    return lines.join(firsts, "line").filter(again).drop("line")
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:

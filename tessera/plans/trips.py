@@ -165,15 +165,10 @@ def trip_table_load(spark: SparkSession, root: str, out: str | None = None) -> D
     """
     pin_utc(spark)
     rows = ops.typed_trips(_lines(spark, root)).select("file_name", "line_no", "line", "reason")
-    accepted = rows.filter(F.col("reason").isNull())
-    firsts = ops.first_deliveries(accepted)
-    resent = firsts.filter(F.col("n") > 1).select("line", F.struct("file_name", "line_no").alias("first"))
-    repeats = accepted.join(resent, "line").filter(F.struct("file_name", "line_no") != F.col("first"))
     with new_version(spark, out, "trip_table") as path:
-        _loaded_trips(firsts).write.parquet(f"{path}/table")
+        _loaded_trips(ops.first_deliveries(rows.filter(F.col("reason").isNull()))).write.parquet(f"{path}/table")
         rows.filter(F.col("reason").isNotNull()).write.parquet(f"{path}/quarantine")
-        repeats.select("file_name", "line_no", F.col("first.file_name").alias("first_file"),
-                       F.col("first.line_no").alias("first_line_no")).write.parquet(f"{path}/repeats")
+        ops.resent_lines(_lines(spark, root)).write.parquet(f"{path}/repeats")
     return spark.read.parquet(f"{path}/table")
 
 
