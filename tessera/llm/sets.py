@@ -30,8 +30,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(29)
 
 
-#: Width of a size level, in steps from a set to the largest that can be similar to it.
+#: Width of a size level at most, in steps from a set to the largest that can be similar to it.
 LEVEL_STEPS = 3
+#: Tokens that a class of the level's smallest sets has on average at least, so that few classes are empty.
+CLASS_TOKENS = 3.5
 #: A 64-bit number for each byte, from which words are hashed.
 BYTES = mix(mix(np.arange(1, 257, dtype=np.uint64)))
 IN_WORDS = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -59,10 +61,15 @@ def size_levels(percent: int) -> np.ndarray:
     """Bounds of size levels such that two similar sets lie in the same level or in neighbouring ones.
 
     Wide levels mean more keys in each, narrow ones more sets with keys in two; LEVEL_STEPS is about the best for both.
+    But a level's number of classes follows from its largest sets, and classes that are empty in
+    its smallest ones would give these all the same keys, so lower thresholds get narrower levels.
     """
+    steps = LEVEL_STEPS
+    while steps > 1 and (percent / 100) ** steps * (100 + percent) / (200 - 2 * percent) < CLASS_TOKENS:
+        steps -= 1
     bounds = [1]
     while bounds[-1] < 1 << 40:
-        bounds.append(max(bounds[-1] + 1, -(-bounds[-1] * 100**LEVEL_STEPS // percent**LEVEL_STEPS)))
+        bounds.append(max(bounds[-1] + 1, -(-bounds[-1] * 100**steps // percent**steps)))
     return np.array(bounds, np.int64)
 
 

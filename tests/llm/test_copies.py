@@ -82,3 +82,20 @@ def test_similar_sets_share_a_key():
             owner, keys = class_keys(np.concatenate((a, b)), np.array([len(a), len(b)]), percent)
             assert set(keys[owner == 0]) & set(keys[owner == 1])
             assert len(linked_sets(pd.DataFrame({"node": [1, 2], "tokens": [a, b]}), percent)) == 1
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_unrelated_sets_share_no_key_and_similar_ones_do(percent):
+    rng = np.random.default_rng(percent)
+    for size in (300, 900, 1500, 3000):
+        sizes = rng.integers(size * 97 // 100, size * 103 // 100, 100)
+        owner, keys = class_keys(rng.integers(0, 2**63, sizes.sum(), dtype=np.uint64), sizes, percent)
+        assert len(np.unique(keys)) == len(keys)
+        for _ in range(30):
+            common = rng.integers(0, 2**63, size, dtype=np.uint64)
+            spare = size * (100 - percent) // percent
+            more = rng.integers(0, 2**63, spare, dtype=np.uint64)
+            cut = int(rng.integers(0, spare + 1))
+            pair = np.concatenate((common, more[:cut], common, more[cut:]))
+            owner, keys = class_keys(pair, np.array([size + cut, size + spare - cut]), percent)
+            assert set(keys[owner == 0].tolist()) & set(keys[owner == 1].tolist())
