@@ -9,6 +9,7 @@ URL's capture history in global order without sorting the captures again.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
@@ -40,7 +41,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     Among equal payloads of LEAST_SHARED_BYTES or more, the capture with the
     largest page id is stored, and rows that repeat that id are stored too. A null
-    page is an empty one; a null URL leaves its header out.
+    page is an empty one; a null URL leaves its header out. Archives are compressed.
     """
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", "captured_at", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("bytes"))
@@ -61,7 +62,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         header("Content-Length", F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("bytes"))))
     # Records end with two line breaks, which the text writer puts between its rows.
     record = F.concat(head, F.lit("\r\n\r\n"), http, F.when(revisit, "").otherwise(F.col("html")))
-    rows.select(record).write.option("lineSep", END.decode()).option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path)
+    rows.select(record).write.option("lineSep", END.decode()).option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).option("compression", "gzip").text(path)
 
 
 def url_key(url: str | None) -> str:
@@ -79,7 +80,7 @@ def _headers(block: bytes) -> dict[str, str]:
 
 
 def read_records(data: bytes, archive: str) -> Iterator[tuple]:
-    """The captures in one archive, in file order; a payload that doesn't match its digest is an error."""
+    """The captures in one uncompressed archive, in file order; a payload that doesn't match its digest is an error."""
     at = 0
     while at < len(data):
         body = data.index(END, at) + len(END)
@@ -142,7 +143,7 @@ def read_histories(spark: SparkSession, path: str, boundaries: list[tuple[str, s
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for archive, data in zip(batch["path"], batch["content"]):
-                run = sorted(read_records(bytes(data), archive), key=order)
+                run = sorted(read_records(gzip.decompress(data), archive), key=order)
                 parts = [(n, list(part)) for n, part in groupby(run, key=lambda c: bisect_right(boundaries, c[:2]))]
                 yield pd.DataFrame(parts, columns=["key_range", "run"])
 
