@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -26,7 +27,9 @@ from tessera.sources.tables import read_table
 BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Distinct words that one worker remembers; the memory starts anew when full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
+#: Pieces that a worker holds before it hands them on.
+PIECES_AT_ONCE = 250_000
 WORD = re.compile(" +[^ ]*")
 # Piece types of the model format.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
@@ -152,12 +155,18 @@ def _encoder(model: bytes) -> Encoder:
     return Encoder(model)
 
 
-def _lists(values: list) -> pa.Array:
+def _lists(values: Sequence[np.ndarray]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, values)])
     flat = np.concatenate([np.asarray(v, np.int32) for v in values]) if values else np.zeros(0, np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
 
 
+def _structs(rows: list[tuple]) -> pa.Array:
+    ids, starts, ends, decoded = zip(*rows)
+    return pa.StructArray.from_arrays([_lists(ids), _lists(starts), _lists(ends), pa.array(decoded, pa.string())],
+                                      ["ids", "starts", "ends", "decoded"])
+
+
 def encode_pieces(df: DataFrame, model: bytes, text: str = "text", output: str = "pieces") -> DataFrame:
     """``df`` with a struct of ``ids``, ``starts``, ``ends`` (byte spans in the text) and ``decoded`` per row.
 
@@ -168,16 +177,19 @@ def encode_pieces(df: DataFrame, model: bytes, text: str = "text", output: str =
     replaced. Rows are handled alone, so nothing is shuffled.
     """
 
-    def pieces(texts: pa.Array) -> pa.Array:
-        encoder, ids, starts, ends, decoded = _encoder(model), [], [], [], []
-        for value in texts:
-            row, begin, end = encoder.encode(value.as_py() or "")
-            decoded.append(encoder.library.decode(row))
-            ids.append(np.array(row, np.int32))
-            starts.append(begin.astype(np.int32))
-            ends.append(end.astype(np.int32))
-        return pa.StructArray.from_arrays([_lists(ids), _lists(starts), _lists(ends), pa.array(decoded, pa.string())],
-                                          ["ids", "starts", "ends", "decoded"])
+    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(model)
+        for texts in batches:
+            rows, held = [], 0
+            for value in texts:
+                ids, starts, ends = encoder.encode(value.as_py() or "")
+                rows.append((np.array(ids, np.int32), starts.astype(np.int32), ends.astype(np.int32), encoder.library.decode(ids)))
+                held += len(ids)
+                if held >= PIECES_AT_ONCE:
+                    yield _structs(rows)
+                    rows, held = [], 0
+            if rows:
+                yield _structs(rows)
 
     ints = ArrayType(IntegerType())
     kind = StructType().add("ids", ints).add("starts", ints).add("ends", ints).add("decoded", StringType())
