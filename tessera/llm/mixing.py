@@ -29,7 +29,6 @@ SLOT_WORDS = 2048
 STREAM_PARTS = 4096
 #: Slots that are ranked together.
 CHUNK = 1 << 16
-WORD_GAP = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 
 def word_count(text: Column) -> Column:
@@ -143,16 +142,21 @@ def words_taken(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix as documents: each as often as it is taken, the one at which a source reaches its target cut there.
+    """The mix as whole documents, each as often as it is taken.
 
-    The columns are those of ``docs``, and the rows lie in the order of the mix.
+    A document lies at the slot of its first word, once for each pass over its
+    source, so repeats are a pass apart. The one at which a source reaches its target
+    is taken if that ends nearer to the target than leaving it out. The columns are
+    those of ``docs``, and the rows lie in the order of the mix.
     """
     rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(*(docs[c] for c in docs.columns)).alias("row"))
-    copies = words_taken(rows).where("taken is not null").select("row", "size", "slot", F.explode("taken").alias("words")).where("words > 0")
-    text = F.when(F.col("words") >= F.col("size"), F.col("row.text")).otherwise(
-        F.array_join(F.slice(F.split("row.text", WORD_GAP), F.lit(1), F.col("words").cast("int")), ""))
-    ordered = copies.repartitionByRange("slot").sortWithinPartitions("slot")
-    return ordered.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns))
+    placed, pieces = mix_sources(rows)
+    words = F.sum(F.col("last") - F.col("first") + 1)
+    passes = pieces.groupBy(F.col("source").alias("_s"), F.col("start").alias("_at"), "pass").agg(F.min("slot").alias("slot"), words.alias("words"))
+    same = F.col("source").eqNullSafe(F.col("_s")) & (F.col("start") == F.col("_at")) & (F.col("size") > 0)
+    taken = placed.join(passes, same).where(2 * F.col("words") >= F.col("size"))
+    order = ["slot", "source", "start"]
+    return taken.repartitionByRange(*order).sortWithinPartitions(*order).select(*(F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,24 @@ def test_slots_are_spread_evenly(spark):
         assert all(abs(r.block - r.slot * words / SLOT_WORDS / 1000) < 4 for r in own)
 
 
+def test_repeated_documents_lie_a_pass_apart(spark):
+    """Source b is wanted twice over and spread evenly between the others' documents."""
+    text = lambda i: " ".join(f"w{i}x{j}" for j in range(300))
+    df = spark.createDataFrame([(i, text(i), "b" if i % 4 == 0 else "a") for i in range(2000)], "doc_id long, text string, source string")
+    sizes = {"a": 450_000, "b": 150_000}
+    assert source_targets(sizes) == {"a": 675_000.0, "b": 225_000.0}
+    order = [(r.doc_id, r.source) for r in mixed_documents(df).collect()]
+    assert abs(len(order) - 3000) <= 2
+    places = {}
+    for at, (doc, source) in enumerate(order):
+        places.setdefault(doc, []).append(at)
+    twice = [p for p in places.values() if len(p) == 2]
+    assert len(places) == 2000 and len(twice) >= 998
+    assert all(abs(b - a - 2000) < 60 for a, b in twice)
+    for at in range(0, 2900, 100):
+        assert 5 <= sum(source == "b" for _, source in order[at:at + 100]) <= 45
+
+
 def test_totals_and_odd_rows(spark):
     rows = [(i, " ".join(f"w{j}" for j in range(i % 90 + 1)), "ab"[i % 7 == 0], "x") for i in range(400)]
     rows += [(None, None, None, "x"), (500, "", None, "x"), (501, "lone\nword ", None, "x"), (502, "long " * 30_000, "z", "x"), (1, rows[1][1], "b", "x")]
@@ -40,6 +58,11 @@ def test_totals_and_odd_rows(spark):
     assert sorted(map(key, out)) == sorted(map(key, again))
     mixed = mixed_documents(df)
     assert mixed.columns == df.columns
-    words = sum(len(re.findall(r"\S+", r.text)) for r in mixed.collect())
-    assert words == sum(sum(r.taken or [0]) for r in out)
+    texts = {r.text for r in df.collect()}
+    for source in {r.source for r in out}:
+        own = [r for r in mixed.collect() if r.source == source]
+        assert all(r.text in texts for r in own)
+        words = sum(len(re.findall(r"\S+", r.text)) for r in own)
+        sizes = [r for r in out if r.source == source]
+        assert abs(words - sizes[0].target) <= max(r.size for r in sizes) / 2 + 1
     assert words_taken(sized.limit(0)).count() == 0 and mixed_documents(df.limit(0)).count() == 0
