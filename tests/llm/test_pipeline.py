@@ -14,5 +14,6 @@ def test_stages_keep_clean_documents(spark):
     library = SentencePieceProcessor(model_proto=read_model())
     assert {r.doc_id for r in result} <= {r.doc_id for r in docs.collect()} and len(result) > 50
     assert all(r.ids[-1] == library.eos_id() and len(r.ids) == len(r.starts) == len(r.ends) for r in result)
+    assert len({(r.file, r.row) for r in result}) == len(result)
     kept = corpus_pipeline.quality(spark, docs, folder)
     assert kept.columns == docs.columns
