@@ -36,14 +36,18 @@ def copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in the order and as often as the mix takes them."""
+    """The documents as often as the mix takes them, stored in its order."""
     return mixed_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix as token ids, with each piece's bytes in the text."""
-    pieces = encode_pieces(docs, read_model())
-    return pieces.select("doc_id", "source", "pieces.ids", "pieces.starts", "pieces.ends")
+    """The mix as token ids, with each piece's bytes in the text.
+
+    ``file`` and ``row`` say where the stored mix has the document; sorted by both, the rows are in its order.
+    """
+    places = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    pieces = encode_pieces(places, read_model())
+    return pieces.select("file", "row", "doc_id", "source", "pieces.ids", "pieces.starts", "pieces.ends")
 
 
 STAGES = [("quality", quality), ("lines", lines), ("copies", copies), ("mix", mix), ("encode", encode)]
