@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.storage import fresh_path
+
 #: Tokens of a cluster that are searched together, 8 bytes each; larger clusters are split into blocks, and each pair of blocks is searched.
 BLOCK_TOKENS = 4_000_000
 #: Tokens from which on no further cluster joins a common search.
@@ -162,10 +164,17 @@ def components(edges: DataFrame) -> DataFrame:
 def clusters(keyed: DataFrame) -> DataFrame:
     """``node`` and ``cluster`` for sets, given as ``node`` and an array of ``keys``, that share a key with another set.
 
-    Rows may repeat a node, with or without its keys.
+    Rows may repeat a node, with or without its keys. Most keys belong to one set
+    only, so a first pass finds the others by half of the node's hash, and only
+    those are joined. They are stored, which tells Spark their size: few enough are
+    broadcast, and then no further key is shuffled.
     """
+    spark = keyed.sparkSession
     keys = keyed.select("node", F.explode("keys").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").select("key", "hub")
+    half, path = F.shiftright("node", 32).cast("int"), fresh_path(spark, "shared-keys")
+    keys.groupBy("key").agg(F.min(half).alias("a"), F.max(half).alias("b")).where("a != b").select("key").write.parquet(path)
+    keys = keys.join(spark.read.parquet(path), "key")
+    hubs = keys.groupBy("key").agg(F.min("node").alias("hub"))
     edges = keys.join(hubs, "key").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     return components(edges).withColumnRenamed("component", "cluster")
 
