@@ -18,9 +18,17 @@ from tessera.llm.sentencepiece import encode_pieces, read_model
 from tessera.sources.tables import read_table
 from tessera.storage import fresh_path
 
+ROWS_AT_ONCE = 1000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hands texts to Python in small batches, since single texts can be very long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
+    bound_batches(spark)
     return judge_quality(docs).where("quality.kept").select(*docs.columns)
 
 
@@ -45,6 +53,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``file`` and ``row`` say where the stored mix has the document; sorted by both, the rows are in its order.
     """
+    bound_batches(spark)
     places = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
     pieces = encode_pieces(places, read_model())
     return pieces.select("file", "row", "doc_id", "source", "pieces.ids", "pieces.starts", "pieces.ends")
