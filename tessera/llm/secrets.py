@@ -33,11 +33,11 @@ BASE_KINDS = ("assign", "access", "hex")
 
 SEPARATOR = re.compile(r":=|=>|(?<![=!<>:])[:=](?![=:/])")
 NAME = re.compile(r"[\w.$-]+")
-TERM = re.compile(r"""\s*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([\w.$/+-]+))""")
+TERM = re.compile(r"""[ \t]*+(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([\w.$/+-]+))""")
 PLUS = re.compile(r"[ \t]*\+[ \t]*(?=[\"'\w$])")
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 #: What stands between ``name:`` and ``=`` in a typed declaration, text in brackets left out.
-TYPE = re.compile(r"""[ \t]*(?:&[ \t]*(?:'\w+[ \t]+)?(?:mut[ \t]+)?)?["']?[\w.:]*["']?\??(?:[ \t]*\|[ \t]*["']?[\w.:]+["']?)*[ \t]*""")
+TYPE = re.compile(r"""[ \t]*+(?:&[ \t]*+(?:'\w++[ \t]++)?(?:mut[ \t]++)?)?["']?[\w.:]*+["']?\??(?:[ \t]*+\|[ \t]*+["']?[\w.:]++["']?)*+[ \t]*+""")
 PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|changeme|example|placeholder|none|null|true|false|undefined|your.*|\$.*|<.*>)$")
 
 # How strongly one part of a name says that its value is a credential.
@@ -48,6 +48,9 @@ NAME_WEIGHTS = {
 }
 LEAST_SCORE = 0.6
 LEAST_LENGTH = 8
+#: Longer values are held as their two ends and the distinct characters between them, which is all that their score depends on.
+LONG_VALUE = 4096
+VALUE_ENDS = 64
 
 
 def name_score(name: str) -> float:
@@ -108,13 +111,33 @@ def _is_type(part: str) -> bool:
     return not depth and TYPE.fullmatch("".join(outside)) is not None
 
 
-def named_literals(text: str) -> list[tuple[str, str, list[tuple[int, int]]]]:
-    """``(name, value, spans)`` of every assignment, references to earlier constants resolved.
+def _bounded(value: str) -> str:
+    if len(value) <= LONG_VALUE:
+        return value
+    return value[:VALUE_ENDS] + "".join(dict.fromkeys(value[VALUE_ENDS:-VALUE_ENDS])) + value[-VALUE_ENDS:]
 
-    A value may be several literals or constants joined by ``+``; its spans are
-    those of the literals it was written as, wherever they stand.
+
+def new_spans(origin: list, seen: set[int]) -> list[tuple[int, int]]:
+    """The spans that a value's ``origin`` leads to, without those of lists in ``seen``, to which it adds its own."""
+    found, open_lists = [], [origin]
+    while open_lists:
+        part = open_lists.pop()
+        if isinstance(part, tuple):
+            found.append(part)
+        elif id(part) not in seen:
+            seen.add(id(part))
+            open_lists += part
+    return found
+
+
+def named_literals(text: str) -> list[tuple[str, str, list]]:
+    """``(name, value, origin)`` of every assignment, references to earlier constants resolved.
+
+    A value may be several literals or constants joined by ``+``, all on one line. Its
+    origin lists the span of each literal, and for each constant that one's own origin,
+    so constants made of constants take no more room than the text they stand in.
     """
-    constants: dict[str, tuple[str, list[tuple[int, int]]]] = {}
+    constants: dict[str, tuple[str, list]] = {}
     found, before = [], None
     for separator in SEPARATOR.finditer(text):
         name = _target(text, separator.start())
@@ -126,21 +149,23 @@ def named_literals(text: str) -> list[tuple[str, str, list[tuple[int, int]]]]:
         before = separator
         if not name or name[0].isdigit():
             continue
-        at, value, spans = separator.end(), "", []
+        at, parts, origin = separator.end(), [], []
         while term := TERM.match(text, at):
             kind = term.lastindex
             if kind == 3 and term[3] in constants:
                 part, where = constants[term[3]]
             else:
-                part, where = term[kind], [term.span(kind)]
-            value, spans = value + part, spans + where
+                part, where = _bounded(term[kind]), term.span(kind)
+            parts.append(part)
+            origin.append(where)
             plus = PLUS.match(text, term.end())
             if not plus:
                 break
             at = plus.end()
-        if spans:
-            constants[name] = (value, spans)
-            found.append((name, value, spans))
+        if origin:
+            value = _bounded("".join(parts))
+            constants[name] = (value, origin)
+            found.append((name, value, origin))
     return found
 
 
@@ -153,12 +178,13 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
         spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= LEAST_LENGTH]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)] if "AKIA" in text else []
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(spans)
-    for name, value, where in named_literals(text):
-        if name_score(name) * literal_score(value) >= LEAST_SCORE:
-            for start, end in where:
-                if end > start and not any(s < end and start < e for _, s, e in known):
-                    spans.append(("named", start, end))
+    literals = [origin for name, value, origin in named_literals(text) if name_score(name) * literal_score(value) >= LEAST_SCORE]
+    if literals:
+        known, seen = bytearray(len(text)), set()
+        for _, start, end in spans:
+            known[start:end] = b"\1" * (end - start)
+        named = {span for origin in literals for span in new_spans(origin, seen)}
+        spans += [("named", start, end) for start, end in named if end > start and 1 not in known[start:end]]
     order = {kind: i for i, kind in enumerate((*BASE_KINDS, "named"))}
     return sorted(set(spans), key=lambda s: (s[1], order[s[0]], s[2]))
 

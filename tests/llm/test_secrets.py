@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -38,6 +39,22 @@ def test_names_and_constants():
     assert secret_spans(text) == [("named", start, start + 13)]
     assert [(n, v) for n, v, _ in named_literals("a = 'x' + 'y'\nb => a")] == [("a", "xy"), ("b", "xy")]
     assert secret_spans("credentials = 'changeme'") == []
+    assert secret_spans("passphrase =\nhostname2-Zq = 5") == []
+
+
+def seconds(text):
+    start = time.perf_counter()
+    secret_spans(text)
+    return time.perf_counter() - start
+
+
+def test_hostile_texts_take_little_time():
+    text = "a = 'hunter2-Zq91x'\n" + "a = a + a\n" * 2000 + "passphrase = a"
+    assert secret_spans(text) == [("named", 5, 18)] and seconds(text) < 1
+    assert seconds("a:" + " " * 200_000 + "= 5") < 1
+    assert seconds("a: &'b" + " " * 200_000 + "c = 5") < 1
+    many = "a = " + " + ".join(f"'hunter{i}-Zq'" for i in range(5000)) + "\n" + "passphrase = a\n" * 5000
+    assert len(secret_spans(many)) == 5000 and seconds(many) < 2
 
 
 @pytest.mark.parametrize("target", [
