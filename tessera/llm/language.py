@@ -34,6 +34,10 @@ UNKNOWN = "und"
 def sequence_cells(text: str) -> np.ndarray:
     """The cells of a text's sequences of one, two and three letters, word borders counted as a letter."""
     letters = NO_LETTERS.sub(" ", text.lower()).strip()
+    # Numbers such as a half or a circled two count as parts of words for the pattern, but are no letters.
+    others = [] if letters.isascii() else [c for c in set(letters) if not c.isalpha() and c != " "]
+    if others:
+        letters = " ".join(letters.translate(dict.fromkeys(map(ord, others), " ")).split())
     if not letters:
         return np.zeros(0, np.int64)
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le"), np.uint32).astype(np.uint64)

@@ -20,9 +20,9 @@ def test_mixtures_and_odd_rows(spark):
     docs = spark.read.parquet(f"{SMALL}/documents.parquet").where("length(text) > 2000")
     names, table = learn_languages(docs)
     text = {r.lang: r.text[:2000] for r in docs.groupBy("lang").agg(F.min("text").alias("text")).collect()}
-    rows = [(1, text["de"] + text["fr"], "x"), (2, None, "x"), (3, "", "x"), (4, "123 !?", "x"), (5, text["es"] * 600, None), (5, text["es"] * 600, None)]
+    rows = [(1, text["de"] + text["fr"], "x"), (2, None, "x"), (3, "", "x"), (4, "123 !?", "x"), (6, "\u00bd \u00b2 \u2460", "x"), (5, text["es"] * 600, None), (5, text["es"] * 600, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, languages string")
     out = [(r.doc_id, [x.lang for x in r.languages], [x.share for x in r.languages]) for r in identify_languages(df, names, table).collect()]
     assert set(out[0][1]) == {"de", "fr"} and all(0.35 < s < 0.65 for s in out[0][2])
-    assert [o[1] for o in out[1:]] == [[], [], [], ["es"], ["es"]]
+    assert [o[1] for o in out[1:]] == [[], [], [], [], ["es"], ["es"]]
     assert learn_languages(df.limit(0).select("text", F.lit("x").alias("lang")))[0] == []
