@@ -4,8 +4,8 @@ A document is the set of its word n-grams. Equal sets are merged first. Sets tha
 can be similar are brought together by shared keys, and each group is searched
 through its inverted lists: two similar sets share at least T grams, so a
 candidate must occur often enough in the shorter lists, which are merged, and is
-then looked up in the few long ones by binary search (DivideSkip). A candidate
-that is already linked through others is not looked up again.
+then looked up in the few long ones by binary search (DivideSkip). A set that is
+already linked with others is not held against them again.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from tessera.storage import ensure_checkpoint_dir
 
 #: Texts whose grams are hashed together.
 BATCH = 256
+#: How often sets are sorted by a smallest hash before the search through the lists.
+SORTINGS = 4
 
 
 def gram_sets(texts: list[str | None], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,38 +44,88 @@ def gram_sets(texts: list[str | None], n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found) if found else np.zeros(0, np.uint64), np.array([len(f) for f in found], np.int64)
 
 
+class Groups:
+    """Sets joined by links; ``of`` names a set's group by one of its members."""
+
+    def __init__(self, n: int):
+        self.parent = list(range(n))
+
+    def of(self, i: int) -> int:
+        while self.parent[i] != i:
+            self.parent[i] = i = self.parent[self.parent[i]]
+        return i
+
+    def join(self, i: int, j: int) -> None:
+        self.parent[self.of(i)] = self.of(j)
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges, one range after the other."""
+    counts = ends - starts
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
 def linked_sets(sets: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links ``(a, b)`` that connect the ``node`` sets as all their similar pairs do, from their sorted ``tokens``."""
+    """Links ``(a, b)`` that connect the ``node`` sets as all their similar pairs do, from their sorted ``tokens``.
+
+    Among sets with the same smallest hash, each is first compared with the one whose
+    grams are the most common and with its neighbour, which links most copies. Then every
+    set is searched for in the lists, where
+    members of one group stand together, so that a set steps over its own group and
+    large groups of copies cost no more than their tokens.
+    """
     order = np.argsort([len(t) for t in sets["tokens"]], kind="stable")
     nodes, arrays = sets["node"].to_numpy()[order], [sets["tokens"].iloc[i] for i in order]
-    sizes = np.array([len(a) for a in arrays], np.int64)
-    # Inverted lists: for each gram the sets that hold it, ascending, all lists in one array.
+    n, sizes = len(arrays), np.array([len(a) for a in arrays], np.int64)
     grams, number = np.unique(np.concatenate(arrays), return_inverse=True)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    by_gram = np.argsort(number, kind="stable")
-    lists, ends = owner[by_gram], np.cumsum(np.bincount(number, minlength=len(grams)))
-    starts = np.concatenate(([0], ends[:-1]))
-    postings = number[by_gram] * len(sizes) + lists
     bounds = np.concatenate(([0], np.cumsum(sizes)))
-    root, links = np.arange(len(sizes)), []
-    for i in range(1, len(sizes)):
+    common_grams = np.add.reduceat(np.bincount(number)[number], bounds[:-1]) / sizes
+    groups, links = Groups(n), []
+
+    def link(i: int, j: int) -> None:
+        links.append((nodes[i], nodes[j]))
+        groups.join(i, j)
+
+    for salt in range(1, SORTINGS + 1):
+        smallest = np.minimum.reduceat(mix(grams.view(np.uint64) + np.uint64(salt))[number], bounds[:-1])
+        near = np.lexsort((-common_grams, smallest))
+        _, begin, places = np.unique(smallest[near], return_index=True, return_inverse=True)
+        for i, j, k in zip(near[1:].tolist(), near[begin[places[1:]]].tolist(), near[:-1].tolist()):
+            for other in (j, k) if smallest[i] == smallest[k] else ():
+                if groups.of(i) != groups.of(other):
+                    common = np.count_nonzero(np.isin(number[bounds[i]:bounds[i + 1]], number[bounds[other]:bounds[other + 1]], assume_unique=True))
+                    if (100 + percent) * common >= percent * (sizes[i] + sizes[other]):
+                        link(i, other)
+    group = np.array([groups.of(i) for i in range(n)])
+    by_group = np.argsort(group, kind="stable")
+    rank = np.empty(n, np.int64)
+    rank[by_group] = np.arange(n)
+    first, last = np.searchsorted(group[by_group], group), np.searchsorted(group[by_group], group, side="right")
+    # Inverted lists: for each gram the ranks of the sets that hold it, ascending, all lists in one array.
+    postings = np.sort(number * n + rank[np.repeat(np.arange(n), sizes)])
+    ends = np.cumsum(np.bincount(number, minlength=len(grams)))
+    starts = np.concatenate(([0], ends[:-1]))
+    for i in range(1, n):
         own = number[bounds[i]:bounds[i + 1]]
-        own = own[np.argsort(ends[own] - starts[own], kind="stable")]
-        least = -(-percent * int(sizes[i]) // 100)
-        cut = len(own) - least // 2
-        short, long = own[:cut], own[cut:]
-        merged = np.concatenate([lists[starts[g]:ends[g]] for g in short])
-        counts = np.bincount(merged[merged < i], minlength=i)
-        needed = -(-percent * (sizes[:i] + sizes[i]) // (100 + percent))
-        candidates = np.flatnonzero((counts + len(long) >= needed) & (counts > 0) & (100 * sizes[:i] >= percent * sizes[i]))
-        for j in candidates[np.argsort(-counts[candidates], kind="stable")]:
-            if root[j] == root[i]:
+        before, after = np.searchsorted(postings, own * n + first[i]), np.searchsorted(postings, own * n + last[i])
+        others = before - starts[own] + ends[own] - after
+        if not others.any():
+            continue
+        by_length = np.argsort(others, kind="stable")
+        cut = len(own) - -(-percent * int(sizes[i]) // 100) // 2
+        short, long = by_length[:cut], own[by_length[cut:]]
+        merged = postings[_ranges(np.concatenate((starts[own[short]], after[short])), np.concatenate((before[short], ends[own[short]])))] % n
+        found, counts = np.unique(merged, return_counts=True)
+        other = by_group[found]
+        needed = -(-percent * (sizes[other] + sizes[i]) // (100 + percent))
+        candidates = np.flatnonzero((other < i) & (counts + len(long) >= needed) & (100 * sizes[other] >= percent * sizes[i]))
+        for c in candidates[np.argsort(-counts[candidates], kind="stable")]:
+            if groups.of(i) == groups.of(other[c]):
                 continue
-            wanted = long * len(sizes) + j
+            wanted = long * n + found[c]
             at = np.minimum(np.searchsorted(postings, wanted), len(postings) - 1)
-            if counts[j] + np.count_nonzero(postings[at] == wanted) >= needed[j]:
-                links.append((nodes[i], nodes[j]))
-                root[root == root[i]] = root[j]
+            if counts[c] + np.count_nonzero(postings[at] == wanted) >= needed[c]:
+                link(i, other[c])
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 

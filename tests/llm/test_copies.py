@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pandas as pd
@@ -99,3 +100,19 @@ def test_unrelated_sets_share_no_key_and_similar_ones_do(percent):
             pair = np.concatenate((common, more[:cut], common, more[cut:]))
             owner, keys = class_keys(pair, np.array([size + cut, size + spare - cut]), percent)
             assert set(keys[owner == 0].tolist()) & set(keys[owner == 1].tolist())
+
+
+def test_many_copies_of_one_template_take_time_in_proportion():
+    rng = np.random.default_rng(3)
+
+    def seconds(n):
+        template = np.arange(400)
+        tokens = [np.unique(np.where(rng.random(400) < 0.02, rng.integers(1000, 10**9, 400), template)) for _ in range(n)]
+        begin = time.perf_counter()
+        links = linked_sets(pd.DataFrame({"node": np.arange(n), "tokens": tokens}), 90)
+        assert len(links) == n - 1
+        return time.perf_counter() - begin
+
+    seconds(100)
+    few = seconds(1000)
+    assert seconds(4000) < 8 * few
