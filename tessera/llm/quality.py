@@ -98,21 +98,25 @@ def _distance() -> Column:
     return reduce(add, (off[i] * off[j] * F.col("inverse")[i * len(GRANTED) + j] for i in p for j in p))
 
 
-def fit_groups(rows: DataFrame) -> DataFrame:
-    """``cell``, ``centre`` and ``inverse`` covariance for each group of ``(cell, x)`` rows with LEAST_ROWS or more."""
+def fit_groups(rows: DataFrame, few: bool) -> DataFrame:
+    """``cell``, ``centre`` and ``inverse`` covariance for each group of ``(cell, x)`` rows with LEAST_ROWS or more.
+
+    With ``few`` groups what is known of them is broadcast, so that the rows of a large one stay where they are.
+    """
+    held = F.broadcast if few else lambda groups: groups
     p = range(len(GRANTED))
     start = rows.groupBy("cell").agg(
         F.count("*").alias("n"), F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in p)).alias("centre"))
-    off = rows.join(start.where(F.col("n") >= LEAST_ROWS), "cell")
+    off = rows.join(held(start.where(F.col("n") >= LEAST_ROWS)), "cell")
     spread = [F.percentile_approx(F.abs(F.col("x")[i] - F.col("centre")[i]), 0.5, 1000) * 1.4826 for i in p]
     wide = off.groupBy("cell").agg(F.first("centre").alias("centre"), F.array(*spread).alias("spread"))
     diagonal = [1 / (F.col("spread")[i] ** 2 + GRANTED[i] ** 2) if i == j else F.lit(0.0) for i in p for j in p]
     groups = wide.select("cell", "centre", F.array(*diagonal).alias("inverse")).checkpoint()
     for _ in range(STEPS):
-        near = rows.join(groups, "cell").select("cell", "x", _distance().alias("distance"))
+        near = rows.join(held(groups), "cell").select("cell", "x", _distance().alias("distance"))
         cut = near.groupBy("cell").agg(F.percentile_approx("distance", CORE, 1000).alias("cut"))
         sums = [F.sum(F.col("x")[i]) for i in p] + [F.sum(F.col("x")[i] * F.col("x")[j]) for i in p for j in p]
-        moments = near.join(cut, "cell").where("distance <= cut").groupBy("cell").agg(
+        moments = near.join(held(cut), "cell").where("distance <= cut").groupBy("cell").agg(
             F.array(F.count("*").cast("double"), *sums).alias("m"))
         centre = F.transform(F.slice("m", 2, len(GRANTED)), lambda s: s / F.col("m")[0])
         groups = moments.select("cell", centre.alias("centre"), _inverse("m").alias("inverse")).checkpoint()
@@ -140,8 +144,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     cells = sizes.join(languages, "shared").select("own", cell.alias("cell")).checkpoint()
     # A group's rows count for its own estimate and for the wider ones that small groups need.
     serves = sizes.select("own", F.explode(F.array("own", "shared", everything)).alias("cell")).join(cells.select("cell").distinct(), "cell").checkpoint()
-    fits = cells.join(fit_groups(narrow.join(serves, "own").select("cell", "x")), "cell").select("own", "centre", "inverse").checkpoint()
-    if fits.count() <= BROADCAST_GROUPS:
+    few = sizes.count() <= BROADCAST_GROUPS
+    member = narrow.join(F.broadcast(serves) if few else serves, "own").select("cell", "x")
+    fits = cells.join(fit_groups(member, few), "cell").select("own", "centre", "inverse").checkpoint()
+    if few:
         fits = F.broadcast(fits)
     # The rows travel as one struct, so that no column of theirs can clash with the names used here.
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), own.alias("own"), _statistics("text").alias("s"))
