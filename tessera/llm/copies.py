@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.sets import as_lists, clusters, components, key_lists, mix, search_clusters, set_hash, word_hashes
+from tessera.llm.sets import as_lists, clusters, components, key_lists, mix, search_clusters, set_hash, unused_names, word_hashes
 from tessera.sources.tables import read_table
 from tessera.storage import ensure_checkpoint_dir
 
@@ -188,11 +188,12 @@ def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     groups = copy_groups(docs, n, percent).where("component is not null").groupBy("component", "doc_id", "text_hash").count().checkpoint()
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     firsts = groups.groupBy("component").agg(F.min(place).alias("first"))
-    judged = groups.join(firsts, "component").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "count", (place == F.col("first")).alias("stays"))
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
+    own_id, own_hash = unused_names(docs, "id", "hash")
+    judged = groups.join(firsts, "component").select(F.col("doc_id").alias(own_id), F.col("text_hash").alias(own_hash), "count", (place == F.col("first")).alias("stays"))
+    same = docs["doc_id"].eqNullSafe(F.col(own_id)) & (F.xxhash64(docs["text"]) == F.col(own_hash))
     gone = judged.where("not stays")
-    repeated = judged.where("stays and count > 1").select("_id", "_hash").checkpoint()
+    repeated = judged.where("stays and count > 1").select(own_id, own_hash).checkpoint()
     if repeated.isEmpty():
         return docs.join(gone, same, "left_anti")
-    once = docs.join(repeated, same).dropDuplicates(["_id", "_hash"]).select(*(docs[c] for c in docs.columns))
-    return docs.join(gone.select("_id", "_hash").unionByName(repeated), same, "left_anti").unionByName(once)
+    once = docs.join(repeated, same).dropDuplicates([own_id, own_hash]).select(*(docs[c] for c in docs.columns))
+    return docs.join(gone.select(own_id, own_hash).unionByName(repeated), same, "left_anti").unionByName(once)

@@ -15,10 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.sets import as_lists, clusters, key_lists, mix, search_clusters, set_hash, word_hashes
+from tessera.llm.sets import as_lists, clusters, key_lists, mix, search_clusters, set_hash, unused_names, word_hashes
 from tessera.sources.tables import read_table
 from tessera.storage import ensure_checkpoint_dir
 
@@ -159,12 +159,20 @@ def drop_repeated_lines(docs: DataFrame, percent: int = PERCENT, output: str = "
     A text that loses all lines is empty. Lines without words stay, an
     empty table stays empty, and a column already named ``output`` is replaced.
     """
-    gone = repeated_lines(docs, percent).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("lines").alias("_lines"))
-    rows = docs.join(gone, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-    kept = F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains("_lines", i))
-    text = F.when(F.col("_lines").isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
+    own_id, own_hash, removed = unused_names(docs, "id", "hash", "lines")
+    gone = repeated_lines(docs, percent).select(F.col("doc_id").alias(own_id), F.col("text_hash").alias(own_hash), F.col("lines").alias(removed))
+    rows = docs.join(gone, docs["doc_id"].eqNullSafe(F.col(own_id)) & (F.xxhash64(docs["text"]) == F.col(own_hash)), "left")
+
+    def kept(lines: Column) -> Column:
+        # array_except looks numbers up by hash, so long texts take time in proportion.
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(removed))
+        return F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "\n")
+
+    # The text is split once, as the only element of an array that is then transformed.
+    shorter = F.get(F.transform(F.array(F.split(docs["text"], "\n")), kept), F.lit(0))
+    text = F.when(F.col(removed).isNull(), docs["text"]).otherwise(shorter)
     columns = [(text if c == "text" else docs[c]).alias(c) for c in docs.columns if c != output]
-    return rows.select(*columns, F.coalesce(F.size("_lines"), F.lit(0)).alias(output))
+    return rows.select(*columns, F.coalesce(F.size(removed), F.lit(0)).alias(output))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

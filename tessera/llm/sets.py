@@ -133,6 +133,14 @@ def set_hash(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(sums[starts + sizes] - sums[starts] + sizes.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)).view(np.int64)
 
 
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` with as many underscores before them as it takes for ``df`` to have no such column."""
+    taken, before = {c.lower() for c in df.columns}, "_"
+    while any(before + name in taken for name in names):
+        before += "_"
+    return [before + name for name in names]
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node of the ``(a, b)`` edges.
 

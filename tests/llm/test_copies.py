@@ -63,8 +63,8 @@ def test_one_row_of_each_group_stays(spark):
     words = [f"word{i}" for i in range(60)]
     text, near, other = " ".join(words), " ".join(words[:-1]), " ".join(reversed(words))
     rows = [(1, text), (1, text), (1, near), (2, text), (None, other), (None, other), (None, other + " end"), (7, "alone"), (8, ""), (8, ""), (9, None)]
-    left = one_of_each(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, count string"))
-    assert left.columns == ["doc_id", "text", "count"]
+    left = one_of_each(spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, count string, _id int"))
+    assert left.columns == ["doc_id", "text", "count", "_id"]
     found = [(r.doc_id, r.text) for r in left.collect()]
     assert sorted(i or 0 for i, _ in found) == [0, 1, 7, 8, 8, 9]
     assert all(r in rows for r in found)

@@ -36,7 +36,7 @@ def test_lines_match_all_pairs(spark, monkeypatch, block):
         return " ".join(words)
 
     rows = [(i, "\n".join(line() for _ in range(rng.randrange(8)))) for i in range(120)]
-    df = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, text string, node int, removed_lines int")
+    df = spark.createDataFrame([(*r, 1, 2, 3, 4) for r in rows], "doc_id long, text string, node int, removed_lines int, _id int, _Lines int")
     found = drop_repeated_lines(df).collect()
     assert {r.doc_id: r.text for r in found} == plain(rows) and len(found) == len(rows)
     assert sum(r.removed_lines for r in found) > 50
