@@ -14,13 +14,19 @@ once, and adaptive execution splits a skewed partition of the raw side.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from decimal import Decimal
 from functools import reduce
 from operator import and_
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.storage import ensure_checkpoint_dir, fresh_path
+
 # Declared schema of the customer table.
 MEMBER_SCHEMA = T.StructType(
     [
@@ -107,6 +113,84 @@ def running_balances(table: DataFrame, deltas: DataFrame, key: str, column: str,
     return running.select(key, time, F.col("change").cast(kind).alias("change"), balance.cast(kind).alias("balance"))
 
 
+def _guard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Adds to each booking the balance it leads to and whether it is refused; a part's rows come one after the other."""
+    place, balance = None, 0
+    for batch in batches:
+        after, refused = np.zeros(len(batch), np.int64), np.zeros(len(batch), bool)
+        for i, (key, part, start, units) in enumerate(zip(*(batch[c].tolist() for c in ("key", "part", "start", "units")))):
+            if place != (key, part):
+                place, balance = (key, part), start
+            after[i] = balance + units
+            refused[i] = units < 0 and after[i] < 0
+            if not refused[i]:
+                balance += units
+        yield batch.assign(after=after, refused=refused)
+
+
+def guarded_increments(table: DataFrame, deltas: DataFrame, key: str, column: str, time: str, delta: str = "delta",
+                       part: str = "hour") -> tuple[DataFrame, DataFrame]:
+    """The table after its increments in the order of ``time``, without those that would overdraw it; and the refused ones.
+
+    An increment below 0 that would bring the balance below 0 is refused and changes
+    nothing. At equal times the larger one comes first, and increments without a time
+    precede all others. The table gets the columns ``refused``, a number, and ``refused_sum``.
+    Its key is unique, and amounts in the column's smallest unit fit 64 bits.
+
+    Whether an increment is refused depends on all before it, yet one key may hold a
+    large share of them. So its bookings are cut into ``part``s of time that are applied
+    at once, each from a guessed balance: as if nothing before were refused. A
+    part's decisions hold for a range of balances around the guess. Where the balance
+    that the earlier parts really lead to lies outside, the part is applied again from that one.
+    Each pass settles at least the first open part of every key, and usually all but those near 0.
+    """
+    spark, kind = table.sparkSession, table.schema[column].dataType
+    ensure_checkpoint_dir(spark)
+    path, unit = fresh_path(spark, "guarded-increments"), Decimal(1).scaleb(-kind.scale)
+    units = lambda name: (F.col(name).cast(kind) / F.lit(unit)).cast("long")
+    amount = lambda value: (value.cast("decimal(20,0)") * F.lit(unit)).cast(kind)
+    opening = table.where(F.col(column).isNotNull()).select(F.col(key).alias("key"), units(column).alias("opening"))
+    since = F.coalesce(F.unix_seconds(F.date_trunc(part, time)), F.lit(-(1 << 62)))
+    bookings = deltas.where(F.col(delta).isNotNull()).select(
+        F.col(key).alias("key"), since.alias("part"), F.col(time).alias("time"), units(delta).alias("units"))
+    bookings = bookings.join(opening.select("key"), "key", "left_semi").checkpoint()
+    before = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+
+    def started(parts: DataFrame) -> DataFrame:
+        start = F.col("opening") + F.coalesce(F.sum("change").over(before), F.lit(0))
+        return parts.join(opening, "key").withColumn("start", start).drop("opening")
+
+    parts = bookings.groupBy("key", "part").agg(F.sum("units").alias("change"))
+    settled, stale, number = None, started(parts).select("key", "part", "start").checkpoint(), 0
+    while not stale.isEmpty():
+        rows = bookings.join(stale, ["key", "part"]).repartition("key", "part")
+        rows = rows.sortWithinPartitions("key", "part", "time", F.desc("units"))
+        schema = T.StructType([*rows.schema.fields, T.StructField("after", T.LongType()), T.StructField("refused", T.BooleanType())])
+        rows.mapInPandas(_guard, schema).write.parquet(f"{path}/pass={number}")
+        taken = F.when(~F.col("refused"), F.col("units"))
+        applied = spark.read.parquet(f"{path}/pass={number}").groupBy("key", "part").agg(
+            F.coalesce(F.sum(taken), F.lit(0)).alias("change"),
+            (F.first("start") - F.min(F.when(taken < 0, F.col("after")))).alias("least"),
+            (F.first("start") - F.max(F.when(F.col("refused"), F.col("after")))).alias("below"),
+            F.lit(number).alias("pass"))
+        settled = applied if settled is None else settled.join(stale, ["key", "part"], "left_anti").unionByName(applied)
+        settled = settled.checkpoint()
+        outside = (F.col("start") < F.col("least")) | (F.col("start") >= F.col("below"))
+        stale, number = started(settled).where(outside).select("key", "part", "start").checkpoint(), number + 1
+    if settled is None:
+        return (table.withColumns({"refused": F.lit(0).cast("long"), "refused_sum": F.lit(0).cast(kind)}),
+                deltas.select(key, delta, time).limit(0))
+    judged = spark.read.parquet(path).where("refused").join(settled.select("key", "part", "pass"), ["key", "part", "pass"])
+    refusals = judged.groupBy("key").agg(F.count("*").alias("refused"), F.sum("units").alias("refused_units"))
+    sums = settled.groupBy("key").agg(F.sum("change").alias("change")).join(refusals, "key", "left")
+    zero = F.lit(0).cast("long")
+    total = (F.col(column) + amount(F.coalesce("change", zero))).cast(kind)
+    result = table.join(sums, table[key] == sums["key"], "left").select(
+        *((total if c == column else table[c]).alias(c) for c in table.columns),
+        F.coalesce("refused", zero).alias("refused"), amount(F.coalesce("refused_units", zero)).alias("refused_sum"))
+    return result, judged.select(F.col("key").alias(key), amount(F.col("units")).alias(delta), F.col("time").alias(time))
+
+
 def unknown_key_rows(deltas: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Rows of ``deltas`` whose key matches no row of ``table``, all columns unchanged."""
     return deltas.join(table.select(key), key, "left_anti")

@@ -92,12 +92,29 @@ def ledger_increments(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.schema(ledger.schema).parquet(f"{base}/snapshot")
 
 
+def ledger_guarded_increments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Applies increments in the order of booking, refusing each one that would overdraw its order.
+
+    Each run writes a new version of ``out`` with a ``snapshot`` of the ledger's own schema,
+    the ``refused`` increments and, ``unapplied``, those whose order is missing. Returns the
+    ledger with the number and sum of each order's refused increments.
+    """
+    ledger, deltas = read_table(spark, root, "ledger"), read_table(spark, root, "ledger_deltas")
+    applied, refused = ops.guarded_increments(ledger, deltas, "order_id", "total", "created_at")
+    with new_version(spark, out, "guarded_ledger") as base:
+        applied.write.parquet(f"{base}/totals")
+        totals = spark.read.parquet(f"{base}/totals")
+        totals.select(*ledger.columns).write.parquet(f"{base}/snapshot")
+        refused.write.parquet(f"{base}/refused")
+        ops.unknown_key_rows(deltas, ledger, "order_id").write.parquet(f"{base}/unapplied")
+    return totals.select("order_id", "total", "refused", "refused_sum")
+
+
 def unknown_key_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Increments whose order is not in the ledger, unchanged and with repeats."""
     return ops.unknown_key_rows(read_table(spark, root, "ledger_deltas"), read_table(spark, root, "ledger"), "order_id")
 
 
-
 def ledger_audit(spark: SparkSession, root: str) -> DataFrame:
     """Money totals around a batch of increments, one row per measure: ``(measure, amount)``.
 

@@ -32,6 +32,21 @@ SELECT c.order_id, c.created_at, c.change::DECIMAL(18,2) AS change,
 FROM changes c JOIN ledger l USING (order_id)
 """
 
+LEDGER_GUARDED_INCREMENTS_SQL = """
+WITH bookings AS (
+  SELECT order_id, list({'b': delta::DECIMAL(38,2), 'n': 0::BIGINT, 's': 0::DECIMAL(38,2)} ORDER BY created_at, delta DESC) AS steps
+  FROM ledger_deltas WHERE delta IS NOT NULL GROUP BY order_id
+),
+folded AS (
+  SELECT l.order_id, list_reduce(
+    list_prepend({'b': l.total::DECIMAL(38,2), 'n': 0::BIGINT, 's': 0::DECIMAL(38,2)}, coalesce(steps, [])),
+    lambda x, y: CASE WHEN y.b < 0 AND x.b + y.b < 0 THEN {'b': x.b, 'n': x.n + 1, 's': (x.s + y.b)::DECIMAL(38,2)}
+                      ELSE {'b': (x.b + y.b)::DECIMAL(38,2), 'n': x.n, 's': x.s} END) AS r
+  FROM ledger l LEFT JOIN bookings USING (order_id)
+)
+SELECT order_id, r.b::DECIMAL(18,2) AS total, r.n AS refused, r.s::DECIMAL(18,2) AS refused_sum FROM folded
+"""
+
 MEMBER_ID_LOOKUP_SQL = "SELECT member_id, name, age, phone, address FROM members WHERE member_id = 1"
 
 UNKNOWN_KEY_DELTAS_SQL = """

@@ -63,6 +63,7 @@ JOBS = [
     (trips.trip_takings, trips_sql.TRIP_TAKINGS_SQL),
     (trips.zone_trip_flows, trips_sql.ZONE_TRIP_FLOWS_SQL),
     (records.ledger_statement, records_sql.LEDGER_STATEMENT_SQL),
+    (records.ledger_guarded_increments, records_sql.LEDGER_GUARDED_INCREMENTS_SQL),
     (records.member_id_lookup, records_sql.MEMBER_ID_LOOKUP_SQL),
 ]
 

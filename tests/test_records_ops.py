@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -78,3 +80,32 @@ def test_sorted_layout_lookup_returns_same_rows(spark, tmp_path):
     back = ops.equality_lookup(spark.read.parquet(path), "member_id", 3)
     assert sorted(tuple(r) for r in back.collect()) == [(3, "n3", 23, None, "x")] * 2
     assert "PushedFilters: [IsNotNull(member_id), EqualTo(member_id,3)]" in back._jdf.queryExecution().executedPlan().toString()
+
+
+def test_guarded_increments_match_one_by_one_booking(spark):
+    rng = random.Random(5)
+    start = datetime(2023, 3, 15)
+    ledger = [(i, Decimal(rng.randrange(-500, 3000)) / 100) for i in range(40)] + [(98, None), (99, Decimal("7.00"))]
+    # Order 0 holds most bookings and stays near zero, so parts of its day depend on each other.
+    deltas = [(rng.choice([0, 0, 0, *range(45), None]), start + timedelta(minutes=5 * rng.randrange(72)), Decimal(rng.randrange(-900, 800)) / 100)
+              for _ in range(1500)]
+    deltas += [(1, start, None), (98, start, Decimal("-1.00")), (2, None, Decimal("-0.01")), *deltas[:20]]
+    want, refused = {}, []
+    for order, balance in ledger:
+        n = total = 0
+        bookings = [d for d in deltas if d[0] == order and d[2] is not None and balance is not None]
+        for booking in sorted(bookings, key=lambda d: (d[1] is not None, d[1] or start, -d[2])):
+            if booking[2] < 0 and balance + booking[2] < 0:
+                n, total = n + 1, total + booking[2]
+                refused.append((order, booking[2], booking[1]))
+            else:
+                balance += booking[2]
+        want[order] = (order, balance, n, total)
+    table = spark.createDataFrame(ledger, "id LONG, total DECIMAL(18,2)")
+    rows = spark.createDataFrame(deltas, "id LONG, at TIMESTAMP, delta DECIMAL(18,2)")
+    applied, kept_out = ops.guarded_increments(table, rows, "id", "total", "at")
+    assert {r.id: tuple(r) for r in applied.collect()} == want
+    order = lambda row: (row[0], row[1], str(row[2]))
+    assert sorted(map(tuple, kept_out.collect()), key=order) == sorted(refused, key=order) and len(refused) > 100
+    none, nothing = ops.guarded_increments(table, rows.limit(0), "id", "total", "at")
+    assert {tuple(r) for r in none.collect()} == {(*r, 0, 0) for r in ledger} and nothing.count() == 0
