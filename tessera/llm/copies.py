@@ -152,9 +152,10 @@ def copy_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
                                     "node": nodes, "keys": key_lists(nodes, tokens, sizes, percent).set_axis(rows.index)}).astype({"doc_id": "Int64"})
 
     described = docs.mapInPandas(describe, "doc_id long, text_hash long, n_shingles long, node long, keys array<long>").checkpoint()
-    distinct = described.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    distinct = described.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("n_shingles").alias("size"))
     together = clusters(described.select("node", "keys"))
-    wanted = distinct.select("node", "first").join(together, "node").select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"), "cluster")
+    members = distinct.join(together, "node").select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"), "cluster", "size").checkpoint()
+    wanted = members.drop("size")
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))).select("cluster", "text")
 
     def tokens_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -165,7 +166,7 @@ def copy_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
                                     "tokens": as_lists(tokens.view(np.int64), sizes)})
 
     sets = texts.mapInPandas(tokens_of, "cluster long, node long, tokens array<long>")
-    linked = components(search_clusters(sets, lambda group: linked_sets(group, percent), "a long, b long"))
+    linked = components(search_clusters(sets, members, lambda group: linked_sets(group, percent), "a long, b long"))
     ids = described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
     named = ids.join(linked, "node", "left").select("node", "least", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))

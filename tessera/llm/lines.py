@@ -44,8 +44,9 @@ def line_sets(texts: list[str | None], wanted: list | None = None) -> tuple[np.n
     for owner, text in enumerate(texts):
         words, line = word_hashes(text)
         sizes = np.bincount(line)
-        place = np.arange(len(line)) - (np.cumsum(sizes) - sizes)[line]
-        words = np.where(sizes[line] < LEAST_WORDS, mix(words + place.astype(np.uint64) + np.uint64(1)), words)
+        short = np.flatnonzero((sizes < LEAST_WORDS)[line])
+        place = short - (np.cumsum(sizes) - sizes)[line[short]]
+        words[short] = mix(words[short] + place.astype(np.uint64) + np.uint64(1))
         kept = sizes > 0
         if wanted is not None:
             kept &= np.isin(np.arange(len(sizes)), wanted[owner])
@@ -53,10 +54,11 @@ def line_sets(texts: list[str | None], wanted: list | None = None) -> tuple[np.n
         found.append((words[kept[line]], sizes[kept], np.full(len(numbers), owner), numbers))
     hashes, sizes, owners, numbers = map(np.concatenate, zip(*found))
     line = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.lexsort((hashes, line))
-    hashes, line = hashes[order], line[order]
-    new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
+    # Hashed with its line, a word equals only its own repeats there.
+    placed = hashes ^ mix(line.astype(np.uint64) + np.uint64(1))
+    order = np.argsort(placed)
+    placed, new = placed[order], np.ones(len(hashes), bool)
+    new[order[1:][placed[1:] == placed[:-1]]] = False
     return hashes[new], np.bincount(line[new], minlength=len(sizes)), owners, numbers.astype(np.int32)
 
 
@@ -125,13 +127,15 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 tokens, sizes, owners, numbers = line_sets(rows["text"].tolist())
                 nodes = set_hash(tokens, sizes)
                 yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64").array[owners], "text_hash": rows["text_hash"].to_numpy()[owners], "line": numbers,
-                                    "node": nodes, "keys": key_lists(nodes, tokens, sizes, percent)})
+                                    "node": nodes, "size": sizes, "keys": key_lists(nodes, tokens, sizes, percent)})
 
-    lines = docs.withColumn("text_hash", F.xxhash64("text")).mapInPandas(describe, "doc_id long, text_hash long, line int, node long, keys array<long>").checkpoint()
+    lines = docs.withColumn("text_hash", F.xxhash64("text")).mapInPandas(describe, "doc_id long, text_hash long, line int, node long, size int, keys array<long>").checkpoint()
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "line")
-    firsts = lines.groupBy("node").agg(F.min(place).alias("first"))
-    together = clusters(lines.select("node", "keys"))
-    wanted = firsts.select("node", "first").join(together, "node").select("first.doc_id", "first.text_hash", F.struct("first.line", "cluster").alias("item"))
+    firsts = lines.groupBy("node").agg(F.min(place).alias("first"), F.first("size").alias("size"), F.count("*").alias("copies"))
+    # Most lines occur once and are near no other; only the rest is looked at again.
+    open_sets = firsts.join(clusters(lines.select("node", "keys")), "node", "left").where("cluster is not null or copies > 1").checkpoint()
+    members = open_sets.where("cluster is not null")
+    wanted = members.select("first.doc_id", "first.text_hash", F.struct("first.line", "cluster").alias("item"))
     wanted = wanted.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.array_sort(F.collect_list("item")).alias("items"))
     # The same join keys as in drop_repeated_lines, so that a table without more columns is shuffled once for both.
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
@@ -147,9 +151,9 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                     "text_hash": rows["text_hash"].to_numpy()[owners], "line": numbers, "tokens": as_lists(tokens.view(np.int64), sizes)})
 
     sets = texts.mapInPandas(tokens_of, "cluster long, node long, doc_id long, text_hash long, line int, tokens array<long>")
-    near = search_clusters(sets, lambda group: later_matches(group, percent), "node long").distinct().withColumn("near", F.lit(True))
-    verdict = firsts.select("node", "first").join(near, "node", "left")
-    gone = lines.drop("keys").join(verdict, "node").where(F.col("near") | (place != F.col("first")))
+    near = search_clusters(sets, members, lambda group: later_matches(group, percent), "node long").distinct().withColumn("near", F.lit(True))
+    verdict = open_sets.join(near, "node", "left").where("near or copies > 1").select("node", "first", "near")
+    gone = lines.drop("keys", "size").join(verdict, "node").where(F.col("near") | (place != F.col("first")))
     return gone.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("lines"))
 
 

@@ -187,15 +187,15 @@ def clusters(keyed: DataFrame) -> DataFrame:
     return components(edges).withColumnRenamed("component", "cluster")
 
 
-def search_clusters(sets: DataFrame, search: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+def search_clusters(sets: DataFrame, members: DataFrame, search: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Applies ``search`` to the sets of every cluster, given as ``cluster``, ``node``, ``tokens`` and more columns.
 
-    A cluster above BLOCK_TOKENS is dealt into blocks and searched block pair by
+    ``members`` has the ``cluster`` and ``size`` of each set, so that the sets themselves are made only once. A cluster above BLOCK_TOKENS is dealt into blocks and searched block pair by
     block pair, so that every two sets still meet and no task holds more than two
     blocks at a time. Small clusters are searched together, up to RUN_TOKENS.
     ``search`` gets each set once and its results may repeat.
     """
-    blocks = sets.groupBy("cluster").agg(F.ceil(F.sum(F.size("tokens")) / BLOCK_TOKENS).cast("int").alias("blocks"))
+    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_TOKENS).cast("int").alias("blocks"))
     rows = sets.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1)))
     pair = F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other"))
