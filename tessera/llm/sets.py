@@ -7,10 +7,15 @@ sets. So each set gets one key per class, made of all the class's tokens, and
 linked sets always share a key, while sets that share only a common phrase do
 not. The sets that keys connect form clusters, which a join then searches
 exactly; no pair of a cluster is ever listed.
+
+Two similar large sets agree in a good part of their classes, not just in one. So
+a set has keys for a fixed number of its classes only, however large it is, and
+the chance that a link has no shared key among them is below MISSED.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -36,6 +41,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 LEVEL_STEPS = 3
 #: Tokens that a class of the level's smallest sets has on average at least, so that few classes are empty.
 CLASS_TOKENS = 3.5
+#: How likely two sets at the threshold may be to share no key.
+MISSED = 1e-12
 #: A 64-bit number for each byte, from which words are hashed.
 BYTES = mix(mix(np.arange(1, 257, dtype=np.uint64)))
 IN_WORDS = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -59,8 +66,8 @@ def word_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return mix(np.add.reduceat(letters, first)), np.searchsorted(np.flatnonzero(data == 10), starts, side="right")
 
 
-def size_levels(percent: int) -> np.ndarray:
-    """Bounds of size levels such that two similar sets lie in the same level or in neighbouring ones.
+def level_steps(percent: int) -> int:
+    """Width of a size level, in steps from a set to the largest that can be similar to it.
 
     Wide levels mean more keys in each, narrow ones more sets with keys in two; LEVEL_STEPS is about the best for both.
     But a level's number of classes follows from its largest sets, and classes that are empty in
@@ -69,12 +76,29 @@ def size_levels(percent: int) -> np.ndarray:
     steps = LEVEL_STEPS
     while steps > 1 and (percent / 100) ** steps * (100 + percent) / (200 - 2 * percent) < CLASS_TOKENS:
         steps -= 1
+    return steps
+
+
+def size_levels(percent: int) -> np.ndarray:
+    """Bounds of size levels such that two similar sets lie in the same level or in neighbouring ones."""
+    steps = level_steps(percent)
     bounds = [1]
     while bounds[-1] < 1 << 40:
         bounds.append(max(bounds[-1] + 1, -(-bounds[-1] * 100**steps // percent**steps)))
     return np.array(bounds, np.int64)
 
 
+def enough_classes(percent: int) -> int:
+    """Of how many classes two similar sets agree in one with two tokens or more, but for a chance of MISSED.
+
+    There are 9 classes or more for 8 differing tokens, and hashing spreads these and the
+    common tokens over the classes independently.
+    """
+    common = (percent / 100) ** (1 + level_steps(percent)) * (100 + percent) / (200 - 2 * percent) * 8 / 9
+    agree = math.exp(-8 / 9) * (1 - math.exp(-common) * (1 + common))
+    return math.ceil(math.log(MISSED) / math.log1p(-agree))
+
+
 def class_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int, wanted: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
     """``(set number, key)`` for the ``wanted`` sets, given one after the other in ``tokens``, each without repeats.
 
@@ -83,8 +107,9 @@ def class_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int, wanted: np.n
     With at most ``d`` differing tokens and ``d + s`` classes, two similar sets
     agree in ``s`` classes at least. The strongest of those, by number of tokens, is
     never among the ``s - 1`` weakest classes of either set, so those get no key.
+    Where that leaves more than ``enough_classes``, so many classes are used, the same in all sets.
     """
-    bounds, owners = size_levels(percent), np.repeat(np.arange(len(sizes)), sizes)
+    bounds, enough, owners = size_levels(percent), enough_classes(percent), np.repeat(np.arange(len(sizes)), sizes)
     own_level = np.searchsorted(bounds, sizes, side="right") - 1
     found_sets, found_keys = [], []
     for step in (0, 1):
@@ -93,11 +118,15 @@ def class_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int, wanted: np.n
         spare = 2 + differing // 8
         reached = wanted & (sizes > 0) & (100 * sizes >= percent * bounds[level] * step)
         classes = np.where((differing > 0) & reached, differing + spare, 0)
-        first = np.cumsum(classes) - classes
         used = classes[owners] > 0
         token, owner = mix(tokens[used] + np.uint64(0x9E3779B97F4A7C15)), owners[used]
-        at = first[owner] + (token % classes[owner].astype(np.uint64)).astype(np.int64)
-        token, total = mix(token), int(classes.sum())
+        number = (token % classes[owner].astype(np.uint64)).astype(np.int64)
+        # Large sets have keys for their first classes only.
+        large = classes - spare + 1 > enough
+        classes = np.where(large, enough, classes)
+        first = np.cumsum(classes) - classes
+        used = number < classes[owner]
+        at, token, total = first[owner[used]] + number[used], mix(token[used]), int(classes.sum())
         # Halves of the hashes are added as doubles, which is exact for sets below 2^21 tokens and the same for equal classes always.
         low = np.bincount(at, (token & np.uint64(0xFFFFFFFF)).astype(np.float64), total).astype(np.uint64)
         high = np.bincount(at, (token >> np.uint64(32)).astype(np.float64), total).astype(np.uint64)
@@ -105,7 +134,7 @@ def class_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int, wanted: np.n
         owner = np.repeat(np.arange(len(sizes)), classes)
         number = np.arange(total) - first[owner]
         order = np.lexsort((number, count, owner))
-        kept = order[number >= (spare - 1)[owner]]
+        kept = order[np.where(large[owner], count[order] > 1, number >= (spare - 1)[owner])]
         key = mix(mix(low[kept] * np.uint64(0x9E3779B97F4A7C15) + high[kept]) + (level[owner[kept]] << 32 | number[kept]).astype(np.uint64))
         found_sets.append(owner[kept])
         found_keys.append(key)

@@ -10,7 +10,7 @@ import pytest
 
 from tessera.llm import sets
 from tessera.llm.copies import copy_groups, linked_sets, one_of_each
-from tessera.llm.sets import class_keys
+from tessera.llm.sets import class_keys, enough_classes
 
 
 def plain(rows, n, percent):
@@ -102,6 +102,14 @@ def test_unrelated_sets_share_no_key_and_similar_ones_do(percent):
             assert set(keys[owner == 0].tolist()) & set(keys[owner == 1].tolist())
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_large_sets_have_no_more_keys_than_others(percent):
+    rng = np.random.default_rng(percent)
+    for size in (2000, 20_000, 200_000):
+        owner, _ = class_keys(rng.integers(0, 2**63, size, dtype=np.uint64), np.array([size]), percent)
+        assert 0 < len(owner) <= 2 * enough_classes(percent) < 200
+
+
 def test_many_copies_of_one_template_take_time_in_proportion():
     rng = np.random.default_rng(3)
 
