@@ -32,27 +32,14 @@ def docs_from_table(files: DataFrame, path_col: str = "path", text_col: str = "t
     )
 
 
-def _empty_files(spark: SparkSession, root: str) -> list[str]:
-    """Paths of the zero-byte files under ``root``.
+def _file_names(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """``name`` of every file that ``files`` was opened on, as ``input_file_name`` gives it, empty files included.
 
-    Spark's file sources split files into byte ranges and a zero-byte file has
-    none, so it yields no row. Only these files are listed here, through the
-    Hadoop file system of the session, the same listing Spark's own file index
-    makes on the driver.
+    The names stay in the JVM, where Spark has listed them already.
     """
     jvm = spark.sparkContext._jvm
-    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(hadoop_conf)
-    found = []
-    files = fs.listFiles(path, True)
-    while files.hasNext():
-        status = files.next()
-        if status.getLen() == 0:
-            name = status.getPath().getName()
-            if not name.startswith((".", "_")):
-                found.append(status.getPath().toString())
-    return found
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    return DataFrame(spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING()), spark).toDF("name")
 
 
 def corpus_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -63,18 +50,14 @@ def corpus_scan(spark: SparkSession, root: str) -> DataFrame:
     endings, blanks and case are kept exactly; bytes that are no UTF-8 become
     replacement characters and empty files rows with an empty text.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(F.col("path"), F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
-    )
-    empty = _empty_files(spark, root)
-    if empty:
-        blanks = spark.createDataFrame([(p, "") for p in empty], "path STRING, text STRING")
-        files = files.unionByName(blanks)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    texts = files.select(F.input_file_name().alias("name"), F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
+    # Spark reads files in byte ranges, of which an empty file has none, so these come from the listing only.
+    found = _file_names(spark, files).join(texts, "name", "left")
+    path = F.url_decode(F.replace("name", F.lit("+"), F.lit("%2B")))
+    found = found.select(path.alias("path"), F.coalesce("text", F.lit("")).alias("text"))
     doc = last_segments("path", 2)
-    return files.select(doc.alias("doc"), path_category(doc).alias("category"), F.col("text"))
+    return found.select(doc.alias("doc"), path_category(doc).alias("category"), F.col("text"))
 
 
 def text_line_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -105,3 +105,22 @@ def test_tree_with_bytes_that_are_no_text(spark, tmp_path):
     (tmp_path / "art" / "1.txt").write_bytes(b"caf\xe9 sea\r\n")
     (tmp_path / "art" / "2.txt").write_bytes("café".encode())
     assert {r.doc: r.text for r in corpus_scan(spark, str(tmp_path)).collect()} == {"art/1.txt": "caf� sea\r\n", "art/2.txt": "café"}
+
+
+def test_empty_files_are_found_without_a_call_for_each_file(spark, tmp_path, monkeypatch):
+    texts = {"art/a b+c%20é.txt": "", "art/2.txt": "x", "sea/1.txt": "", "sea/deep/3.txt": "y"}
+    for path, text in texts.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(text)
+    calls, send = [], type(spark._jvm._gateway_client).send_command
+    monkeypatch.setattr(type(spark._jvm._gateway_client), "send_command", lambda *a, **k: calls.append(1) or send(*a, **k))
+    corpus_scan(spark, str(tmp_path))
+    few = len(calls)
+    for i in range(50):
+        (tmp_path / "sea" / f"more{i}.txt").write_text("")
+    calls.clear()
+    found = corpus_scan(spark, str(tmp_path))
+    assert len(calls) < few + 50
+    assert {r.doc: r.text for r in found.collect() if "more" not in r.doc} == {
+        "art/a b+c%20é.txt": "", "art/2.txt": "x", "sea/1.txt": "", "deep/3.txt": "y"}
+    assert found.count() == 54
