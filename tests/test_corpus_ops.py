@@ -113,7 +113,14 @@ def test_empty_files_are_found_without_a_call_for_each_file(spark, tmp_path, mon
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_text(text)
     calls, send = [], type(spark._jvm._gateway_client).send_command
-    monkeypatch.setattr(type(spark._jvm._gateway_client), "send_command", lambda *a, **k: calls.append(1) or send(*a, **k))
+
+    def count(client, command, *a, **k):
+        # Releasing objects of earlier calls happens at any time and does not count.
+        if not command.startswith("m\n"):
+            calls.append(command)
+        return send(client, command, *a, **k)
+
+    monkeypatch.setattr(type(spark._jvm._gateway_client), "send_command", count)
     corpus_scan(spark, str(tmp_path))
     few = len(calls)
     for i in range(50):
