@@ -23,9 +23,11 @@ from tessera.storage import ensure_checkpoint_dir
 
 LEAST_COSINE = 0.9
 BLOCK_DIMENSIONS = 16
-#: Vectors in a tile, and how many of them are held against another tile at once.
-TILE = 8192
+#: Vectors in a tile at most, and how many of them are held against another tile at once.
+TILE = 65_536
 ROWS = 512
+#: Tiles at least, so that several tasks share the work; each vector is sent to as many pairs as there are tiles.
+LEAST_TILES = 6
 #: Candidates verified at once.
 CANDIDATES = 200_000
 
@@ -90,6 +92,21 @@ def join_tiles(vectors: pd.DataFrame, least: float) -> pd.DataFrame:
     return pd.DataFrame({"a": node[linked], "b": node[labels[linked]], "n": counts[linked]})
 
 
+def tile_pairs(distinct: DataFrame) -> DataFrame:
+    """The ``node``, ``weight`` and ``vector`` rows dealt into tiles, one copy for each pair ``i``, ``j`` that a tile is in.
+
+    The pairs are spread over as many tasks as Spark shuffles into. Most tables have vectors of one
+    length only, so nothing is shuffled by length, which would leave all pairs to one task.
+    """
+    tiles = distinct.groupBy(F.size("vector").alias("size")).agg(F.greatest(F.lit(LEAST_TILES), F.ceil(F.count("*") / TILE)).cast("int").alias("tiles"))
+    dealt = distinct.withColumn("size", F.size("vector")).join(F.broadcast(tiles), "size")
+    dealt = dealt.withColumn("tile", F.pmod(F.xxhash64("node", F.lit(1)), "tiles").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    dealt = dealt.select("size", "node", "weight", "vector", "tile", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(tasks, "size", "i", "j")
+
+
 def embedding_groups(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     """``vec_id``, ``n_links`` and ``component_id`` of a table with ``vec_id`` and ``embedding``, and whether the row is ``kept``.
 
@@ -104,11 +121,7 @@ def embedding_groups(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFra
     usable = F.coalesce(finite & F.exists(value, lambda x: x != 0), F.lit(False))
     rows = vectors.select("vec_id", value.alias("vector"), F.when(usable, F.xxhash64(value)).alias("node"))
     distinct = rows.where("node is not null").groupBy("node").agg(F.count("*").alias("weight"), F.first("vector").alias("vector"))
-    tiles = distinct.groupBy(F.size("vector").alias("size")).agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    dealt = distinct.withColumn("size", F.size("vector")).join(tiles, "size").withColumn("tile", F.pmod(F.xxhash64("node", F.lit(1)), "tiles").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    dealt = dealt.select("size", "node", "weight", "vector", "tile", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
-    found = dealt.groupBy("size", "i", "j").applyInPandas(lambda group: join_tiles(group, least), "a long, b long, n long").checkpoint()
+    found = tile_pairs(distinct).groupBy("size", "i", "j").applyInPandas(lambda group: join_tiles(group, least), "a long, b long, n long").checkpoint()
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     named = distinct.select("node", "weight").join(counts, "node", "left").join(components(found.select("a", "b")), "node", "left")
     named = named.select("node", (F.coalesce("n", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "node").alias("component"))

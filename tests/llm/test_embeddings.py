@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import embeddings
-from tessera.llm.embeddings import embedding_groups
+from tessera.llm.embeddings import embedding_groups, tile_pairs
 
 
 @pytest.mark.parametrize("tile", [8192, 60])
@@ -26,3 +27,11 @@ def test_groups_match_all_pairs(spark, monkeypatch, tile):
         group = np.array([group[row].min() for row in linked])
     assert found == {**{i: (int(linked[i].sum()) - 1, int(group[i]), bool(group[i] == i)) for i in range(len(x))}, **{i: (0, i, True) for i, _ in odd}}
     assert sum(linked.sum(1) > 1) > 50 and embedding_groups(df.limit(0)).count() == 0
+
+
+def test_pairs_of_tiles_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "TILE", 50)
+    distinct = spark.range(400).selectExpr("id AS node", "1L AS weight", "array(double(id), 1D) AS vector")
+    tasks = tile_pairs(distinct).select("i", "j", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == len({(r.i, r.j) for r in tasks}) == 8 * 9 // 2
+    assert len({r.task for r in tasks}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
