@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.sets import as_lists, clusters, components, key_lists, mix, search_clusters, set_hash, unused_names, word_hashes
 from tessera.sources.tables import read_table
-from tessera.storage import ensure_checkpoint_dir
+from tessera.storage import checkpointed
 
 #: Texts whose grams are hashed together.
 BATCH = 256
@@ -139,7 +139,6 @@ def copy_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     equal texts, a null id never names a group unless all of it have none, an empty
     table stays empty, and other columns are left out.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,10 +150,10 @@ def copy_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
                 yield pd.DataFrame({"doc_id": rows["doc_id"], "text_hash": rows["text_hash"], "n_shingles": sizes,
                                     "node": nodes, "keys": key_lists(nodes, tokens, sizes, percent).set_axis(rows.index)}).astype({"doc_id": "Int64"})
 
-    described = docs.mapInPandas(describe, "doc_id long, text_hash long, n_shingles long, node long, keys array<long>").checkpoint()
+    described = checkpointed(docs.mapInPandas(describe, "doc_id long, text_hash long, n_shingles long, node long, keys array<long>"))
     distinct = described.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("n_shingles").alias("size"))
     together = clusters(described.select("node", "keys"))
-    members = distinct.join(together, "node").select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"), "cluster", "size").checkpoint()
+    members = checkpointed(distinct.join(together, "node").select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"), "cluster", "size"))
     wanted = members.drop("size")
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))).select("cluster", "text")
 
@@ -186,14 +185,14 @@ def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     Of rows that repeat its id and text one stays. Documents without words all stay.
     """
-    groups = copy_groups(docs, n, percent).where("component is not null").groupBy("component", "doc_id", "text_hash").count().checkpoint()
+    groups = checkpointed(copy_groups(docs, n, percent).where("component is not null").groupBy("component", "doc_id", "text_hash").count())
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     firsts = groups.groupBy("component").agg(F.min(place).alias("first"))
     own_id, own_hash = unused_names(docs, "id", "hash")
     judged = groups.join(firsts, "component").select(F.col("doc_id").alias(own_id), F.col("text_hash").alias(own_hash), "count", (place == F.col("first")).alias("stays"))
     same = docs["doc_id"].eqNullSafe(F.col(own_id)) & (F.xxhash64(docs["text"]) == F.col(own_hash))
     gone = judged.where("not stays")
-    repeated = judged.where("stays and count > 1").select(own_id, own_hash).checkpoint()
+    repeated = checkpointed(judged.where("stays and count > 1").select(own_id, own_hash))
     if repeated.isEmpty():
         return docs.join(gone, same, "left_anti")
     once = docs.join(repeated, same).dropDuplicates([own_id, own_hash]).select(*(docs[c] for c in docs.columns))

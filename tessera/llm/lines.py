@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.sets import as_lists, clusters, key_lists, mix, search_clusters, set_hash, unused_names, word_hashes
 from tessera.sources.tables import read_table
-from tessera.storage import ensure_checkpoint_dir
+from tessera.storage import checkpointed
 
 #: Shorter lines must agree in the order of their words too.
 LEAST_WORDS = 5
@@ -117,7 +117,6 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Lines are ordered by document id, nulls last, then text and place. Rows that
     repeat an id and text count as one document.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -129,11 +128,11 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64").array[owners], "text_hash": rows["text_hash"].to_numpy()[owners], "line": numbers,
                                     "node": nodes, "size": sizes, "keys": key_lists(nodes, tokens, sizes, percent)})
 
-    lines = docs.withColumn("text_hash", F.xxhash64("text")).mapInPandas(describe, "doc_id long, text_hash long, line int, node long, size int, keys array<long>").checkpoint()
+    lines = checkpointed(docs.withColumn("text_hash", F.xxhash64("text")).mapInPandas(describe, "doc_id long, text_hash long, line int, node long, size int, keys array<long>"))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "line")
     firsts = lines.groupBy("node").agg(F.min(place).alias("first"), F.first("size").alias("size"), F.count("*").alias("copies"))
     # Most lines occur once and are near no other; only the rest is looked at again.
-    open_sets = firsts.join(clusters(lines.select("node", "keys")), "node", "left").where("cluster is not null or copies > 1").checkpoint()
+    open_sets = checkpointed(firsts.join(clusters(lines.select("node", "keys")), "node", "left").where("cluster is not null or copies > 1"))
     members = open_sets.where("cluster is not null")
     wanted = members.select("first.doc_id", "first.text_hash", F.struct("first.line", "cluster").alias("item"))
     wanted = wanted.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.array_sort(F.collect_list("item")).alias("items"))

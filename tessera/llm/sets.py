@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.storage import fresh_path
+from tessera.storage import checkpointed
 
 #: Tokens of a cluster that are searched together, 8 bytes each; larger clusters are split into blocks, and each pair of blocks is searched.
 BLOCK_TOKENS = 4_000_000
@@ -177,7 +177,7 @@ def components(edges: DataFrame) -> DataFrame:
     its smallest one, then its smaller ones. Each step is an aggregate and a join,
     which splits hot nodes, and is checkpointed.
     """
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    edges = checkpointed(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
     def summary(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
@@ -189,7 +189,7 @@ def components(edges: DataFrame) -> DataFrame:
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a")
-        edges = small.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(small.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+        edges = checkpointed(small.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(small.select("a", F.col("m").alias("b"))).distinct())
         after = summary(edges)
         if after == before:
             break
@@ -201,17 +201,13 @@ def components(edges: DataFrame) -> DataFrame:
 def clusters(keyed: DataFrame) -> DataFrame:
     """``node`` and ``cluster`` for sets, given as ``node`` and an array of ``keys``, that share a key with another set.
 
-    Rows may repeat a node, with or without its keys. Most keys belong to one set
-    only, so a first pass finds the others by half of the node's hash, and only
-    those are joined. They are stored, which tells Spark their size: few enough are
-    broadcast, and then no further key is shuffled.
+    Rows may repeat a node, with or without its keys. The keys, which are many, are
+    shuffled once: the join finds them where the smallest node of each key was taken. Most
+    belong to one set only and link nothing.
     """
-    spark = keyed.sparkSession
-    keys = keyed.select("node", F.explode("keys").alias("key"))
-    half, path = F.shiftright("node", 32).cast("int"), fresh_path(spark, "shared-keys")
-    keys.groupBy("key").agg(F.min(half).alias("a"), F.max(half).alias("b")).where("a != b").select("key").write.parquet(path)
-    keys = keys.join(spark.read.parquet(path), "key")
-    hubs = keys.groupBy("key").agg(F.min("node").alias("hub"))
+    # Both sides of the join must read the same columns and rows, or Spark shuffles each by itself.
+    keys = keyed.select("node", F.explode("keys").alias("key")).where("node is not null and key is not null").repartition("key")
+    hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
     edges = keys.join(hubs, "key").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     return components(edges).withColumnRenamed("component", "cluster")
 
