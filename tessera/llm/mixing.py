@@ -51,20 +51,31 @@ def source_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
         left -= sum(MOST_PASSES * sizes[s] for s in above)
 
 
+def in_parts(docs: DataFrame) -> DataFrame:
+    """``docs`` plus ``part``, the hashed part of its source's shuffled stream, and ``offset``, the first word's position in it."""
+    rows = docs.withColumn("_hash", F.xxhash64("doc_id", "size"))
+    rows = rows.withColumn("part", F.pmod("_hash", F.lit(STREAM_PARTS)))
+    within = Window.partitionBy("source", "part").orderBy("_hash", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("offset", F.sum("size").over(within) - F.col("size")).drop("_hash")
+
+
+def stream_parts(docs: DataFrame) -> DataFrame:
+    """The ``words`` in each ``part`` of each ``source``, and those ``before`` it in the source's stream."""
+    before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    part = F.pmod(F.xxhash64("doc_id", "size"), F.lit(STREAM_PARTS)).alias("part")
+    parts = docs.groupBy("source", part).agg(F.sum("size").alias("words"))
+    return parts.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
+
+
 def place_documents(docs: DataFrame) -> DataFrame:
     """``docs`` (with ``size`` and ``source``) plus ``start``, the first word's position in its source's shuffled stream.
 
     Positions are added up within hashed parts of a source and then over the parts,
     so a source of any size is spread over many tasks.
     """
-    rows = docs.withColumn("_hash", F.xxhash64("doc_id", "size")).withColumn("_part", F.pmod("_hash", F.lit(STREAM_PARTS)))
-    before = Window.partitionBy("_s").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    parts = rows.groupBy(F.col("source").alias("_s"), F.col("_part").alias("_p")).agg(F.sum("size").alias("_n"))
-    parts = parts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    within = Window.partitionBy("source", "_part").orderBy("_hash", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_end", F.sum("size").over(within))
-    rows = rows.join(parts, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_part") == F.col("_p")))
-    return rows.withColumn("start", F.col("_before") + F.col("_end") - F.col("size")).drop("_hash", "_part", "_s", "_p", "_n", "_before", "_end")
+    parts = stream_parts(docs).select(F.col("source").alias("_s"), F.col("part").alias("_p"), "before")
+    rows = in_parts(docs).join(parts, F.col("source").eqNullSafe(F.col("_s")) & (F.col("part") == F.col("_p")))
+    return rows.withColumn("start", F.col("before") + F.col("offset")).drop("part", "offset", "_s", "_p", "before")
 
 
 def golden_step(m: int) -> int:
@@ -103,6 +114,14 @@ def schedule(spark: SparkSession, targets: dict[str | None, float]) -> DataFrame
     return ranked.join(chunks, ["owner", "chunk"]).select("slot", name.alias("source"), (F.col("before") + F.col("rank") - 1).alias("block"))
 
 
+def wanted_words(docs: DataFrame) -> tuple[DataFrame, dict[str | None, float]]:
+    """``source_size`` and ``target`` of each ``source``, and the targets by source."""
+    sizes = {r["source"]: r["n"] for r in docs.groupBy("source").agg(F.sum("size").alias("n")).collect()}
+    targets = source_targets(sizes)
+    rows = [(s, sizes[s], targets[s]) for s in sizes]
+    return docs.sparkSession.createDataFrame(rows, "source string, source_size long, target double"), targets
+
+
 def mix_sources(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The placed documents and the pieces of them that make up the mix.
 
@@ -114,17 +133,15 @@ def mix_sources(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     of their own, documents without words are never taken, repeated rows take
     places of their own, and an empty table gives an empty mix.
     """
-    sizes = {r["source"]: r["n"] for r in docs.groupBy("source").agg(F.sum("size").alias("n")).collect()}
-    targets = source_targets(sizes)
-    spark = docs.sparkSession
-    wanted = spark.createDataFrame([(s, sizes[s], targets[s]) for s in sizes], "_s string, source_size long, target double")
+    wanted, targets = wanted_words(docs)
+    wanted = wanted.withColumnRenamed("source", "_s")
     placed = place_documents(docs).join(wanted, F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
     passes = placed.where("size > 0").select("source", "start", "size", "source_size", "target", F.explode(F.array(*map(F.lit, range(MOST_PASSES)))).alias("pass"))
     begin = F.col("start") + F.col("pass") * F.col("source_size")
     passes = passes.withColumn("begin", begin).withColumn("end", F.least(F.col("begin") + F.col("size"), F.round("target").cast("long")))
     blocks = F.sequence(F.floor(F.col("begin") / SLOT_WORDS), F.floor((F.col("end") - 1) / SLOT_WORDS))
     cut = passes.where("begin < end").withColumn("block", F.explode(blocks))
-    slots = schedule(spark, targets).withColumnRenamed("source", "_s").withColumnRenamed("block", "_b")
+    slots = schedule(docs.sparkSession, targets).withColumnRenamed("source", "_s").withColumnRenamed("block", "_b")
     pieces = cut.join(slots, F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_b")))
     return placed, pieces.select(
         "slot", "source", "start", "pass",
@@ -141,6 +158,24 @@ def words_taken(docs: DataFrame) -> DataFrame:
     return placed.join(taken, same, "left").drop("_s", "_at")
 
 
+def part_slots(docs: DataFrame) -> DataFrame:
+    """The slots of each part of a source's stream, one row for each pass that takes words of it.
+
+    ``source`` must not be null. ``before`` is the part's position in the stream and
+    ``begin`` that in all passes over it. ``slots`` has the slots of the part's blocks, in
+    order, and ``stop`` is the position at which the source reaches its target.
+    """
+    wanted, targets = wanted_words(docs)
+    passes = stream_parts(docs).join(wanted, "source").withColumn("pass", F.explode(F.array(*map(F.lit, range(MOST_PASSES)))))
+    passes = passes.withColumn("begin", F.col("before") + F.col("pass") * F.col("source_size")).withColumn("stop", F.round("target").cast("long"))
+    end = F.least(F.col("begin") + F.col("words"), F.col("stop"))
+    blocks = F.sequence(F.floor(F.col("begin") / SLOT_WORDS), F.floor((end - 1) / SLOT_WORDS))
+    cut = passes.where(F.col("begin") < end).withColumn("block", F.explode(blocks))
+    # A source's blocks fill its slots in order, so sorting the slots puts them in the order of the blocks.
+    slots = F.sort_array(F.collect_list("slot")).alias("slots")
+    return cut.join(schedule(docs.sparkSession, targets), ["source", "block"]).groupBy("source", "part", "before", "begin", "stop").agg(slots)
+
+
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix as whole documents, each as often as it is taken.
 
@@ -148,14 +183,19 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     source, so repeats are a pass apart. The one at which a source reaches its target
     is taken if that ends nearer to the target than leaving it out. The columns are
     those of ``docs``, and the rows lie in the order of the mix.
+
+    Texts are shuffled twice: to their part of the source's stream, where they also
+    meet its slots, and to their place in the mix.
     """
-    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(*(docs[c] for c in docs.columns)).alias("row"))
-    placed, pieces = mix_sources(rows)
-    words = F.sum(F.col("last") - F.col("first") + 1)
-    passes = pieces.groupBy(F.col("source").alias("_s"), F.col("start").alias("_at"), "pass").agg(F.min("slot").alias("slot"), words.alias("words"))
-    same = F.col("source").eqNullSafe(F.col("_s")) & (F.col("start") == F.col("_at")) & (F.col("size") > 0)
-    taken = placed.join(passes, same).where(2 * F.col("words") >= F.col("size"))
+    # Null gets a name, the last one, since Spark would shuffle the texts again to join them by a key that may be null.
+    source = F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("source")
+    rows = docs.select("doc_id", source, word_count(F.col("text")).alias("size"), F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    placed = in_parts(rows).join(part_slots(rows), ["source", "part"]).withColumn("first", F.col("begin") + F.col("offset"))
+    words = F.least(F.col("first") + F.col("size"), F.col("stop")) - F.col("first")
+    taken = placed.where((F.col("size") > 0) & (2 * words >= F.col("size")))
+    block = F.floor(F.col("first") / SLOT_WORDS) - F.floor(F.col("begin") / SLOT_WORDS)
     order = ["slot", "source", "start"]
+    taken = taken.select(F.get("slots", block.cast("int")).alias("slot"), "source", (F.col("before") + F.col("offset")).alias("start"), "row")
     return taken.repartitionByRange(*order).sortWithinPartitions(*order).select(*(F.col("row")[c].alias(c) for c in docs.columns))
 
 

@@ -41,6 +41,20 @@ def test_repeated_documents_lie_a_pass_apart(spark):
         assert 5 <= sum(source == "b" for _, source in order[at:at + 100]) <= 45
 
 
+def test_texts_are_shuffled_twice(spark):
+    """Also when the slots are too many to broadcast, texts only go to their part of the stream and to their place."""
+    df = spark.createDataFrame([(1, "some words", "a"), (2, "others", None)], "doc_id long, text string, source string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mixed = mixed_documents(df)
+        plan = spark._jvm.PythonSQLUtils.explainString(mixed._jdf.queryExecution(), "formatted")
+        assert sorted(r.doc_id for r in mixed.collect()) == [1, 1, 2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*\brow#", plan)) == 2
+
+
 def test_totals_and_odd_rows(spark):
     rows = [(i, " ".join(f"w{j}" for j in range(i % 90 + 1)), "ab"[i % 7 == 0], "x") for i in range(400)]
     rows += [(None, None, None, "x"), (500, "", None, "x"), (501, "lone\nword ", None, "x"), (502, "long " * 30_000, "z", "x"), (1, rows[1][1], "b", "x")]
