@@ -96,8 +96,12 @@ def publish_snapshots(out: str, view: str) -> Callable[[DataFrame, int], None]:
 
 
 def latest_snapshot(spark: SparkSession, view: str) -> DataFrame:
-    """The last published snapshot of a stream's result, in time order; usable while the stream runs."""
-    return spark.table(f"global_temp.{view}").orderBy("window_start")
+    """The last published snapshot of a stream's result, in time order; usable while the stream runs.
+
+    It has one row per window, never trips, so one task sorts it. ``orderBy`` would read the
+    snapshot a second time to find ranges and shuffle it.
+    """
+    return spark.table(f"global_temp.{view}").coalesce(1).sortWithinPartitions("window_start")
 
 
 def run_counts(spark: SparkSession, counts: DataFrame, name: str, checkpoint: str | None, out: str | None,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.operators import trips as ops
@@ -110,3 +111,28 @@ def test_hourly_stream_survives_restart(spark, tmp_path):
     for row in ops.normalize_trips(ops.raw_fields(_lines(spark, first + second))).filter(F.col("ts").isNotNull()).collect():
         want[row.ts.replace(minute=0, second=0)] += 1
     assert got == dict(want)
+
+
+def test_snapshot_is_read_once_in_time_order(spark, tmp_path):
+    hours = spark.range(100).selectExpr("timestamp_seconds(3600 * (id * 37 % 100)) AS window_start", "id AS n")
+    streams.publish_snapshots(str(tmp_path), "many_files")(hours.repartition(7), 0)
+    snapshot = streams.latest_snapshot(spark, "many_files")
+    numbered = snapshot.withColumn("seq", F.row_number().over(Window.orderBy("window_start")))
+    assert [r.window_start.timestamp() for r in snapshot.collect()] == [3600 * i for i in range(100)]
+    assert "Exchange" not in numbered._jdf.queryExecution().executedPlan().toString()
+
+
+def test_recorded_hours_hold_late_repeated_and_bad_lines(spark, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    late, now = _yellow("2023-03-15 09:30:00", "0", "0"), _green("2023-03-15 10:05:00", "0", "0")
+    hours = {9: [], 10: [now, now, "", "yellow,1,2023-03-15"], 11: [late, now]}
+
+    def deliver():
+        for hour, lines in hours.items():
+            (tmp_path / "part").write_text("".join(f"{line}\n" for line in lines))
+            (tmp_path / "part").rename(feed / f"{hour}.csv")  # whole at once, as the stream is already reading
+            yield dt.datetime(2023, 3, 15, hour)
+
+    rows = streams.record_hours(spark, str(feed), "recorded", deliver()).orderBy("feed_hour", "seq").collect()
+    assert [(r.feed_hour.hour, r.seq, r.window_start.hour, r.n) for r in rows] == [(10, 1, 10, 2), (11, 1, 9, 1), (11, 2, 10, 3)]
