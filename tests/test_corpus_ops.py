@@ -10,6 +10,7 @@ import regex
 from tessera.functions.paths import path_doc_no
 from tessera.functions.text import text_lines
 from tessera.operators import corpus as ops
+from tessera.plans.corpus import tfidf_scores_exact
 from tessera.sources.corpus import corpus_scan
 from tessera.sources.matrix_text import read_matrix_text
 
@@ -131,3 +132,20 @@ def test_empty_files_are_found_without_a_call_for_each_file(spark, tmp_path, mon
     assert {r.doc: r.text for r in found.collect() if "more" not in r.doc} == {
         "art/a b+c%20é.txt": "", "art/2.txt": "x", "sea/1.txt": "", "deep/3.txt": "y"}
     assert found.count() == 54
+
+
+def test_scores_count_the_texts_once_and_keep_odd_rows_apart(spark, tmp_path):
+    files = [*DOCS, DOCS[3], ("sport/twice.txt", "cat cat"), ("sport/twice.txt", "cat owl owl owl"), (None, "cat cat cat"), ("sport/no-text.txt", None)]
+    spark.createDataFrame(files, "path STRING, text STRING").write.parquet(f"{tmp_path}/corpus_files.parquet")
+    spark.createDataFrame([("the",), (None,)], "word STRING").write.parquet(f"{tmp_path}/stop_words.parquet")
+    scores = tfidf_scores_exact(spark, str(tmp_path))
+    # Files of one path count as one document; four documents have a term at least three times.
+    cells = {("cat", "sport/notes-17.txt"): 6, ("dog", "sport/notes-17.txt"): 8, ("cat", "tech/17 (copy).txt"): 3,
+             ("dog", "tech/17 (copy).txt"): 4, ("cat", "sport/twice.txt"): 3, ("owl", "sport/twice.txt"): 3,
+             ("café", "health/0001.txt"): 3}
+    lengths, docs = Counter(), Counter(term for term, _ in cells)
+    for (_, doc), n in cells.items():
+        lengths[doc] += n
+    want = {(term, doc): round(n / lengths[doc] * math.log10(4 / docs[term]), 6) for (term, doc), n in cells.items()}
+    assert {(r.term, r.doc): r.tfidf for r in scores.collect()} == want
+    assert "regexp_extract_all" not in scores._jdf.queryExecution().toString()
