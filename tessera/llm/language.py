op7_language_id: find letters by table and end the mixture's rounds early

Symptom: naming the languages of a text took over a millisecond of Python, whatever the text.
Evidence: per text of 3,200 characters, about 0.4 ms went into the pattern that cuts out letters and 0.5 ms into two or more mixtures of twelve rounds each, though nine texts in ten have one language.
Fix: letters are looked up in a table for whole texts at once, and the rounds end once no shares can add a language; languages and shares came out equal to the last digit on 9,000 whole, cut and mixed texts.
Effect: at 0.6 GB of input CPU 543 -> 414 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4504 -> 2702 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 78 -> 46 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 327 -> 289 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -3,14 +3,14 @@
 A model holds, per language, the likelihood of letter sequences (one to three
 letters, hashed into a fixed number of cells), counted over all labelled texts.
 A text is taken as a mixture: expectation-maximisation finds each language's
-share of its letter sequences. Languages join the text's set, largest share
+share of its letter sequences, and ends early once no shares can add a
+language to those found. Languages join the text's set, largest share
 first, only while the gain in likelihood outweighs a penalty that grows with the
 text's length, so a short quotation or a name does not add a language.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,20 +27,23 @@ ROUNDS = 12
 PENALTY = 8.0
 #: Sequences handled at once; longer texts are counted piece by piece.
 PIECE = 1 << 20
-NO_LETTERS = re.compile(r"[\W\d_]+")
+#: For every Unicode character, whether it is a letter; numbers such as a half or a circled two are none.
+IS_LETTER = np.strings.isalpha(np.arange(0x110000, dtype=np.uint32).view("U1"))
+BLANK = ord(" ")
 UNKNOWN = "und"
 
 
 def sequence_cells(text: str) -> np.ndarray:
     """The cells of a text's sequences of one, two and three letters, word borders counted as a letter."""
-    letters = NO_LETTERS.sub(" ", text.lower()).strip()
-    # Numbers such as a half or a circled two count as parts of words for the pattern, but are no letters.
-    others = [] if letters.isascii() else [c for c in set(letters) if not c.isalpha() and c != " "]
-    if others:
-        letters = " ".join(letters.translate(dict.fromkeys(map(ord, others), " ")).split())
-    if not letters:
+    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    letter = IS_LETTER[codes]
+    # One blank stands before the first word and after each: of those between two words, the one that follows a letter.
+    kept = letter.copy()
+    kept[1:] |= letter[:-1]
+    kept[0] = True
+    codes = np.where(letter, codes, BLANK)[kept].astype(np.uint64)
+    if len(codes) == 1:
         return np.zeros(0, np.int64)
-    codes = np.frombuffer(f" {letters} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
     mix = lambda values, salt: ((values * np.uint64(0x9E3779B97F4A7C15) + np.uint64(salt)) >> np.uint64(49)).astype(np.int64)
     pairs = codes[:-1] << np.uint64(21) | codes[1:]
     triples = pairs[:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + codes[2:]
@@ -83,33 +86,43 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
     return names, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def _mixture(likelihoods: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
-    """Shares of the languages (rows) in the counted sequences (columns), and the log-likelihood they reach."""
+def _mixture(likelihoods: np.ndarray, counts: np.ndarray, goal: float | None = None) -> tuple[np.ndarray, float] | None:
+    """Shares of the languages (rows) in the counted sequences (columns), and the log-likelihood they reach.
+
+    With a ``goal``, the rounds end and give None once no shares can exceed that log-likelihood: it is
+    concave in the shares, so it nowhere lies above its tangent at the shares of any round.
+    """
     shares = np.full(len(likelihoods), 1 / len(likelihoods))
     total = counts.sum()
     for _ in range(ROUNDS if len(likelihoods) > 1 else 0):
         mixed = shares @ likelihoods
-        shares = shares * (likelihoods @ (counts / mixed)) / total
+        slopes = likelihoods @ (counts / mixed)
+        if goal is not None:
+            reached = counts @ np.log(mixed)
+            if reached + slopes.max() - total <= goal:
+                return None
+            goal = None if reached > goal else goal
+        shares = shares * slopes / total
     return shares, float(counts @ np.log(shares @ likelihoods))
 
 
 def language_set(text: str | None, names: list[str], table: np.ndarray) -> list[tuple[str, float]]:
     """The text's languages with their shares, largest first; none for a text without letters."""
     counts = count_cells([text]) if text else np.zeros(1, np.int64)
-    cells = np.flatnonzero(counts)
+    cells = np.flatnonzero(counts > 0)
     if not len(cells) or not names:
         return []
     counts = counts[cells].astype(np.float64)
     logs = table[:, cells].astype(np.float64)
-    peak = logs.max(axis=0)
-    likelihoods = np.exp(logs - peak)
-    order = np.argsort(-_mixture(likelihoods, counts)[0], kind="stable")
+    likelihoods = np.exp(logs - table.take(cells, axis=1).max(axis=0))
     best = max(range(len(names)), key=lambda i: float(counts @ logs[i]))
-    order = [best, *(i for i in order if i != best)]
-    chosen = _mixture(likelihoods[order[:1]], counts)
+    chosen = _mixture(likelihoods[[best]], counts)
+    needed = PENALTY * np.log(counts.sum()) / 2 + 0.01 * counts.sum()
+    every = _mixture(likelihoods, counts, chosen[1] + needed)
+    order = [best] if every is None else [best, *(i for i in np.argsort(-every[0], kind="stable") if i != best)]
     for size in range(2, len(order) + 1):
-        wider = _mixture(likelihoods[order[:size]], counts)
-        if wider[1] - chosen[1] <= PENALTY * np.log(counts.sum()) / 2 + 0.01 * counts.sum():
+        wider = _mixture(likelihoods[order[:size]], counts, chosen[1] + needed)
+        if wider is None or wider[1] - chosen[1] <= needed:
             break
         chosen = wider
     found = sorted(zip(chosen[0].tolist(), (names[i] for i in order)), key=lambda x: (-x[0], x[1]))

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tessera.llm import language
 from tessera.llm.language import document_languages, identify_languages, learn_languages
 
 SMALL = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -26,3 +27,26 @@ def test_mixtures_and_odd_rows(spark):
     assert set(out[0][1]) == {"de", "fr"} and all(0.35 < s < 0.65 for s in out[0][2])
     assert [o[1] for o in out[1:]] == [[], [], [], [], ["es"], ["es"]]
     assert learn_languages(df.limit(0).select("text", F.lit("x").alias("lang")))[0] == []
+
+
+def test_sequences_come_from_runs_of_letters():
+    # Made up for this test, the half of a surrogate pair included.
+    words = {"": "", " \t1_!": "", "a": "a", "\n Ab,c--D 2e": "ab c d e", "x\u00bdy \u2460z": "x y z", "\u0130ki \u039f\u0394\u039f\u03a3.": "i ki \u03bf\u03b4\u03bf\u03c2",
+             "\u4e2d\u6587 \u00aa": "\u4e2d\u6587 \u00aa", "a\x00b\ud800c": "a b c"}
+    for text, letters in words.items():
+        assert language.sequence_cells(text).tolist() == language.sequence_cells(letters).tolist()
+        assert len(language.sequence_cells(text)) == (3 * len(letters) + 1 if letters else 0)
+
+
+def test_rounds_end_early_without_another_result(spark, monkeypatch):
+    docs = spark.read.parquet(f"{SMALL}/documents.parquet").select("text", "lang").dropna()
+    names, table = learn_languages(docs)
+    texts = [r.text for r in docs.orderBy("text").limit(300).collect()]
+    texts += [a[:700] + " " + b[:500] for a, b in zip(texts, texts[1:])] + [a[:30] for a in texts] + [None, "", "7"]
+    ended, mixture = [], language._mixture
+    monkeypatch.setattr(language, "_mixture", lambda *a: ended.append(mixture(*a) is None) or mixture(*a))
+    found = [language.language_set(text, names, table) for text in texts]
+    monkeypatch.setattr(language, "_mixture", lambda likelihoods, counts, goal=None: mixture(likelihoods, counts))
+    assert found == [language.language_set(text, names, table) for text in texts]
+    assert sum(ended) > 300 and any(len(x) > 1 for x in found)
+    assert language.language_set("a", names[:1], table[:1]) == [(names[0], 1.0)]
